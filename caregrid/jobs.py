@@ -106,3 +106,31 @@ def mart_payer_financials_monthly(spark, tables_dir):
 def mart_referral_funnel_monthly(spark, tables_dir):
     return _stored(spark, "mart_referral_funnel_monthly",
                    _wh(spark, tables_dir).mart_referral_funnel_monthly)
+
+
+# measures and report tables ------------------------------------------------
+def _report(name):
+    from caregrid.plans import reports
+
+    def job(spark, tables_dir):
+        return getattr(reports, name)(_wh(spark, tables_dir))
+    job.__name__ = name
+    job.__doc__ = getattr(reports, name).__doc__
+    return job
+
+
+star_query_measures = _report("star_query_measures")
+star_query_referral_measures = _report("star_query_referral_measures")
+utilization_cards = _report("utilization_cards")
+completed_by_month = _report("completed_by_month")
+care_hours_by_clinic = _report("care_hours_by_clinic")
+specialty_clinic_matrix = _report("specialty_clinic_matrix")
+financial_cards = _report("financial_cards")
+billed_reimbursed_by_month = _report("billed_reimbursed_by_month")
+outstanding_by_payer = _report("outstanding_by_payer")
+payer_type_status_matrix = _report("payer_type_status_matrix")
+funnel_cards = _report("funnel_cards")
+funnel_stages = _report("funnel_stages")
+conversion_by_month = _report("conversion_by_month")
+referrals_by_channel = _report("referrals_by_channel")
+reconcile_totals = _report("reconcile_totals")

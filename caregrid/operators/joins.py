@@ -6,14 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int = 100_000) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check is cheap for the small
+    reference tables it is meant for.  The answer is remembered on the
+    DataFrame object, so a dimension reused by several joins is checked once.
+    """
+    memo = getattr(df, "_caregrid_small", None)
+    if memo is None or memo[0] != max_rows:
+        memo = (max_rows, df.limit(max_rows + 1).count() <= max_rows)
+        try:
+            df._caregrid_small = memo
+        except AttributeError:
+            pass
+    return memo[1]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, checked: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its size.
 
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for the
-    small reference tables it is meant for.  A larger side is returned
-    unmarked and the planner falls back to a shuffled join.
+    ``checked`` may name the frame ``df`` was projected from, so the size
+    check is shared.  A larger side is returned unmarked and the planner
+    falls back to a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_small(checked if checked is not None else df, max_rows):
         return F.broadcast(df)
     return df
 

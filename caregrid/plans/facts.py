@@ -86,8 +86,8 @@ def fct_encounters(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provid
     with_patient = point_in_time_join(enc, pv, "patient_id", "encounter_date_key",
                                       hot_key_rows=hot_key_rows, salts=salts)
     prov = dim_provider.select(F.col("provider_id").alias("_prov_id"), "provider_key")
-    clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"))
-    pay = broadcast_if_small(dim_payer.select(F.col("payer_id").alias("_pay_id"), "payer_key"))
+    clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"), checked=dim_clinic)
+    pay = broadcast_if_small(dim_payer.select(F.col("payer_id").alias("_pay_id"), "payer_key"), checked=dim_payer)
     joined = (with_patient
               .join(prov, F.col("provider_id") == F.col("_prov_id"))
               .join(clin, F.col("clinic_id") == F.col("_clin_id"))
@@ -110,7 +110,7 @@ def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic:
     pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to")
     with_patient = point_in_time_join(stg_referrals, pv, "patient_id", "referral_date",
                                       hot_key_rows=hot_key_rows, salts=salts)
-    clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"))
+    clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"), checked=dim_clinic)
     return (with_patient.join(clin, F.col("clinic_id") == F.col("_clin_id"))
             .select(surrogate_key("referral_id").alias("referral_key"), "referral_id", "patient_key",
                     "clinic_key", F.col("referral_date").alias("referral_date_key"), "source_channel",

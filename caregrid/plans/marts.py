@@ -28,7 +28,7 @@ def mart_clinic_utilization_monthly(fct: DataFrame, dim_clinic: DataFrame) -> Da
                        _count_if(status == "no_show").alias("no_show_encounters"),
                        F.sum("scheduled_duration_minutes").alias("_sched_min"),
                        F.sum("actual_duration_minutes").alias("_done_min")))
-    clin = broadcast_if_small(dim_clinic.select("clinic_key", "clinic_name", "state"))
+    clin = broadcast_if_small(dim_clinic.select("clinic_key", "clinic_name", "state"), checked=dim_clinic)
     return (per_clinic.join(clin, "clinic_key")
             .select("month_start", "clinic_key", "clinic_name", "state", "scheduled_encounters",
                     "completed_encounters", "no_show_encounters",
@@ -40,7 +40,7 @@ def mart_clinic_utilization_monthly(fct: DataFrame, dim_clinic: DataFrame) -> Da
 
 def mart_payer_financials_monthly(fct: DataFrame, dim_payer: DataFrame) -> DataFrame:
     per_payer = payer_month_totals(fct)
-    pay = broadcast_if_small(dim_payer.select("payer_key", "payer_name", "payer_type"))
+    pay = broadcast_if_small(dim_payer.select("payer_key", "payer_name", "payer_type"), checked=dim_payer)
     return (per_payer.join(pay, "payer_key")
             .select("month_start", "payer_key", "payer_name", "payer_type", "encounter_count",
                     "billed_amount", "allowed_amount", "reimbursement_amount", "outstanding_amount",
@@ -67,7 +67,7 @@ def mart_referral_funnel_monthly(fct_referrals: DataFrame, dim_clinic: DataFrame
            .agg(F.count(F.lit(1)).alias("referrals"),
                 F.sum("intake_scheduled_flag").cast("bigint").alias("intake_scheduled"),
                 F.sum("converted_flag").cast("bigint").alias("converted")))
-    clin = broadcast_if_small(dim_clinic.select("clinic_key", "clinic_name"))
+    clin = broadcast_if_small(dim_clinic.select("clinic_key", "clinic_name"), checked=dim_clinic)
     return (per.join(clin, "clinic_key")
             .select("month_start", "clinic_key", "clinic_name", "source_channel", "referrals",
                     "intake_scheduled", "converted",
