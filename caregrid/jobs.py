@@ -134,3 +134,136 @@ funnel_stages = _report("funnel_stages")
 conversion_by_month = _report("conversion_by_month")
 referrals_by_channel = _report("referrals_by_channel")
 reconcile_totals = _report("reconcile_totals")
+
+
+# data quality ---------------------------------------------------------------
+SNAPSHOT_DATE = "2026-08-10"
+
+
+def _date(d: str):
+    import datetime as dt
+    return dt.date.fromisoformat(d)
+
+
+def _landed(spark, tables_dir) -> TableFolder:
+    apply_runtime_conf(spark)
+    return TableFolder(spark, tables_dir)
+
+
+def dq_not_null(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_not_null(_landed(spark, tables_dir))
+
+
+def dq_unique(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_unique(_landed(spark, tables_dir))
+
+
+def dq_referential_integrity(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_referential_integrity(_landed(spark, tables_dir))
+
+
+def dq_manifest_row_count(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
+    from caregrid.plans import quality
+    t = _landed(spark, tables_dir)
+    return quality.dq_manifest_row_count(t, t["ingestion_manifest"], _date(ingest_date))
+
+
+def dq_row_count_delta(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
+    from caregrid.plans import quality
+    t = _landed(spark, tables_dir)
+    return quality.dq_row_count_delta(t, t["ingestion_manifest"], _date(ingest_date))
+
+
+def dq_exactly_one_current(spark, tables_dir):
+    from caregrid.plans import quality
+    t = _landed(spark, tables_dir)
+    return quality.dq_exactly_one_current(t["patients"], t["patient_profile_history"])
+
+
+def dq_id_prefix(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_id_prefix(_landed(spark, tables_dir))
+
+
+def dq_fact_row_count(spark, tables_dir):
+    from caregrid.plans import quality
+    wh = _wh(spark, tables_dir)
+    return quality.dq_fact_row_count(wh.fct_encounters, wh.landed["encounters"])
+
+
+def dq_fact_key_unique(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_fact_key_unique(_wh(spark, tables_dir).fct_encounters)
+
+
+def dq_foreign_keys_not_null(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_foreign_keys_not_null(_wh(spark, tables_dir).fct_encounters)
+
+
+def dq_non_negative(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_non_negative(_wh(spark, tables_dir).fct_encounters)
+
+
+def dq_one_current_row(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.dq_one_current_row(_wh(spark, tables_dir).dim_patient)
+
+
+def _report_back(spark, checks, name):
+    from caregrid.operators.checks import write_report
+    path = f"{run_folder(spark, name)}/report"
+    write_report(checks, path)
+    return spark.read.json(path).select("status", "failed_error_checks", "failed_warning_checks",
+                                        "total_checks")
+
+
+def staging_checks_report(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
+    """Run the staging suite, write its JSON report, return the verdict row."""
+    from caregrid.plans import quality
+    t = _landed(spark, tables_dir)
+    checks = quality.staging_checks(t, t["ingestion_manifest"], _date(ingest_date))
+    return _report_back(spark, checks, "staging_checks_report")
+
+
+def mart_checks_report(spark, tables_dir):
+    """Run the mart suite on the built models, write its JSON report, return the verdict row."""
+    from caregrid.plans import quality
+    wh = _wh(spark, tables_dir)
+    checks = quality.mart_checks(wh.fct_encounters, wh.landed["encounters"], wh.dim_patient)
+    return _report_back(spark, checks, "mart_checks_report")
+
+
+def _models(wh):
+    return {n: getattr(wh, n) for n in ("dim_clinic_location", "dim_provider", "dim_payer", "dim_patient",
+                                         "dim_date", "fct_encounters", "fct_referrals")}
+
+
+def violations_unique(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.violations_unique(_models(_wh(spark, tables_dir)))
+
+
+def violations_not_null(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.violations_not_null(_models(_wh(spark, tables_dir)))
+
+
+def violations_relationships(spark, tables_dir):
+    from caregrid.plans import quality
+    wh = _wh(spark, tables_dir)
+    return quality.violations_relationships(wh.fct_encounters, _models(wh))
+
+
+def violations_fanout(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.violations_fanout(_wh(spark, tables_dir).fct_encounters)
+
+
+def violations_multiple_current(spark, tables_dir):
+    from caregrid.plans import quality
+    return quality.violations_multiple_current(_wh(spark, tables_dir).dim_patient)
