@@ -267,3 +267,36 @@ def violations_fanout(spark, tables_dir):
 def violations_multiple_current(spark, tables_dir):
     from caregrid.plans import quality
     return quality.violations_multiple_current(_wh(spark, tables_dir).dim_patient)
+
+
+# profile history over time --------------------------------------------------
+def patient_profile_as_of(spark, tables_dir, as_of: str = "2026-01-01"):
+    from caregrid.plans import profiles
+    return profiles.patient_profile_as_of(_wh(spark, tables_dir).dim_patient, _date(as_of))
+
+
+def as_of_profile_violations(spark, tables_dir):
+    from caregrid.plans import profiles
+    wh = _wh(spark, tables_dir)
+    return profiles.as_of_profile_violations(wh.stg("encounters"), wh.stg("patient_profile_history"),
+                                             hot_key_rows=wh.hot_key_rows)
+
+
+def scd2_apply_changes(spark, tables_dir):
+    """Merge the change feed into the history and store the new version set."""
+    from caregrid.plans import profiles
+    t = _landed(spark, tables_dir)
+    merged = profiles.scd2_apply_changes(_wh(spark, tables_dir).stg("patient_profile_history"),
+                                         t["profile_change_feed"])
+    return _stored(spark, "patient_profile_history_merged", merged)
+
+
+def claims_as_of(spark, tables_dir, as_of: str = "2026-06-30"):
+    from caregrid.plans import profiles
+    return profiles.claims_as_of(_wh(spark, tables_dir).stg("claims"), _date(as_of))
+
+
+def financials_restated_month_end(spark, tables_dir):
+    """Payer financials as known at each month end of the activity window."""
+    from caregrid.plans import restatement
+    return restatement.financials_restated(_wh(spark, tables_dir), restatement.RESTATEMENT_DATES)

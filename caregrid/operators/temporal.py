@@ -41,19 +41,20 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str
 
 def count_matching_versions(facts: DataFrame, versions: DataFrame, key: str, day: str,
                             valid_from: str = "effective_from", valid_to: str = "effective_to",
-                            group_cols: list[str] | None = None) -> DataFrame:
-    """Number of versions valid on each fact's day (0 when none).
+                            group_cols: list[str] | None = None, hot_key_rows: int | None = None,
+                            salts: int = 32) -> DataFrame:
+    """Number of versions valid on each fact's day (0 when none, e.g. a null key).
 
     Versions are first reduced to (key, from, to, multiplicity) so repeated
-    version rows are counted without being shuffled one by one; facts are
-    de-duplicated on ``group_cols`` before the join.
+    version rows are counted without travelling one by one; facts are
+    de-duplicated on ``group_cols`` before the (optionally salted) left as-of
+    join.
     """
     group_cols = group_cols or [key, day]
     ver = (versions.where(F.col(key).isNotNull())
            .groupBy(key, valid_from, valid_to).agg(F.count(F.lit(1)).alias("_mult")))
     f = facts.select(*group_cols).distinct()
-    v = ver.withColumnRenamed(key, "_v_key")
-    cond = (f[key] == v["_v_key"]) & valid_on(f[day], v[valid_from], v[valid_to])
-    return (f.join(v, cond, "left")
-            .groupBy(*group_cols)
+    joined = point_in_time_join(f, ver, key, day, valid_from, valid_to, how="left",
+                                hot_key_rows=hot_key_rows, salts=salts)
+    return (joined.groupBy(*group_cols)
             .agg(F.coalesce(F.sum("_mult"), F.lit(0)).cast("bigint").alias("matching_versions")))

@@ -41,14 +41,14 @@ def int_claims_by_encounter(stg_claims: DataFrame) -> DataFrame:
     return stg_claims.groupBy("encounter_id").agg(*claim_rollup_aggregates()).select(*ROLLUP_COLUMNS)
 
 
-def encounter_measures(e: DataFrame, c_prefix: str = "c") -> list:
+def encounter_measures(joined: DataFrame, c_prefix: str = "c") -> list:
     """Fact formulas over an encounter row and its (optional) claim roll-up."""
-    base = F.col("base_encounter_cost")
+    base = F.col("e.base_encounter_cost")
     cb, ca, cr = (F.col(f"{c_prefix}.billed_amount"), F.col(f"{c_prefix}.allowed_amount"),
                   F.col(f"{c_prefix}.reimbursement_amount"))
     zero = F.lit(0).cast("decimal(18,2)")
-    minutes = F.when(F.col("encounter_status") == "completed",
-                     F.greatest(F.lit(0), F.coalesce(minute_boundaries("start_ts", "end_ts"), F.lit(0))))
+    minutes = F.when(F.col("e.encounter_status") == "completed",
+                     F.greatest(F.lit(0), F.coalesce(minute_boundaries("e.start_ts", "e.end_ts"), F.lit(0))))
     return [
         minutes.otherwise(F.lit(0)).cast("int").alias("actual_duration_minutes"),
         to_money(F.coalesce(cb, base, zero)).alias("billed_amount"),
@@ -67,38 +67,58 @@ FCT_ENCOUNTER_COLUMNS = ["encounter_key", "encounter_id", "patient_key", "provid
                          "claim_status", "source_claim_count"]
 
 
-def fct_encounters(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
-                   dim_clinic: DataFrame, dim_payer: DataFrame, claims_rollup: DataFrame,
-                   hot_key_rows: int | None = 250_000, salts: int = 32) -> DataFrame:
-    """Encounter fact: patient version on the encounter day, provider, clinic, payer
-    (inner joins: unmatched encounters drop, overlaps multiply), claim roll-up
-    (left join) and the financial formulas.
+def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
+                   dim_clinic: DataFrame, dim_payer: DataFrame, hot_key_rows: int | None = 250_000,
+                   salts: int = 32) -> DataFrame:
+    """Encounters matched to their patient version, provider, clinic and payer (no claims yet).
 
     Join strategy: the patient version lookup is a shuffled as-of join with
     hot patients salted (the shared walk-in record carries a tenth of all
     visits); clinic and payer are fixed reference lists broadcast after a
-    size check; providers and the claim roll-up grow with the data and are
-    left to the planner (adaptive execution converts them to broadcasts when
-    their runtime size allows).
+    size check; providers grow with the data and are left to the planner
+    (adaptive execution converts the join to a broadcast when the runtime
+    size allows).  All joins are inner: unmatched encounters drop and
+    overlapping versions multiply, as the fact's grain checks then report.
     """
     enc = stg_encounters.withColumn("encounter_date_key", F.col("start_ts").cast("date"))
     pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to")
     with_patient = point_in_time_join(enc, pv, "patient_id", "encounter_date_key",
                                       hot_key_rows=hot_key_rows, salts=salts)
     prov = dim_provider.select(F.col("provider_id").alias("_prov_id"), "provider_key")
-    clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"), checked=dim_clinic)
+    clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"),
+                              checked=dim_clinic)
     pay = broadcast_if_small(dim_payer.select(F.col("payer_id").alias("_pay_id"), "payer_key"), checked=dim_payer)
-    joined = (with_patient
-              .join(prov, F.col("provider_id") == F.col("_prov_id"))
-              .join(clin, F.col("clinic_id") == F.col("_clin_id"))
-              .join(pay, F.col("payer_id") == F.col("_pay_id"))
-              .alias("e")
-              .join(claims_rollup.alias("c"), F.col("e.encounter_id") == F.col("c.encounter_id"), "left"))
+    return (with_patient
+            .join(prov, F.col("provider_id") == F.col("_prov_id"))
+            .join(clin, F.col("clinic_id") == F.col("_clin_id"))
+            .join(pay, F.col("payer_id") == F.col("_pay_id"))
+            .select("encounter_id", "patient_key", "provider_key", "clinic_key", "payer_key",
+                    "encounter_date_key", "start_ts", "end_ts", "session_type", "encounter_status",
+                    "scheduled_duration_minutes", "base_encounter_cost"))
+
+
+def attach_claims(base: DataFrame, claims_rollup: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join the claim roll-up (on encounter id plus ``keys``) and apply the fact formulas."""
+    cond = F.col("e.encounter_id") == F.col("c.encounter_id")
+    for k in keys:
+        cond = cond & (F.col(f"e.{k}") == F.col(f"c.{k}"))
+    joined = base.alias("e").join(claims_rollup.alias("c"), cond, "left")
     return joined.select(
+        *[F.col(f"e.{k}") for k in keys],
         surrogate_key(F.col("e.encounter_id")).alias("encounter_key"),
-        F.col("e.encounter_id"), "patient_key", "provider_key", "clinic_key", "payer_key",
-        "encounter_date_key", "start_ts", "end_ts", "session_type", "encounter_status",
-        "scheduled_duration_minutes", *encounter_measures(joined))
+        F.col("e.encounter_id"), "e.patient_key", "e.provider_key", "e.clinic_key", "e.payer_key",
+        "e.encounter_date_key", "e.start_ts", "e.end_ts", "e.session_type", "e.encounter_status",
+        "e.scheduled_duration_minutes", *encounter_measures(joined))
+
+
+def fct_encounters(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
+                   dim_clinic: DataFrame, dim_payer: DataFrame, claims_rollup: DataFrame,
+                   hot_key_rows: int | None = 250_000, salts: int = 32) -> DataFrame:
+    """Encounter fact: ``encounter_base`` plus the claim roll-up (left join) and the
+    financial formulas; one row per encounter and matching patient version."""
+    base = encounter_base(stg_encounters, dim_patient, dim_provider, dim_clinic, dim_payer,
+                          hot_key_rows=hot_key_rows, salts=salts)
+    return attach_claims(base, claims_rollup)
 
 
 def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic: DataFrame,

@@ -69,11 +69,15 @@ class Warehouse:
         return facts.int_claims_by_encounter(self.stg("claims"))
 
     @cached_property
-    def fct_encounters(self) -> DataFrame:
-        return facts.fct_encounters(self.stg("encounters"), self.dim_patient, self.dim_provider,
-                                    self.dim_clinic_location, self.dim_payer, self.int_claims_by_encounter,
+    def encounter_base(self) -> DataFrame:
+        return facts.encounter_base(self.stg("encounters"), self.dim_patient, self.dim_provider,
+                                    self.dim_clinic_location, self.dim_payer,
                                     hot_key_rows=self.hot_key_rows, salts=self.salts)
 
+    @cached_property
+    def fct_encounters(self) -> DataFrame:
+        return facts.attach_claims(self.encounter_base, self.int_claims_by_encounter)
+
     @cached_property
     def fct_referrals(self) -> DataFrame:
         return facts.fct_referrals(self.stg("referrals"), self.dim_patient, self.dim_clinic_location,
