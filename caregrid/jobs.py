@@ -300,3 +300,21 @@ def financials_restated_month_end(spark, tables_dir):
     """Payer financials as known at each month end of the activity window."""
     from caregrid.plans import restatement
     return restatement.financials_restated(_wh(spark, tables_dir), restatement.RESTATEMENT_DATES)
+
+
+# lake and pipeline -----------------------------------------------------------
+def raw_snapshot_write(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
+    """Write the claims table as a dated raw JSON-lines snapshot; return (object_key, row_count)."""
+    from caregrid.sources import lake
+    root = run_folder(spark, "raw_snapshot_write")
+    attempt = lake.write_raw_snapshot(_landed(spark, tables_dir)["claims"], root, "finance", "claims",
+                                      _date(ingest_date))
+    return lake.snapshot_files(spark, attempt, root).select("object_key", "row_count")
+
+
+def run_summary(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
+    from caregrid.plans import pipeline
+    t = _landed(spark, tables_dir)
+    landed = {e: t[e] for e in ("patients", "providers", "clinics", "encounters", "patient_profile_history",
+                                "referrals", "payers", "claims")}
+    return pipeline.run_summary(landed, t["ingestion_manifest"], _date(ingest_date))

@@ -72,3 +72,30 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of one job under the work root."""
     return f"{work_root(spark)}/caregrid/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, root: str | None = None, package: str = "caregrid") -> None:
+    """Make a package importable by Python workers (Data Source readers, pandas UDFs).
+
+    Zips the package once per session and adds it with ``addPyFile``; on a
+    cluster, shipping the built wheel with ``--py-files`` does the same.
+    """
+    import os
+    import zipfile
+    root = root or os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    key = (id(spark.sparkContext), package)
+    if key in _SHIPPED:
+        return
+    fd, path = tempfile.mkstemp(prefix=f"{package}-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(os.path.join(root, package)):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
