@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.plans.warehouse import Warehouse
-from caregrid.session import apply_runtime_conf, run_folder
+from caregrid.session import apply_runtime_conf, run_folder, work_root
 from caregrid.sources.tables import TableFolder, write_table
 
 
@@ -318,3 +318,25 @@ def run_summary(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
     landed = {e: t[e] for e in ("patients", "providers", "clinics", "encounters", "patient_profile_history",
                                 "referrals", "payers", "claims")}
     return pipeline.run_summary(landed, t["ingestion_manifest"], _date(ingest_date))
+
+
+# approximate aggregates and the no-show model -------------------------------
+def approx_distinct_patients_clinic_month(spark, tables_dir):
+    from caregrid.plans import sketches
+    return sketches.approx_distinct_patients_clinic_month(_wh(spark, tables_dir).stg("encounters"))
+
+
+def approx_duration_quantiles(spark, tables_dir):
+    from caregrid.plans import sketches
+    return sketches.approx_duration_quantiles(_wh(spark, tables_dir).stg("encounters"))
+
+
+def no_show_risk_model(spark, tables_dir, train_from: str = "2026-01-01", test_from: str = "2026-05-01",
+                       snapshot: str = SNAPSHOT_DATE):
+    """Train on past outcomes (features from earlier periods), then score every still-scheduled encounter."""
+    from caregrid.plans import risk_model
+    wh = _wh(spark, tables_dir)
+    enc, pat, pay = wh.stg("encounters"), wh.stg("patients"), wh.stg("payers")
+    work_root(spark)
+    model = risk_model.fit_no_show_model(enc, pat, pay, _date(train_from), _date(test_from), _date(snapshot))
+    return risk_model.score_scheduled(model, enc, pat, pay, _date(snapshot))

@@ -71,3 +71,18 @@ def salt_columns(facts: DataFrame, dims: DataFrame, key: str, hot: DataFrame | N
                                          .otherwise(F.array(F.lit(0)))))
          .drop("_hot"))
     return f, d
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                hot_key_rows: int | None = None, salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join facts to a table with (at most) one row per key, skew-proof.
+
+    With ``hot_key_rows`` (or a precomputed ``hot`` key list), facts of keys
+    carrying that many rows are spread over ``salts`` buckets and their lookup
+    rows replicated, so a key holding a third of the facts does not land in
+    one task.
+    """
+    if hot is None and hot_key_rows:
+        hot = hot_keys(facts, key, hot_key_rows)
+    f, d = salt_columns(facts, lookup, key, hot, salts if hot is not None else 1)
+    return f.join(d, [key, "_salt"], how).drop("_salt")
