@@ -218,8 +218,8 @@ def _report_back(spark, checks, name):
     from caregrid.operators.checks import write_report
     path = f"{run_folder(spark, name)}/report"
     write_report(checks, path)
-    return spark.read.json(path).select("status", "failed_error_checks", "failed_warning_checks",
-                                        "total_checks")
+    return spark.read.schema("status string, failed_error_checks bigint, failed_warning_checks bigint, "
+                             "total_checks bigint").json(path)
 
 
 def staging_checks_report(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):

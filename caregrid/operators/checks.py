@@ -86,3 +86,33 @@ def write_report(checks: DataFrame, path: str) -> DataFrame:
                                        .alias("checks")))
     doc.coalesce(1).write.mode("errorifexists").json(path)
     return summary
+
+
+def orphan_counts(tables, relationships) -> DataFrame:
+    """Orphan rows of many child-to-parent links in one pass: (name, orphans).
+
+    ``relationships`` holds ``(name, child, child_col, parent, parent_col)``.
+    Every child table is scanned once, emitting one tagged key per link; keys
+    are counted per (link, value) with partial aggregation, parents' keys are
+    de-duplicated per parent table, and a single anti join on (parent, key)
+    finds the orphans.  Null child keys never match, so they count as orphans.
+    """
+    children = {}
+    for name, child, ck, parent, pk in relationships:
+        children.setdefault(child, []).append((name, ck, f"{parent}.{pk}"))
+    child_keys = union_all([
+        tables[child].select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("_rel"), F.lit(target).alias("_parent"), F.col(ck).cast("string").alias("_k"))
+            for name, ck, target in links])).alias("c")).select("c.*")
+        for child, links in children.items()])
+    per_key = child_keys.groupBy("_rel", "_parent", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    parents = {f"{parent}.{pk}": (parent, pk) for _, _, _, parent, pk in relationships}
+    parent_keys = union_all([
+        tables[parent].select(F.lit(target).alias("_parent"), F.col(pk).cast("string").alias("_k"))
+        .where(F.col("_k").isNotNull())
+        for target, (parent, pk) in parents.items()]).distinct()
+    orphans = (per_key.join(parent_keys, ["_parent", "_k"], "left_anti")
+               .groupBy("_rel").agg(F.sum("_n").alias("orphans")))
+    names = per_key.sparkSession.createDataFrame([(r[0],) for r in relationships], "_rel string")
+    return (names.join(orphans, "_rel", "left")
+            .select(F.col("_rel").alias("name"), F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans")))

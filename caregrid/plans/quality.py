@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caregrid.contracts import ENTITIES, ENTITY_BY_NAME, ID_PREFIXES, KEYED_ENTITIES, RELATIONSHIPS
 from caregrid.functions import rounded
-from caregrid.operators.checks import check_row, key_profile, orphan_count, union_all, zero_check
+from caregrid.operators.checks import check_row, key_profile, orphan_counts, union_all, zero_check
 from caregrid.plans import facts as _facts  # registers the model SQL texts
 from caregrid.plans.sqltext import with_models
 
@@ -44,10 +44,11 @@ def dq_unique(landed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dq_referential_integrity(landed: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all([
-        zero_check(orphan_count(landed[child], ck, landed[parent], pk), f"referential_integrity::{name}",
-                   "orphans", "0 orphan rows")
-        for name, child, ck, parent, pk in RELATIONSHIPS])
+    """Orphans of the eight child-to-parent links, all computed in one fused pass."""
+    counts = orphan_counts(landed, RELATIONSHIPS)
+    o = F.col("orphans")
+    return counts.select(*check_row(F.concat(F.lit("referential_integrity::"), F.col("name")), o, o == 0,
+                                    "0 orphan rows"))
 
 
 def landed_counts(landed: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,10 +88,25 @@ def dq_row_count_delta(landed: Mapping[str, DataFrame], manifest: DataFrame, ing
                                     "current/previous between 0.50 and 2.00", "warning"))
 
 
+def _key_checks(landed: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Not-null and unique checks of the keyed tables from one aggregate per table."""
+    nulls, uniques = [], []
+    for e in KEYED_ENTITIES:
+        key = ENTITY_BY_NAME[e].key
+        prof = key_profile(landed[e], key).select(F.col("null_keys").alias("n"),
+                                                  (F.col("rows") - F.col("distinct_keys")).alias("u"))
+        nulls.append((prof, f"not_null::{_landing(e)}.{key}"))
+        uniques.append((prof, f"unique::{_landing(e)}.{key}"))
+    return (union_all([zero_check(p, name, "n", "0 null keys") for p, name in nulls]),
+            union_all([zero_check(p, name, "u", "0 surplus rows over distinct keys") for p, name in uniques]))
+
+
 def staging_checks(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date) -> DataFrame:
+    """All staging checks; each keyed table is profiled once for both key checks."""
+    not_null, unique = _key_checks(landed)
     return union_all([dq_manifest_row_count(landed, manifest, ingest_date),
                       dq_row_count_delta(landed, manifest, ingest_date),
-                      dq_not_null(landed), dq_unique(landed), dq_referential_integrity(landed)])
+                      not_null, unique, dq_referential_integrity(landed)])
 
 
 def dq_exactly_one_current(patients: DataFrame, history: DataFrame) -> DataFrame:
@@ -148,9 +164,34 @@ def dq_one_current_row(dim_patient: DataFrame) -> DataFrame:
     return zero_check(many, "scd2::one_current_row", "n", "0 patients with more than one current version")
 
 
+def _any(cols: list[str], pred) -> F.Column:
+    out = F.lit(False)
+    for c in cols:
+        out = out | F.coalesce(pred(F.col(c)), F.lit(False))
+    return out
+
+
 def mart_checks(fct: DataFrame, landed_encounters: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    return union_all([dq_fact_row_count(fct, landed_encounters), dq_fact_key_unique(fct),
-                      dq_foreign_keys_not_null(fct), dq_non_negative(fct), dq_one_current_row(dim_patient)])
+    """The five mart checks; the four fact checks share one aggregate over the fact."""
+    profile = fct.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct("encounter_key").alias("distinct_keys"),
+        F.count_if(_any(FACT_DIMENSION_KEYS, lambda c: c.isNull())).alias("null_keys"),
+        F.count_if(_any(FACT_AMOUNTS, lambda c: c < 0)).alias("negative"),
+    ).crossJoin(landed_encounters.agg(F.count(F.lit(1)).alias("landed")))
+    expected = F.concat(F.lit("equals landed encounter rows ("), F.col("landed").cast("string"), F.lit(")"))
+    rows = F.explode(F.array(
+        F.struct(*check_row("fact_grain::encounter_row_count", F.col("fact_rows"),
+                            F.col("fact_rows") == F.col("landed"), expected)),
+        F.struct(*check_row("fact_grain::encounter_key_unique", F.col("fact_rows") - F.col("distinct_keys"),
+                            F.col("fact_rows") == F.col("distinct_keys"), "0 surplus encounter keys")),
+        F.struct(*check_row("fact_integrity::foreign_keys_not_null", F.col("null_keys"), F.col("null_keys") == 0,
+                            "0 rows with a null dimension key")),
+        F.struct(*check_row("financials::non_negative", F.col("negative"), F.col("negative") == 0,
+                            "0 rows with a negative amount")),
+    ))
+    fact_checks = profile.select(rows.alias("c")).select("c.*")
+    return fact_checks.unionByName(dq_one_current_row(dim_patient))
 
 
 # column tests ---------------------------------------------------------------
@@ -187,11 +228,21 @@ RELATIONSHIP_TESTS = [("patient_key", "dim_patient", "patient_key"), ("provider_
 
 
 def violations_unique(models: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all([
-        models[m].where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-        .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "value", "occurrences")
-        for m, c in UNIQUE_COLUMNS])
+    """Repeated non-null values of every tested column.
+
+    Each model's tested columns are emitted as (model, column, value) pairs and
+    all models are counted by one aggregation, so the whole test suite costs a
+    single (partially aggregated) shuffle.
+    """
+    pairs = []
+    for m in dict.fromkeys(m for m, _ in UNIQUE_COLUMNS):
+        cols = [c for mm, c in UNIQUE_COLUMNS if mm == m]
+        pairs.append(models[m].select(F.explode(F.array(*[
+            F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in cols])).alias("p")).select("p.*"))
+    return (union_all(pairs).where(F.col("value").isNotNull())
+            .groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1))
 
 
 def violations_not_null(models: Mapping[str, DataFrame]) -> DataFrame:
