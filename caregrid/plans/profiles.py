@@ -43,6 +43,20 @@ def as_of_profile_violations(stg_encounters: DataFrame, stg_history: DataFrame,
     return counted.where(F.col("matching_versions") != 1)
 
 
+def require_single_version(stg_encounters: DataFrame, stg_history: DataFrame,
+                           hot_key_rows: int | None = 250_000) -> DataFrame:
+    """Strict as-of lookup that fails the job on the first gap or overlap.
+
+    Returns the violations frame wrapped so that evaluating it raises an error
+    naming an offending encounter; an empty result means every encounter day
+    is covered by exactly one version.
+    """
+    bad = as_of_profile_violations(stg_encounters, stg_history, hot_key_rows)
+    return bad.select(F.raise_error(F.concat(
+        F.lit("profile lookup is not exactly one version for encounter "), F.coalesce("encounter_id", F.lit("?")),
+        F.lit(" ("), F.col("matching_versions").cast("string"), F.lit(" versions)"))).alias("error"))
+
+
 def scd2_apply_changes(stg_history: DataFrame, change_feed: DataFrame) -> DataFrame:
     """Merge the profile change feed into the history (see ``apply_changes``).
 

@@ -96,6 +96,18 @@ class Warehouse:
     def mart_referral_funnel_monthly(self) -> DataFrame:
         return marts.mart_referral_funnel_monthly(self.fct_referrals, self.dim_clinic_location)
 
+    # views -----------------------------------------------------------------
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose staging views and the claim roll-up as temporary views (lazy, no data written)."""
+        names = []
+        for entity in ("patients", "providers", "clinics", "payers", "encounters", "patient_profile_history",
+                       "referrals", "claims"):
+            name = f"{prefix}stg_{entity}"
+            self.stg(entity).createOrReplaceTempView(name)
+            names.append(name)
+        self.int_claims_by_encounter.createOrReplaceTempView(f"{prefix}int_claims_by_encounter")
+        return names + [f"{prefix}int_claims_by_encounter"]
+
     # storage -------------------------------------------------------------
     def write_model(self, name: str, folder: str) -> DataFrame:
         """Write one model to ``folder/name`` and rebind it to the stored copy."""
