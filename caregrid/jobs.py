@@ -340,3 +340,15 @@ def no_show_risk_model(spark, tables_dir, train_from: str = "2026-01-01", test_f
     work_root(spark)
     model = risk_model.fit_no_show_model(enc, pat, pay, _date(train_from), _date(test_from), _date(snapshot))
     return risk_model.score_scheduled(model, enc, pat, pay, _date(snapshot))
+
+
+# timeliness -------------------------------------------------------------------
+def claim_submission_lag(spark, tables_dir):
+    from caregrid.plans import timeliness
+    wh = _wh(spark, tables_dir)
+    return timeliness.claim_submission_lag(wh.stg("claims"), wh.stg("encounters"))
+
+
+def referral_stage_durations(spark, tables_dir):
+    from caregrid.plans import timeliness
+    return timeliness.referral_stage_durations(_wh(spark, tables_dir).stg("referrals"))
