@@ -1,4 +1,4 @@
-"""Source contracts: the eight landed entities, their schemas, keys and links.
+"""The eight landed source entities: their schemas, keys and links.
 
 Each entity comes from one source system and lands as ``<source>_<entity>``.
 Schemas are explicit so raw JSON is never type-inferred, and the staging views

@@ -109,31 +109,79 @@ def mart_referral_funnel_monthly(spark, tables_dir):
 
 
 # measures and report tables ------------------------------------------------
-def _report(name):
+def star_query_measures(spark, tables_dir):
     from caregrid.plans import reports
+    return reports.star_query_measures(_wh(spark, tables_dir))
 
-    def job(spark, tables_dir):
-        return getattr(reports, name)(_wh(spark, tables_dir))
-    job.__name__ = name
-    job.__doc__ = getattr(reports, name).__doc__
-    return job
-
-
-star_query_measures = _report("star_query_measures")
-star_query_referral_measures = _report("star_query_referral_measures")
-utilization_cards = _report("utilization_cards")
-completed_by_month = _report("completed_by_month")
-care_hours_by_clinic = _report("care_hours_by_clinic")
-specialty_clinic_matrix = _report("specialty_clinic_matrix")
-financial_cards = _report("financial_cards")
-billed_reimbursed_by_month = _report("billed_reimbursed_by_month")
-outstanding_by_payer = _report("outstanding_by_payer")
-payer_type_status_matrix = _report("payer_type_status_matrix")
-funnel_cards = _report("funnel_cards")
-funnel_stages = _report("funnel_stages")
-conversion_by_month = _report("conversion_by_month")
-referrals_by_channel = _report("referrals_by_channel")
-reconcile_totals = _report("reconcile_totals")
+
+def star_query_referral_measures(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.star_query_referral_measures(_wh(spark, tables_dir))
+
+
+def utilization_cards(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.utilization_cards(_wh(spark, tables_dir))
+
+
+def completed_by_month(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.completed_by_month(_wh(spark, tables_dir))
+
+
+def care_hours_by_clinic(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.care_hours_by_clinic(_wh(spark, tables_dir))
+
+
+def specialty_clinic_matrix(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.specialty_clinic_matrix(_wh(spark, tables_dir))
+
+
+def financial_cards(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.financial_cards(_wh(spark, tables_dir))
+
+
+def billed_reimbursed_by_month(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.billed_reimbursed_by_month(_wh(spark, tables_dir))
+
+
+def outstanding_by_payer(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.outstanding_by_payer(_wh(spark, tables_dir))
+
+
+def payer_type_status_matrix(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.payer_type_status_matrix(_wh(spark, tables_dir))
+
+
+def funnel_cards(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.funnel_cards(_wh(spark, tables_dir))
+
+
+def funnel_stages(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.funnel_stages(_wh(spark, tables_dir))
+
+
+def conversion_by_month(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.conversion_by_month(_wh(spark, tables_dir))
+
+
+def referrals_by_channel(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.referrals_by_channel(_wh(spark, tables_dir))
+
+
+def reconcile_totals(spark, tables_dir):
+    from caregrid.plans import reports
+    return reports.reconcile_totals(_wh(spark, tables_dir))
 
 
 # data quality ---------------------------------------------------------------

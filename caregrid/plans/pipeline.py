@@ -18,7 +18,7 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.contracts import ENTITIES
+from caregrid.entities import ENTITIES
 from caregrid.operators.checks import summarize, union_all, write_report
 from caregrid.plans import quality
 from caregrid.plans.warehouse import MODEL_TABLES, Warehouse
@@ -43,7 +43,7 @@ def ingest_daily_snapshot(spark: SparkSession, lake_root: str, ingest_date: dt.d
                                 run_id=run_id)
     manifest = lake.snapshot_manifest(spark, lake_root, ingest_date, run_time=run_time)
     target = lake.write_manifest(manifest, lake_root, ingest_date, run_id=run_id)
-    from caregrid.contracts import MANIFEST_SCHEMA
+    from caregrid.entities import MANIFEST_SCHEMA
     return spark.read.schema(MANIFEST_SCHEMA).json(target)
 
 

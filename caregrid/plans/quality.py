@@ -15,7 +15,7 @@ from typing import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.contracts import ENTITIES, ENTITY_BY_NAME, ID_PREFIXES, KEYED_ENTITIES, RELATIONSHIPS
+from caregrid.entities import ENTITIES, ENTITY_BY_NAME, ID_PREFIXES, KEYED_ENTITIES, RELATIONSHIPS
 from caregrid.functions import rounded
 from caregrid.operators.checks import check_row, key_profile, orphan_counts, union_all, zero_check
 from caregrid.plans import facts as _facts  # registers the model SQL texts

@@ -1,7 +1,7 @@
 """Typed staging views: strict casts of the landed entities, nothing filtered.
 
 Staging keeps every landed row (repeats, nulls, odd case and blanks) and only
-fixes the column types to the contract, so any cleaning decision stays visible
+fixes the column types to the entity schema, so any cleaning decision stays visible
 in the models downstream.  Each view is a plain projection that Catalyst folds
 into the scan.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.contracts import SCHEMAS
+from caregrid.entities import SCHEMAS
 from caregrid.plans.sqltext import register, with_models
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caregrid.contracts import SCHEMAS
+from caregrid.entities import SCHEMAS
 
 
 def read_json_arrays(spark: SparkSession, paths: str | list[str], entity: str) -> DataFrame:
     """Rows of entity files that each hold one (indented) JSON array of records.
 
-    Typed by the entity's contract schema: missing keys read as null, keys
+    Typed by the entity's schema: missing keys read as null, keys
     outside the schema are dropped, and a file that is not valid JSON fails
     the job.  Each file is one task; extracts split into several files read
     in parallel.
@@ -97,7 +97,7 @@ def normalize_encounters(encounters: DataFrame) -> DataFrame:
 
 
 def import_simulator_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Map the four headed exports under ``folder`` onto the landed contracts.
+    """Map the four headed exports under ``folder`` onto the landed entity schemas.
 
     The exports carry no profile history, payers or claims; a warehouse built
     from them alone needs those supplied separately.

@@ -5,7 +5,7 @@ A paged source answers ``fetch(source, entity, offset, limit)`` with a page
 fetches the first page only to learn ``total``, splits ``[0, total)`` into
 ranges of whole pages, and each executor task fetches its own pages.  Records
 leave the reader as JSON text and are typed by Spark's ``from_json`` against
-the entity's contract schema, so parsing stays in the JVM.
+the entity's schema, so parsing stays in the JVM.
 
 Every page is checked: its offset, its size (``min(limit, total - offset)``)
 and its ``total`` must match the plan, and the last page must carry no next
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caregrid.contracts import SCHEMAS
+from caregrid.entities import SCHEMAS
 
 DEFAULT_PAGE_SIZE = 500
 MAX_PAGE_SIZE = 2000
@@ -112,7 +112,7 @@ class PagedSource(DataSource):
 
 def read_paged_entity(spark: SparkSession, source: str, entity: str, page_size: int = DEFAULT_PAGE_SIZE,
                       **options: str) -> DataFrame:
-    """One whole entity from a paged source, typed by its contract schema."""
+    """One whole entity from a paged source, typed by its entity schema."""
     from caregrid.session import ship_package
     ship_package(spark)
     spark.dataSource.register(PagedSource)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from caregrid.contracts import SCHEMAS
+from caregrid.entities import SCHEMAS
 from caregrid.plans.facts import ROLLUP_COLUMNS, claim_rollup_aggregates
 from caregrid.streaming.sink import idempotent_batch_writer, latest_rows
 

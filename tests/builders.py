@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from caregrid.contracts import SCHEMAS
+from caregrid.entities import SCHEMAS
 
 D = dt.date
 T = dt.datetime

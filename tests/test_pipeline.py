@@ -3,7 +3,7 @@
 import datetime as dt
 
 from builders import T, clean_tables, frame, money
-from caregrid.contracts import ENTITIES
+from caregrid.entities import ENTITIES
 from caregrid.plans import pipeline
 from caregrid.sources import lake
 
@@ -41,7 +41,7 @@ def test_gated_refresh_publishes_then_holds_on_failure(spark, scratch):
 
 def test_run_summary_items(spark):
     t = clean_tables(spark)
-    from caregrid.contracts import MANIFEST_SCHEMA
+    from caregrid.entities import MANIFEST_SCHEMA
     manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
     rows = {r.item: (r.value, r.verdict) for r in pipeline.run_summary(t, manifest, D1).collect()}
     assert rows["clinical_encounters"] == (3, None) and rows["manifest_entries"] == (0, None)

@@ -50,7 +50,7 @@ def test_manifest_checks(spark):
              ("finance", "payers", d, "k/p/1", 2, 1, "h", dt.datetime(2026, 8, 10, 6), True),
              ("finance", "claims", d, "k/c/1", 1, 1, "h", dt.datetime(2026, 8, 10, 6), True),
              ("finance", "claims", d, "k/c/2", 2, 1, "h", dt.datetime(2026, 8, 10, 6), True)]  # one run, two files
-    from caregrid.contracts import MANIFEST_SCHEMA
+    from caregrid.entities import MANIFEST_SCHEMA
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     counts = _statuses(quality.dq_manifest_row_count(t, manifest, d))
     assert all(s == "pass" for s, _ in counts.values()), counts

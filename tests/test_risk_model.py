@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from caregrid.contracts import SCHEMAS
+from caregrid.entities import SCHEMAS
 from caregrid.plans import risk_model
 
 
