@@ -302,9 +302,11 @@ def violations_not_null(spark, tables_dir):
 
 
 def violations_relationships(spark, tables_dir):
+    """Relationship tests over the fact, checkpointed once so the tests read stored rows."""
     from caregrid.plans import quality
+    work_root(spark)
     wh = _wh(spark, tables_dir)
-    return quality.violations_relationships(wh.fct_encounters, _models(wh))
+    return quality.violations_relationships(wh.fct_encounters.checkpoint(eager=True), _models(wh))
 
 
 def violations_fanout(spark, tables_dir):

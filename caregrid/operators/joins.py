@@ -73,6 +73,20 @@ def salt_columns(facts: DataFrame, dims: DataFrame, key: str, hot: DataFrame | N
     return f, d
 
 
+def bypass_null_keys(facts: DataFrame, key: str, joined_with_keys, extra_columns: list[tuple[str, str]]) -> DataFrame:
+    """Left-join helper: rows whose key is null skip the shuffle.
+
+    A null key matches nothing, yet a shuffled join would hash every null-key
+    row to the same partition.  ``joined_with_keys`` joins the non-null rows;
+    null-key rows are appended with nulls for ``extra_columns`` (name, type).
+    """
+    with_keys = joined_with_keys(facts.where(F.col(key).isNotNull()))
+    nulls = facts.where(F.col(key).isNull())
+    for name, dtype in extra_columns:
+        nulls = nulls.withColumn(name, F.lit(None).cast(dtype))
+    return with_keys.unionByName(nulls.select(*with_keys.columns))
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 hot_key_rows: int | None = None, salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join facts to a table with (at most) one row per key, skew-proof.
@@ -84,5 +98,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     """
     if hot is None and hot_key_rows:
         hot = hot_keys(facts, key, hot_key_rows)
-    f, d = salt_columns(facts, lookup, key, hot, salts if hot is not None else 1)
-    return f.join(d, [key, "_salt"], how).drop("_salt")
+
+    def join(f_rows: DataFrame) -> DataFrame:
+        f, d = salt_columns(f_rows, lookup, key, hot, salts if hot is not None else 1)
+        return f.join(d, [key, "_salt"], how).drop("_salt")
+
+    if how == "left":
+        extra = [(fld.name, fld.dataType.simpleString()) for fld in lookup.schema.fields if fld.name != key]
+        return bypass_null_keys(facts, key, join, extra)
+    return join(facts)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import hot_keys, salt_columns
+from caregrid.operators.joins import bypass_null_keys, hot_keys, salt_columns
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -28,15 +28,23 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str
     is facts x versions, so when ``hot_key_rows`` is given, keys with at least
     that many facts are salted over ``salts`` buckets and their versions are
     replicated per bucket: a key holding a third of all facts is then split
-    across many tasks.  Versions keep their own column names; the key column
+    across many tasks.  In a left join, facts with a null key skip the
+    shuffle altogether.  Versions keep their own column names; the key column
     appears once.
     """
     hot = hot_keys(facts, key, hot_key_rows) if hot_key_rows else None
-    f, v = salt_columns(facts, versions, key, hot, salts if hot is not None else 1)
-    v = v.withColumnRenamed(key, "_v_key").withColumnRenamed("_salt", "_v_salt")
-    cond = ((f[key] == v["_v_key"]) & (f["_salt"] == v["_v_salt"])
-            & valid_on(f[day], v[valid_from], v[valid_to]))
-    return f.join(v, cond, how).drop("_v_key", "_v_salt", "_salt")
+
+    def join(rows: DataFrame) -> DataFrame:
+        f, v = salt_columns(rows, versions, key, hot, salts if hot is not None else 1)
+        v = v.withColumnRenamed(key, "_v_key").withColumnRenamed("_salt", "_v_salt")
+        cond = ((f[key] == v["_v_key"]) & (f["_salt"] == v["_v_salt"])
+                & valid_on(f[day], v[valid_from], v[valid_to]))
+        return f.join(v, cond, how).drop("_v_key", "_v_salt", "_salt")
+
+    if how == "left":
+        extra = [(fld.name, fld.dataType.simpleString()) for fld in versions.schema.fields if fld.name != key]
+        return bypass_null_keys(facts, key, join, extra)
+    return join(facts)
 
 
 def count_matching_versions(facts: DataFrame, versions: DataFrame, key: str, day: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caregrid.entities import ENTITIES, ENTITY_BY_NAME, ID_PREFIXES, KEYED_ENTITIES, RELATIONSHIPS
 from caregrid.functions import rounded
+from caregrid.operators.joins import broadcast_if_small
 from caregrid.operators.checks import check_row, key_profile, orphan_counts, union_all, zero_check
 from caregrid.plans import facts as _facts  # registers the model SQL texts
 from caregrid.plans.sqltext import with_models
@@ -258,14 +259,28 @@ def violations_not_null(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def violations_relationships(fct: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-    frames = []
-    for col, dim, dim_key in RELATIONSHIP_TESTS:
-        keys = models[dim].select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        frames.append(fct.where(F.col(col).isNotNull()).select("encounter_id", F.col(col).alias("_k"))
-                      .join(keys, "_k", "left_anti")
-                      .select(F.lit(col).alias("relationship"), "encounter_id",
-                              F.col("_k").cast("string").alias("missing_value")))
-    return union_all(frames)
+    """Fact rows whose non-null dimension key has no dimension row.
+
+    All five relationships are tested together: the fact is emitted as tagged
+    (relationship, key) pairs, de-duplicated with partial aggregation (a hot
+    key is one row per task) and anti-joined with the tagged dimension keys.
+    Only the missing keys -- usually few, broadcast after a size check -- are
+    joined back to the fact to list the offending rows, so the fact itself is
+    never shuffled by key for this test.
+    """
+    def pairs(df):
+        return df.select("encounter_id", F.explode(F.array(*[
+            F.struct(F.lit(col).alias("relationship"), F.col(col).cast("string").alias("_k"))
+            for col, _, _ in RELATIONSHIP_TESTS])).alias("p")).select("encounter_id", "p.*") \
+            .where(F.col("_k").isNotNull())
+
+    dim_keys = union_all([models[dim].select(F.lit(col).alias("relationship"),
+                                             F.col(dim_key).cast("string").alias("_k"))
+                          for col, dim, dim_key in RELATIONSHIP_TESTS]).where(F.col("_k").isNotNull()).distinct()
+    missing = (pairs(fct).select("relationship", "_k").distinct()
+               .join(dim_keys, ["relationship", "_k"], "left_anti"))
+    return (pairs(fct).join(broadcast_if_small(missing), ["relationship", "_k"])
+            .select("relationship", "encounter_id", F.col("_k").alias("missing_value")))
 
 
 # SQL text of the checks and column tests (second-engine restatement used by the tests).
