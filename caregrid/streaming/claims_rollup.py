@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caregrid.entities import SCHEMAS
 from caregrid.plans.facts import ROLLUP_COLUMNS, claim_rollup_aggregates
-from caregrid.streaming.sink import idempotent_batch_writer, latest_rows
+from caregrid.streaming.sink import compact, idempotent_batch_writer, latest_rows
 
 
 def claims_rollup_stream(claims_stream: DataFrame) -> DataFrame:
@@ -42,3 +42,8 @@ ROLLUP_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 
 def current_claims_rollup(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_rows(spark, output_dir, ["encounter_id"], ROLLUP_COLUMNS[1:], ROLLUP_SCHEMA)
+
+
+def compact_claims_rollup(spark: SparkSession, output_dir: str) -> str | None:
+    """Fold the emitted roll-up batches into one base so readers scan a bounded set."""
+    return compact(spark, output_dir, ["encounter_id"], ROLLUP_COLUMNS[1:])

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caregrid.entities import SCHEMAS
-from caregrid.streaming.sink import idempotent_batch_writer, latest_rows
+from caregrid.streaming.sink import compact, idempotent_batch_writer, latest_rows
 
 KEYS = ["clinic_id", "day", "status"]
 SCHEMA = T.StructType([T.StructField("clinic_id", T.StringType()), T.StructField("day", T.DateType()),
@@ -42,3 +42,8 @@ def start_clinic_day_counts(spark: SparkSession, source_dir: str, checkpoint_dir
 
 def current_clinic_day_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_rows(spark, output_dir, KEYS, ["encounters"], SCHEMA)
+
+
+def compact_clinic_day_counts(spark: SparkSession, output_dir: str) -> str | None:
+    """Fold the emitted count batches into one base so readers scan a bounded set."""
+    return compact(spark, output_dir, KEYS, ["encounters"])

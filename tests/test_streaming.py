@@ -13,13 +13,15 @@ def _same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _two_waves(spark, df, scratch, start):
+def _two_waves(spark, df, scratch, start, compact=None):
     src, ckpt, out = (os.path.join(scratch, p) for p in ("src", "ckpt", "out"))
     wave = F.pmod(F.xxhash64(*df.columns), F.lit(2))
     df.where(wave == 0).repartition(4).write.parquet(src)
     q = start(spark, src, ckpt, out, max_files_per_trigger=2)
     q.processAllAvailable()
     q.stop()
+    if compact:
+        assert compact(spark, out) is not None  # later batches must still update compacted keys
     df.where(wave == 1).repartition(3).write.mode("append").parquet(src)
     q = start(spark, src, ckpt, out, max_files_per_trigger=1)
     q.processAllAvailable()
@@ -32,7 +34,7 @@ def _two_waves(spark, df, scratch, start):
 
 def test_claims_rollup_stream_equals_batch(spark, scratch, odd_dir):
     claims = spark.read.parquet(f"{odd_dir}/claims.parquet")
-    out = _two_waves(spark, claims, scratch, claims_rollup.start_claims_rollup)
+    out = _two_waves(spark, claims, scratch, claims_rollup.start_claims_rollup, claims_rollup.compact_claims_rollup)
     assert _same_rows(claims_rollup.current_claims_rollup(spark, out), int_claims_by_encounter(stg_claims(claims)))
 
 
