@@ -35,8 +35,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, checked: DataFram
     return df
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1_000) -> DataFrame:
-    """Keys carrying at least ``min_rows`` rows, at most ``max_keys`` of them.
+MAX_SALTS = 4096
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1_000,
+             max_salts: int = MAX_SALTS) -> DataFrame:
+    """Keys carrying at least ``min_rows`` rows, at most ``max_keys`` of them,
+    each with its number of salt buckets ``_n`` (about ``min_rows`` rows per
+    bucket, at most ``max_salts``).
 
     The per-key count is partially aggregated before the shuffle, so even a
     key holding a third of the table costs one small partial row per task.
@@ -48,28 +54,32 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1_000) -> D
             .where(F.col("count") >= min_rows)
             .orderBy(F.col("count").desc(), F.col(key))
             .limit(max_keys)
-            .select(key, F.lit(True).alias("_hot")))
+            .select(key, F.lit(True).alias("_hot"),
+                    F.least(F.ceil(F.col("count") / F.lit(min_rows)), F.lit(max_salts)).cast("int").alias("_n")))
 
 
 def salt_columns(facts: DataFrame, dims: DataFrame, key: str, hot: DataFrame | None,
-                 salts: int) -> tuple[DataFrame, DataFrame]:
-    """Spread hot keys over ``salts`` buckets for a skew-proof equi-join.
+                 salts: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Spread hot keys over salt buckets for a skew-proof equi-join.
 
     Fact rows of a hot key get a deterministic salt from a hash of the whole
     row (stable under task retries); the matching dimension rows are
-    replicated once per salt.  Cold keys keep salt 0 on both sides.
+    replicated once per bucket.  The bucket count is the key's own ``_n``
+    (or ``salts`` when given), so a bigger key is split into more tasks.
+    Cold keys keep salt 0 on both sides.
     """
-    if hot is None or salts <= 1:
+    if hot is None or (salts is not None and salts <= 1):
         return facts.withColumn("_salt", F.lit(0)), dims.withColumn("_salt", F.lit(0))
+    n = F.lit(salts) if salts is not None else F.col("_n")
     hb = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     f = (facts.join(hb, key, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-         .drop("_hot"))
+         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, n.cast("long"))).otherwise(F.lit(0)))
+         .drop("_hot", "_n"))
     d = (dims.join(hb, key, "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), n - 1))
                                          .otherwise(F.array(F.lit(0)))))
-         .drop("_hot"))
+         .drop("_hot", "_n"))
     return f, d
 
 
@@ -88,19 +98,20 @@ def bypass_null_keys(facts: DataFrame, key: str, joined_with_keys, extra_columns
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                hot_key_rows: int | None = None, salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
+                hot_key_rows: int | None = None, salts: int | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
     """Equi-join facts to a table with (at most) one row per key, skew-proof.
 
     With ``hot_key_rows`` (or a precomputed ``hot`` key list), facts of keys
-    carrying that many rows are spread over ``salts`` buckets and their lookup
-    rows replicated, so a key holding a third of the facts does not land in
-    one task.
+    carrying that many rows are spread over buckets of about that size (or
+    ``salts`` buckets when given) and their lookup rows replicated, so a key
+    holding a third of the facts does not land in one task.
     """
     if hot is None and hot_key_rows:
         hot = hot_keys(facts, key, hot_key_rows)
 
     def join(f_rows: DataFrame) -> DataFrame:
-        f, d = salt_columns(f_rows, lookup, key, hot, salts if hot is not None else 1)
+        f, d = salt_columns(f_rows, lookup, key, hot, salts)
         return f.join(d, [key, "_salt"], how).drop("_salt")
 
     if how == "left":

@@ -20,22 +20,23 @@ def valid_on(day: F.Column, valid_from: F.Column, valid_to: F.Column) -> F.Colum
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str,
                        valid_from: str = "effective_from", valid_to: str = "effective_to",
                        how: str = "inner", hot_key_rows: int | None = None,
-                       salts: int = 32) -> DataFrame:
+                       salts: int | None = None) -> DataFrame:
     """Join each fact to the version of its key that is valid on the fact's day.
 
     The key equality makes this a shuffled (sort-merge) join on the key with
     the interval as a residual condition, never a nested loop.  Cost per key
     is facts x versions, so when ``hot_key_rows`` is given, keys with at least
-    that many facts are salted over ``salts`` buckets and their versions are
-    replicated per bucket: a key holding a third of all facts is then split
-    across many tasks.  In a left join, facts with a null key skip the
+    that many facts are salted into buckets of about that many facts (or
+    ``salts`` buckets when given) and their versions are replicated per
+    bucket: a key holding a third of all facts is then split across many
+    tasks.  In a left join, facts with a null key skip the
     shuffle altogether.  Versions keep their own column names; the key column
     appears once.
     """
     hot = hot_keys(facts, key, hot_key_rows) if hot_key_rows else None
 
     def join(rows: DataFrame) -> DataFrame:
-        f, v = salt_columns(rows, versions, key, hot, salts if hot is not None else 1)
+        f, v = salt_columns(rows, versions, key, hot, salts)
         v = v.withColumnRenamed(key, "_v_key").withColumnRenamed("_salt", "_v_salt")
         cond = ((f[key] == v["_v_key"]) & (f["_salt"] == v["_v_salt"])
                 & valid_on(f[day], v[valid_from], v[valid_to]))
@@ -50,7 +51,7 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str
 def count_matching_versions(facts: DataFrame, versions: DataFrame, key: str, day: str,
                             valid_from: str = "effective_from", valid_to: str = "effective_to",
                             group_cols: list[str] | None = None, hot_key_rows: int | None = None,
-                            salts: int = 32) -> DataFrame:
+                            salts: int | None = None) -> DataFrame:
     """Number of versions valid on each fact's day (0 when none, e.g. a null key).
 
     Versions are first reduced to (key, from, to, multiplicity) so repeated

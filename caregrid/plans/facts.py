@@ -69,7 +69,7 @@ FCT_ENCOUNTER_COLUMNS = ["encounter_key", "encounter_id", "patient_key", "provid
 
 def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
                    dim_clinic: DataFrame, dim_payer: DataFrame, hot_key_rows: int | None = 250_000,
-                   salts: int = 32) -> DataFrame:
+                   salts: int | None = None) -> DataFrame:
     """Encounters matched to their patient version, provider, clinic and payer (no claims yet).
 
     Join strategy: the patient version lookup is a shuffled as-of join with
@@ -113,7 +113,7 @@ def attach_claims(base: DataFrame, claims_rollup: DataFrame, keys: tuple[str, ..
 
 def fct_encounters(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
                    dim_clinic: DataFrame, dim_payer: DataFrame, claims_rollup: DataFrame,
-                   hot_key_rows: int | None = 250_000, salts: int = 32) -> DataFrame:
+                   hot_key_rows: int | None = 250_000, salts: int | None = None) -> DataFrame:
     """Encounter fact: ``encounter_base`` plus the claim roll-up (left join) and the
     financial formulas; one row per encounter and matching patient version."""
     base = encounter_base(stg_encounters, dim_patient, dim_provider, dim_clinic, dim_payer,
@@ -122,7 +122,7 @@ def fct_encounters(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provid
 
 
 def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic: DataFrame,
-                  hot_key_rows: int | None = 250_000, salts: int = 32) -> DataFrame:
+                  hot_key_rows: int | None = 250_000, salts: int | None = None) -> DataFrame:
     """Referral fact: patient version on the referral date and the referral's clinic.
 
     Stage flags follow the timestamps, whatever the status text says.

@@ -26,7 +26,7 @@ MODEL_TABLES = ["dim_clinic_location", "dim_provider", "dim_payer", "dim_patient
 
 class Warehouse:
     def __init__(self, landed: Mapping[str, DataFrame] | TableFolder, hot_key_rows: int | None = 250_000,
-                 salts: int = 32, claims_override: DataFrame | None = None):
+                 salts: int | None = None, claims_override: DataFrame | None = None):
         self.landed = landed
         self.hot_key_rows = hot_key_rows
         self.salts = salts

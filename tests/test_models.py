@@ -59,9 +59,18 @@ def test_point_in_time_join_drops_gaps_and_multiplies_overlaps(spark):
 
 def test_salted_as_of_join_equals_plain(spark, sf001):
     plain = Warehouse.from_folder(spark, sf001, hot_key_rows=None).fct_encounters
-    salted = Warehouse.from_folder(spark, sf001, hot_key_rows=50, salts=7).fct_encounters
-    assert plain.count() == salted.count()
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+    for kw in ({"hot_key_rows": 50, "salts": 7}, {"hot_key_rows": 50}):  # fixed and per-key bucket counts
+        salted = Warehouse.from_folder(spark, sf001, **kw).fct_encounters
+        assert plain.count() == salted.count()
+        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_hot_keys_get_buckets_by_size(spark, sf001):
+    from caregrid.operators.joins import hot_keys
+    enc = spark.read.parquet(f"{sf001}/encounters.parquet")
+    rows = {r.patient_id: r._n for r in hot_keys(enc, "patient_id", 100).collect()}
+    top = enc.where("patient_id = 'PAT-000000000000'").count()
+    assert rows["PAT-000000000000"] == -(-top // 100)
 
 
 def test_rates_round_like_published_dashboards(spark):
