@@ -83,18 +83,20 @@ def salt_columns(facts: DataFrame, dims: DataFrame, key: str, hot: DataFrame | N
     return f, d
 
 
-def bypass_null_keys(facts: DataFrame, key: str, joined_with_keys, extra_columns: list[tuple[str, str]]) -> DataFrame:
-    """Left-join helper: rows whose key is null skip the shuffle.
+NULL_KEY_BUCKETS = 4096
 
-    A null key matches nothing, yet a shuffled join would hash every null-key
-    row to the same partition.  ``joined_with_keys`` joins the non-null rows;
-    null-key rows are appended with nulls for ``extra_columns`` (name, type).
+
+def spread_null_key(df: DataFrame, key: str, buckets: int = NULL_KEY_BUCKETS) -> F.Column:
+    """Join key for the probe side of a left join: the key itself, or for a null
+    key a synthetic value that can match nothing.
+
+    A shuffled join hashes every null-key row to the same partition; the
+    synthetic values (a control-character prefix no identifier carries, plus a
+    hash bucket of the row) spread those rows over ``buckets`` partitions
+    without a second pass over the input.
     """
-    with_keys = joined_with_keys(facts.where(F.col(key).isNotNull()))
-    nulls = facts.where(F.col(key).isNull())
-    for name, dtype in extra_columns:
-        nulls = nulls.withColumn(name, F.lit(None).cast(dtype))
-    return with_keys.unionByName(nulls.select(*with_keys.columns))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("\u0001null-"), bucket.cast("string")))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
@@ -110,11 +112,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     if hot is None and hot_key_rows:
         hot = hot_keys(facts, key, hot_key_rows)
 
-    def join(f_rows: DataFrame) -> DataFrame:
-        f, d = salt_columns(f_rows, lookup, key, hot, salts)
+    f, d = salt_columns(facts, lookup, key, hot, salts)
+    if how != "left":
         return f.join(d, [key, "_salt"], how).drop("_salt")
-
-    if how == "left":
-        extra = [(fld.name, fld.dataType.simpleString()) for fld in lookup.schema.fields if fld.name != key]
-        return bypass_null_keys(facts, key, join, extra)
-    return join(facts)
+    f = f.withColumn("_jk", spread_null_key(facts, key))
+    d = d.withColumnRenamed(key, "_lk").withColumnRenamed("_salt", "_lsalt")
+    return (f.join(d, (F.col("_jk") == F.col("_lk")) & (F.col("_salt") == F.col("_lsalt")), "left")
+            .drop("_jk", "_lk", "_salt", "_lsalt"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import bypass_null_keys, hot_keys, salt_columns
+from caregrid.operators.joins import hot_keys, salt_columns, spread_null_key
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -29,23 +29,18 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str
     that many facts are salted into buckets of about that many facts (or
     ``salts`` buckets when given) and their versions are replicated per
     bucket: a key holding a third of all facts is then split across many
-    tasks.  In a left join, facts with a null key skip the
-    shuffle altogether.  Versions keep their own column names; the key column
-    appears once.
+    tasks.  In a left join, facts with a null key get a synthetic
+    never-matching key, so they do not pile into one partition.  Versions
+    keep their own column names; the key column appears once.
     """
     hot = hot_keys(facts, key, hot_key_rows) if hot_key_rows else None
 
-    def join(rows: DataFrame) -> DataFrame:
-        f, v = salt_columns(rows, versions, key, hot, salts)
-        v = v.withColumnRenamed(key, "_v_key").withColumnRenamed("_salt", "_v_salt")
-        cond = ((f[key] == v["_v_key"]) & (f["_salt"] == v["_v_salt"])
-                & valid_on(f[day], v[valid_from], v[valid_to]))
-        return f.join(v, cond, how).drop("_v_key", "_v_salt", "_salt")
-
-    if how == "left":
-        extra = [(fld.name, fld.dataType.simpleString()) for fld in versions.schema.fields if fld.name != key]
-        return bypass_null_keys(facts, key, join, extra)
-    return join(facts)
+    f, v = salt_columns(facts, versions, key, hot, salts)
+    f = f.withColumn("_jk", spread_null_key(facts, key) if how == "left" else F.col(key))
+    v = v.withColumnRenamed(key, "_v_key").withColumnRenamed("_salt", "_v_salt")
+    cond = ((f["_jk"] == v["_v_key"]) & (f["_salt"] == v["_v_salt"])
+            & valid_on(f[day], v[valid_from], v[valid_to]))
+    return f.join(v, cond, how).drop("_jk", "_v_key", "_v_salt", "_salt")
 
 
 def count_matching_versions(facts: DataFrame, versions: DataFrame, key: str, day: str,

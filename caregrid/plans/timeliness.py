@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.joins import bypass_null_keys
+from caregrid.operators.joins import lookup_join
 
 QUANTILE_ACCURACY = 10_000
 LATE_SUBMISSION_DAYS = 90
@@ -37,8 +37,7 @@ def claim_submission_lag(stg_claims: DataFrame, stg_encounters: DataFrame) -> Da
     """
     visits = (stg_encounters.where(F.col("encounter_id").isNotNull())
               .groupBy("encounter_id").agg(F.min(F.col("start_ts").cast("date")).alias("_visit_day")))
-    c = bypass_null_keys(stg_claims, "encounter_id", lambda rows: rows.join(visits, "encounter_id", "left"),
-                         [("_visit_day", "date")])
+    c = lookup_join(stg_claims, visits, "encounter_id", "left")
     sub_day = F.col("submitted_at").cast("date")
     submit_days = F.datediff(sub_day, F.col("_visit_day"))
     pay_days = F.when(F.col("paid_at") >= F.col("submitted_at"),
