@@ -1,0 +1,32 @@
+"""Aggregation helpers that keep large group-bys on the hash-based path."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+
+def grouped_with_string_max(df: DataFrame, group_cols: list[str], col: str, aggs: list[Column],
+                            extra_values: tuple[str, ...] = (), max_distinct: int = 10_000) -> DataFrame:
+    """``groupBy(group_cols).agg(max(col), *aggs)`` without sorting the input.
+
+    A string maximum cannot live in a hash-aggregation buffer, so Spark sorts
+    every row.  When ``col`` has at most ``max_distinct`` distinct values
+    (read with a limit, so at most that many reach the driver), each value is
+    replaced by its rank in code-point order -- the binary order ``max`` uses
+    -- the rank is maximised with hash aggregation and mapped back through the
+    same small, broadcast dictionary.  Values that the input does not carry
+    yet (``extra_values``) are added to the dictionary.  With more distinct
+    values the plain string maximum is used.
+    """
+    found = (df.select(col).where(F.col(col).isNotNull()).distinct()
+             .limit(max_distinct + 1).collect())
+    if len(found) > max_distinct:
+        return df.groupBy(*group_cols).agg(F.max(col).alias(col), *aggs)
+    ordered = sorted({r[0] for r in found} | set(extra_values))
+    codes = F.broadcast(df.sparkSession.createDataFrame(list(zip(ordered, range(1, len(ordered) + 1))),
+                                                        f"{col} string, _code int"))
+    coded = df.join(codes, col, "left")
+    out = coded.groupBy(*group_cols).agg(F.max("_code").alias("_code"), *aggs)
+    return out.join(codes, "_code", "left").drop("_code")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions import minute_boundaries, surrogate_key, to_money
+from caregrid.operators.aggregates import grouped_with_string_max
 from caregrid.operators.joins import broadcast_if_small
 from caregrid.operators.temporal import point_in_time_join
 from caregrid.plans import dimensions as _dimensions  # registers the dimension SQL texts
@@ -32,6 +33,19 @@ def claim_rollup_aggregates() -> list:
     ]
 
 
+def fact_claim_rollup(stg_claims: DataFrame, group_cols: tuple[str, ...] = (),
+                      extra_statuses: tuple[str, ...] = ()) -> DataFrame:
+    """The roll-up columns the encounter fact uses (amounts, status, count),
+    aggregated on the hash path with a dictionary-coded status maximum."""
+    return grouped_with_string_max(
+        stg_claims, [*group_cols, "encounter_id"], "claim_status",
+        [to_money(F.sum("billed_amount")).alias("billed_amount"),
+         to_money(F.sum("allowed_amount")).alias("allowed_amount"),
+         to_money(F.sum("reimbursement_amount")).alias("reimbursement_amount"),
+         F.count(F.lit(1)).alias("source_claim_count")],
+        extra_values=extra_statuses)
+
+
 def int_claims_by_encounter(stg_claims: DataFrame) -> DataFrame:
     """One row per encounter id (null ids form one row) so the fact cannot fan out.
 

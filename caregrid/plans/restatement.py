@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.plans.facts import ROLLUP_COLUMNS, attach_claims, claim_rollup_aggregates
+from caregrid.plans.facts import attach_claims, fact_claim_rollup
 from caregrid.plans.marts import payer_month_totals
 from caregrid.plans.profiles import claims_as_of
 
@@ -40,8 +40,7 @@ def financials_restated(wh, as_of_dates: list[dt.date]) -> DataFrame:
     claims = wh.stg("claims").withColumn(
         "as_of_date", F.explode(_known_at(F.col("submitted_at").cast("date"), as_of_dates)))
     known = claims_as_of(claims, F.col("as_of_date"))
-    rollup = known.groupBy("as_of_date", "encounter_id").agg(*claim_rollup_aggregates()).select(
-        "as_of_date", *ROLLUP_COLUMNS)
+    rollup = fact_claim_rollup(known, ("as_of_date",), extra_statuses=("pending",))
     base = wh.encounter_base.withColumn("as_of_date", F.explode(_known_at(F.col("encounter_date_key"),
                                                                           as_of_dates)))
     fct = attach_claims(base, rollup, keys=("as_of_date",))

@@ -74,9 +74,13 @@ class Warehouse:
                                     self.dim_clinic_location, self.dim_payer,
                                     hot_key_rows=self.hot_key_rows, salts=self.salts)
 
+    @cached_property
+    def fact_claim_rollup(self) -> DataFrame:
+        return facts.fact_claim_rollup(self.stg("claims"))
+
     @cached_property
     def fct_encounters(self) -> DataFrame:
-        return facts.attach_claims(self.encounter_base, self.int_claims_by_encounter)
+        return facts.attach_claims(self.encounter_base, self.fact_claim_rollup)
 
     @cached_property
     def fct_referrals(self) -> DataFrame:

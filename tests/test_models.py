@@ -95,3 +95,19 @@ def test_star_query_filters_flow_from_dimensions(spark):
                      encounter_dims(wh), dim_filters={"payer_type": F.col("payer_type") == "medicaid_managed"})
     got = {r.clinic_name: (r.total_encounters, r.no_show_rate) for r in out.collect()}
     assert got == {"North": (1, 1.0), "South": (1, 0.0)}
+
+
+def test_coded_string_max_matches_plain_max(spark):
+    from caregrid.operators.aggregates import grouped_with_string_max
+    # Made-up statuses: case and blank variants, nulls and a group with none.
+    df = spark.createDataFrame([("e1", "denied"), ("e1", "paid"), ("e2", "PAID"), ("e2", "denied"),
+                                ("e3", None), ("e4", "paid "), ("e4", "paid"), (None, "partial")],
+                               "encounter_id string, claim_status string")
+    plain = {r.encounter_id: (r.claim_status, r.n) for r in
+             df.groupBy("encounter_id").agg(F.max("claim_status").alias("claim_status"),
+                                            F.count(F.lit(1)).alias("n")).collect()}
+    for limit in (10_000, 1):  # dictionary path, then the plain fallback
+        coded = grouped_with_string_max(df, ["encounter_id"], "claim_status", [F.count(F.lit(1)).alias("n")],
+                                        extra_values=("pending",), max_distinct=limit)
+        assert {r.encounter_id: (r.claim_status, r.n) for r in coded.collect()} == plain
+    assert plain["e2"][0] == "denied" and plain["e4"][0] == "paid "
