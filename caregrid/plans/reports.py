@@ -77,6 +77,17 @@ def payer_type_status_matrix(wh) -> DataFrame:
             .withColumnRenamed("total_encounters", "encounters"))
 
 
+def pivot_matrix(long_form: DataFrame, rows: list[str], column: str, value: str,
+                 column_values: list[str] | None = None) -> DataFrame:
+    """Wide form of a matrix report: one row per ``rows`` key, one column per ``column`` value.
+
+    Pass ``column_values`` to fix the columns (and skip the pass that finds
+    them); the long form has at most one row per cell, so ``first`` just
+    places the value.
+    """
+    return long_form.groupBy(*rows).pivot(column, column_values).agg(F.first(value))
+
+
 def funnel_cards(wh) -> DataFrame:
     return _ref(wh, ["referrals", "intake_scheduled", "converted_referrals", "referral_conversion_rate"])
 

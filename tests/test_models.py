@@ -111,3 +111,12 @@ def test_coded_string_max_matches_plain_max(spark):
                                         extra_values=("pending",), max_distinct=limit)
         assert {r.encounter_id: (r.claim_status, r.n) for r in coded.collect()} == plain
     assert plain["e2"][0] == "denied" and plain["e4"][0] == "paid "
+
+
+def test_pivot_matrix_wide_form(spark):
+    wh = Warehouse(clean_tables(spark))
+    long_form = reports.payer_type_status_matrix(wh)
+    wide = reports.pivot_matrix(long_form, ["payer_type"], "claim_status", "encounters",
+                                ["not_submitted", "paid", "pending", "denied"])
+    got = {r.payer_type: (r.not_submitted, r.paid, r.pending, r.denied) for r in wide.collect()}
+    assert got == {"commercial": (None, 1, None, None), "medicaid_managed": (1, None, 1, None)}
