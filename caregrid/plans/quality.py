@@ -29,6 +29,11 @@ def _landing(entity: str) -> str:
 
 # staging checks -------------------------------------------------------------
 def dq_not_null(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Null primary keys of the six keyed landed tables (one shuffle-free count per table).
+
+    The staging suite computes the same checks from the fused per-table
+    profile it shares with ``dq_unique``.
+    """
     return union_all([
         zero_check(landed[e].agg(F.count_if(F.col(ENTITY_BY_NAME[e].key).isNull()).alias("n")),
                    f"not_null::{_landing(e)}.{ENTITY_BY_NAME[e].key}", "n", "0 null keys")
@@ -36,12 +41,8 @@ def dq_not_null(landed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dq_unique(landed: Mapping[str, DataFrame]) -> DataFrame:
-    frames = []
-    for e in KEYED_ENTITIES:
-        key = ENTITY_BY_NAME[e].key
-        prof = key_profile(landed[e], key).select((F.col("rows") - F.col("distinct_keys")).alias("n"))
-        frames.append(zero_check(prof, f"unique::{_landing(e)}.{key}", "n", "0 surplus rows over distinct keys"))
-    return union_all(frames)
+    """Rows minus distinct non-null keys of the six keyed landed tables (nulls and repeats count)."""
+    return _key_checks(landed)[1]
 
 
 def dq_referential_integrity(landed: Mapping[str, DataFrame]) -> DataFrame:
