@@ -82,8 +82,8 @@ def write_report(checks: DataFrame, path: str) -> DataFrame:
     is gathered into a single document with ``collect_list``.
     """
     summary = summarize(checks)
-    doc = summary.crossJoin(checks.agg(F.sort_array(F.collect_list(F.struct(*CHECK_SCHEMA.fieldNames())))
-                                       .alias("checks")))
+    doc = summary.select("*", checks.agg(F.sort_array(F.collect_list(F.struct(*CHECK_SCHEMA.fieldNames()))))
+                         .scalar().alias("checks"))
     doc.coalesce(1).write.mode("errorifexists").json(path)
     return summary
 

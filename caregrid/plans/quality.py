@@ -129,11 +129,11 @@ def dq_id_prefix(landed: Mapping[str, DataFrame]) -> DataFrame:
 
 # mart checks ----------------------------------------------------------------
 def dq_fact_row_count(fct: DataFrame, landed_encounters: DataFrame) -> DataFrame:
-    n_fact = fct.agg(F.count(F.lit(1)).alias("fact_rows"))
-    n_land = landed_encounters.agg(F.count(F.lit(1)).alias("landed"))
+    counts = fct.agg(F.count(F.lit(1)).alias("fact_rows")).select(
+        "fact_rows", landed_encounters.agg(F.count(F.lit(1))).scalar().alias("landed"))
     expected = F.concat(F.lit("equals landed encounter rows ("), F.col("landed").cast("string"), F.lit(")"))
-    return n_fact.crossJoin(n_land).select(*check_row("fact_grain::encounter_row_count", F.col("fact_rows"),
-                                                      F.col("fact_rows") == F.col("landed"), expected))
+    return counts.select(*check_row("fact_grain::encounter_row_count", F.col("fact_rows"),
+                                    F.col("fact_rows") == F.col("landed"), expected))
 
 
 def dq_fact_key_unique(fct: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def mart_checks(fct: DataFrame, landed_encounters: DataFrame, dim_patient: DataF
         F.count_distinct("encounter_key").alias("distinct_keys"),
         F.count_if(_any(FACT_DIMENSION_KEYS, lambda c: c.isNull())).alias("null_keys"),
         F.count_if(_any(FACT_AMOUNTS, lambda c: c < 0)).alias("negative"),
-    ).crossJoin(landed_encounters.agg(F.count(F.lit(1)).alias("landed")))
+    ).select("*", landed_encounters.agg(F.count(F.lit(1))).scalar().alias("landed"))
     expected = F.concat(F.lit("equals landed encounter rows ("), F.col("landed").cast("string"), F.lit(")"))
     rows = F.explode(F.array(
         F.struct(*check_row("fact_grain::encounter_row_count", F.col("fact_rows"),

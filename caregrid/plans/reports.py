@@ -134,8 +134,8 @@ def reconcile_totals(wh) -> DataFrame:
     cm = (top.join(util_cm, ["month_start", "clinic_key"], "left")
           .join(report_cm, ["month_start", "clinic_key"], "left"))
     overall = (fct.agg(F.count(F.lit(1)).alias("fact_encounters"), F.sum("reimbursement_amount").alias("fact_reimb"))
-               .crossJoin(util.agg(F.sum("scheduled_encounters").alias("report_encounters")))
-               .crossJoin(fin.agg(F.sum("reimbursement_amount").alias("report_reimb"))))
+               .select("*", util.agg(F.sum("scheduled_encounters")).scalar().alias("report_encounters"),
+                       fin.agg(F.sum("reimbursement_amount")).scalar().alias("report_reimb")))
 
     def rows(df: DataFrame, scope: str) -> DataFrame:
         return df.select(F.explode(F.array(

@@ -69,8 +69,7 @@ def feature_frame(rows: DataFrame, history: DataFrame, patients: DataFrame, paye
     """Features of ``rows`` computed from the labelled ``history`` (an earlier period)."""
     # Hot keys are found once on the incoming rows, not on the progressively joined frame.
     hot = {k: hot_keys(rows, k, hot_key_rows) if hot_key_rows else None for k in RATE_KEYS}
-    base_rate = history.agg(F.avg("label").alias("_base"))
-    r = rows.crossJoin(F.broadcast(base_rate))
+    r = rows.withColumn("_base", history.agg(F.avg("label")).scalar())
     r = _rate_features(r, history, F.coalesce(F.col("_base"), F.lit(0.0)), hot)
     birth = patients.groupBy("patient_id").agg(F.min("birth_date").alias("_birth"))
     r = lookup_join(r, birth, "patient_id", "left", hot=hot["patient_id"])
@@ -131,11 +130,10 @@ def evaluate_no_show_model(model: PipelineModel, stg_encounters: DataFrame, stg_
     history = labelled.where(_day() < F.lit(test_from))
     test = model.transform(feature_frame(labelled.where(_day() >= F.lit(test_from)), history, stg_patients,
                                          stg_payers, hot_key_rows))
-    base = history.agg(F.avg("label").alias("_b"))
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
-    b = F.least(F.greatest(F.col("_b"), F.lit(1e-9)), F.lit(1 - 1e-9))
+    b = F.least(F.greatest(history.agg(F.avg("label")).scalar(), F.lit(1e-9)), F.lit(1 - 1e-9))
     y = F.col("label")
-    scored = test.crossJoin(F.broadcast(base)).select(
+    scored = test.select(
         y, p.alias("p"), (-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("ll"),
         (-(y * F.log(b) + (1 - y) * F.log(1 - b))).alias("ll_base"))
     metrics = scored.agg(F.count(F.lit(1)).alias("rows"), F.avg("label").alias("observed_rate"),
