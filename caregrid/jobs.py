@@ -180,8 +180,12 @@ def referrals_by_channel(spark, tables_dir):
 
 
 def reconcile_totals(spark, tables_dir):
+    """Reported totals against the fact; the fact is stored once and every side reads it."""
     from caregrid.plans import reports
-    return reports.reconcile_totals(_wh(spark, tables_dir))
+    work_root(spark)
+    wh = _wh(spark, tables_dir)
+    wh.checkpoint_fact()
+    return reports.reconcile_totals(wh)
 
 
 # data quality ---------------------------------------------------------------
