@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col
-
-
 def surrogate_key(*parts: Column | str) -> Column:
     """Lower-case hex MD5 of the natural key.
 
@@ -21,7 +16,7 @@ def surrogate_key(*parts: Column | str) -> Column:
     """
     cols = []
     for i, p in enumerate(parts):
-        c = _as_text(p)
+        c = F.col(p) if isinstance(p, str) else p
         if i:
             cols.append(F.lit("|"))
         cols.append(c.cast(T.StringType()))

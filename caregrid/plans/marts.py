@@ -21,6 +21,8 @@ def _count_if(cond) -> F.Column:
 
 
 def mart_clinic_utilization_monthly(fct: DataFrame, dim_clinic: DataFrame) -> DataFrame:
+    """Per month and clinic: scheduled (all statuses), completed and no-show visits, scheduled and
+    completed hours (2 decimals) and the no-show rate (4 decimals).  Status text must match exactly."""
     status = F.col("encounter_status")
     per_clinic = (fct.groupBy(month_start("encounter_date_key").alias("month_start"), "clinic_key")
                   .agg(F.count(F.lit(1)).alias("scheduled_encounters"),
@@ -39,6 +41,8 @@ def mart_clinic_utilization_monthly(fct: DataFrame, dim_clinic: DataFrame) -> Da
 
 
 def mart_payer_financials_monthly(fct: DataFrame, dim_payer: DataFrame) -> DataFrame:
+    """Per encounter month and payer: visits, exact money sums and the denial rate, which counts
+    encounters (not claims) whose rolled-up status is 'denied' among those with any claim."""
     per_payer = payer_month_totals(fct)
     pay = broadcast_if_small(dim_payer.select("payer_key", "payer_name", "payer_type"), checked=dim_payer)
     return (per_payer.join(pay, "payer_key")
@@ -62,6 +66,8 @@ def payer_month_totals(fct: DataFrame, extra_keys: list | None = None) -> DataFr
 
 
 def mart_referral_funnel_monthly(fct_referrals: DataFrame, dim_clinic: DataFrame) -> DataFrame:
+    """Per referral month, clinic and channel (exact text): referrals, intakes, conversions (counted in
+    the referral's month) and the conversion rate (4 decimals)."""
     per = (fct_referrals.groupBy(month_start("referral_date_key").alias("month_start"), "clinic_key",
                                  "source_channel")
            .agg(F.count(F.lit(1)).alias("referrals"),
