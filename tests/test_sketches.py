@@ -6,8 +6,12 @@ from caregrid.plans import sketches
 from caregrid.plans.staging import stg_encounters
 
 
-def test_distinct_patients_within_bounds(spark, sf001):
-    enc = stg_encounters(spark.read.parquet(f"{sf001}/encounters.parquet"))
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_patients_within_bounds(spark, data_root, folder):
+    enc = stg_encounters(spark.read.parquet(f"{data_root}/{folder}/encounters.parquet"))
     got = {(r.clinic_id, r.month_start): r.distinct_patients
            for r in sketches.approx_distinct_patients_clinic_month(enc).collect()}
     exact = {(r.clinic_id, r.m): r.n for r in
