@@ -1,14 +1,12 @@
 """Approximate aggregates against brute-force exact answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from caregrid.plans import sketches
 from caregrid.plans.staging import stg_encounters
 
 
-import pytest
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_distinct_patients_within_bounds(spark, data_root, folder):
     enc = stg_encounters(spark.read.parquet(f"{data_root}/{folder}/encounters.parquet"))
