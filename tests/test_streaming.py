@@ -40,7 +40,8 @@ def test_claims_rollup_stream_equals_batch(spark, scratch, odd_dir):
 
 def test_clinic_day_counts_drop_exact_repeats(spark, scratch, odd_dir):
     enc = spark.read.parquet(f"{odd_dir}/encounters.parquet")
-    out = _two_waves(spark, enc, scratch, clinic_day_counts.start_clinic_day_counts)
+    out = _two_waves(spark, enc, scratch, clinic_day_counts.start_clinic_day_counts,
+                     clinic_day_counts.compact_clinic_day_counts)
     expected = (enc.distinct().groupBy("clinic_id", F.col("start_ts").cast("date").alias("day"), "status")
                 .agg(F.count(F.lit(1)).alias("encounters")))
     assert _same_rows(clinic_day_counts.current_clinic_day_counts(spark, out), expected)
