@@ -141,8 +141,8 @@ def train_attention(bags: list[np.ndarray], labels: np.ndarray, rate: float, wid
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 6_000,
-                max_passages: int = 32) -> AttentionModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 4_000,
+                max_passages: int = 16) -> AttentionModel:
     """Learn from at most ``max_rows`` labelled documents of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality``; ``usable`` is the condition under

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.llm.sampling import base_rate, class_weights, labelled_sample
-from caregrid.session import ship_package
+from caregrid.session import run_folder, ship_package
+from caregrid.sources.tables import write_table
 
 WORD = re.compile(r"[^\W_]+")
 HASH_BITS = 22
@@ -41,15 +42,22 @@ def text_terms(text: str | None) -> np.ndarray:
     return np.unique(np.fromiter((t for w in words for t in word_terms(w)), dtype=np.int32))
 
 
-def informative_terms(terms: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` buckets whose document frequency differs most between the labels."""
-    seen = [np.bincount(np.concatenate([t for t, y in zip(terms, labels) if y == k] or [np.empty(0, np.int32)]),
-                        minlength=1 << HASH_BITS) for k in (0, 1)]
-    n = np.maximum(np.bincount(labels, minlength=2), 1)
-    rate = (seen[0] + seen[1] + 1) / (n.sum() + 2)
-    z = np.abs(seen[1] / n[1] - seen[0] / n[0]) / np.sqrt(rate * (1 - rate) * (1 / n[0] + 1 / n[1]))
-    best = np.argsort(-z, kind="stable")[:size]
-    return np.sort(best[z[best] > 2])
+def informative_terms(sample: DataFrame, size: int) -> np.ndarray:
+    """The ``size`` buckets whose document frequency differs most between the labels.
+
+    ``sample`` has ``terms`` and ``label``.  Buckets seen in fewer than three
+    documents, or with a difference that chance explains, are left out.
+    """
+    n, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if ones in (0, n):
+        return np.empty(0, dtype=np.int32)
+    seen = (sample.select(F.explode("terms").alias("term"), "label").groupBy("term")
+            .agg(F.count("*").alias("n"), F.sum("label").alias("ones")).where(F.col("n") >= 3))
+    rate = (F.col("n") + 1) / (n + 2)
+    z = (F.abs(F.col("ones") / ones - (F.col("n") - F.col("ones")) / (n - ones))
+         / F.sqrt(rate * (1 - rate) * (1 / ones + 1 / (n - ones))))
+    best = seen.select("term", z.alias("z")).where(F.col("z") > 2).orderBy(F.desc("z"), "term").limit(size)
+    return np.sort(np.array([r.term for r in best.collect()], dtype=np.int32))
 
 
 @dataclass
@@ -93,21 +101,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train_machine(terms: list[np.ndarray], labels: np.ndarray, rate: float, size: int = 8192, rank: int = 6,
+def train_machine(kept: np.ndarray, rows: list[np.ndarray], labels: np.ndarray, rate: float, rank: int = 6,
                   epochs: int = 40, step: float = 0.1, shrink: float = 2e-4, seed: int = 7) -> FactorizationMachine:
     """Fit by mini-batch AdaGrad on the logistic loss.
 
-    ``rate`` is the natural share of label 1, to which the sample is weighted.
-    With a single label present the machine returns that share for every text.
+    ``kept`` lists the term buckets in use, ``rows`` each document's places in
+    it.  ``rate`` is the natural share of label 1, to which the sample is
+    weighted; without any terms every text gets that score.
     """
     prior = float(np.log(rate / (1 - rate)))
-    kept = informative_terms(terms, labels, size) if len(set(labels.tolist())) == 2 else np.empty(0, np.int64)
     rng = np.random.default_rng(seed)
     machine = FactorizationMachine({int(t): i for i, t in enumerate(kept)}, prior, np.zeros(len(kept)),
                                    rng.normal(0, 0.02, (len(kept), rank)))
     if not len(kept):
         return machine
-    rows = [np.searchsorted(kept, np.intersect1d(t, kept, assume_unique=True)) for t in terms]
     cost = class_weights(labels, rate)
     g_bias, g_w, g_v = 1.0, np.ones(len(kept)), np.ones((len(kept), rank))
     for _ in range(epochs):
@@ -127,12 +134,13 @@ def train_machine(terms: list[np.ndarray], labels: np.ndarray, rate: float, size
     return machine
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-                 max_rows: int = 8_000) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 10_000,
+                 max_terms: int = 8_192) -> FactorizationMachine:
     """Learn from at most ``max_rows`` labelled documents of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``usable`` is the condition under
-    which a label may be seen.  Only hashed terms of the sample reach the driver.
+    which a label may be seen.  Only the ``max_terms`` most telling terms and
+    the documents' places in their list reach the driver.
     """
     ship_package(docs.sparkSession)
 
@@ -140,9 +148,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     def terms_of(text: pd.Series) -> pd.Series:
         return text.map(text_terms, na_action=None)
 
+    @F.pandas_udf("array<int>")
+    def places(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: np.searchsorted(kept, np.intersect1d(t, kept)))
+
     sample = labelled_sample(docs, labels, "toxic", max_rows, usable)
-    found = sample.orderBy("doc_id").select(terms_of("text").alias("terms"), "label").toPandas()
-    return train_machine([np.asarray(t, dtype=np.int32) for t in found["terms"]],
+    sample = write_table(sample.select("doc_id", "label", terms_of("text").alias("terms")),
+                         run_folder(docs.sparkSession, "toxicity"))
+    kept = informative_terms(sample, max_terms)
+    found = sample.orderBy("doc_id").select(places("terms").alias("places"), "label").toPandas()
+    return train_machine(kept, [np.asarray(p, dtype=np.int64) for p in found["places"]],
                          found["label"].to_numpy(dtype=np.int64), base_rate(labels, "toxic", usable))
 
 
