@@ -269,9 +269,7 @@ def dq_one_current_row(spark, tables_dir):
 def _report_back(spark, checks, name):
     from caregrid.operators.checks import write_report
     path = f"{run_folder(spark, name)}/report"
-    write_report(checks, path)
-    return spark.read.schema("status string, failed_error_checks bigint, failed_warning_checks bigint, "
-                             "total_checks bigint").json(path)
+    return write_report(checks, path)
 
 
 def staging_checks_report(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):

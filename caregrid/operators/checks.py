@@ -51,41 +51,27 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
                   F.count_distinct(k).alias("distinct_keys"))
 
 
-def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose key is null or matches no parent key (one row: ``orphans``).
-
-    Child keys are counted per value first, so a key carried by a third of
-    the rows travels as one partial count per task; the anti join then runs
-    on distinct keys only.
-    """
-    per_key = child.groupBy(F.col(child_key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return (per_key.join(parents, "_k", "left_anti")
-            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans")))
-
-
-def summarize(checks: DataFrame) -> DataFrame:
-    """Verdict of a suite: fail when any error-severity check failed."""
+def summarize(checks: DataFrame, *more: Column) -> DataFrame:
+    """Verdict of a suite: fail when any error-severity check failed; ``more`` are further named aggregates."""
     failed = F.col("status") == "fail"
     return checks.agg(
         F.count_if(failed & (F.col("severity") == "error")).cast("bigint").alias("failed_error_checks"),
         F.count_if(failed & (F.col("severity") == "warning")).cast("bigint").alias("failed_warning_checks"),
-        F.count(F.lit(1)).cast("bigint").alias("total_checks"),
+        F.count(F.lit(1)).cast("bigint").alias("total_checks"), *more,
     ).select(F.when(F.col("failed_error_checks") > 0, F.lit("fail")).otherwise(F.lit("pass")).alias("status"),
-             "failed_error_checks", "failed_warning_checks", "total_checks")
+             "failed_error_checks", "failed_warning_checks", "total_checks", *(["checks"] if more else []))
 
 
 def write_report(checks: DataFrame, path: str) -> DataFrame:
-    """Write one JSON document with the verdict and every check; return the summary.
+    """Write one JSON document with the verdict and every check; return the written summary.
 
-    The report holds one row per check, a number bounded by the suite, so it
-    is gathered into a single document with ``collect_list``.
+    Verdict and list come from one aggregation, so the suite is computed once.
+    It holds one row per check, a number bounded by the suite.
     """
-    summary = summarize(checks)
-    doc = summary.select("*", checks.agg(F.sort_array(F.collect_list(F.struct(*CHECK_SCHEMA.fieldNames()))))
-                         .scalar().alias("checks"))
-    doc.coalesce(1).write.mode("errorifexists").json(path)
-    return summary
+    listed = F.sort_array(F.collect_list(F.struct(*CHECK_SCHEMA.fieldNames()))).alias("checks")
+    summarize(checks, listed).coalesce(1).write.mode("errorifexists").json(path)
+    return checks.sparkSession.read.schema("status string, failed_error_checks bigint, failed_warning_checks bigint, "
+                                           "total_checks bigint").json(path)
 
 
 def orphan_counts(tables, relationships) -> DataFrame:

@@ -20,7 +20,7 @@ def valid_on(day: F.Column, valid_from: F.Column, valid_to: F.Column) -> F.Colum
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str,
                        valid_from: str = "effective_from", valid_to: str = "effective_to",
                        how: str = "inner", hot_key_rows: int | None = None,
-                       salts: int | None = None) -> DataFrame:
+                       salts: int | None = None, salt_by: list[str] | None = None) -> DataFrame:
     """Join each fact to the version of its key that is valid on the fact's day.
 
     The key equality makes this a shuffled (sort-merge) join on the key with
@@ -30,13 +30,15 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str
     ``salts`` buckets when given) and their versions are replicated per
     bucket: a key holding a third of all facts is then split across many
     tasks.  In a left join, facts with a null key get a synthetic
-    never-matching key, so they do not pile into one partition.  Versions
+    never-matching key, so they do not pile into one partition.  ``salt_by``
+    names the columns that tell a key's facts apart (the day unless given).  Versions
     keep their own column names; the key column appears once.
     """
     hot = hot_keys(facts, key, hot_key_rows) if hot_key_rows else None
 
-    f, v = salt_columns(facts, versions, key, hot, salts)
-    f = f.withColumn("_jk", spread_null_key(facts, key) if how == "left" else F.col(key))
+    salt_by = salt_by or [day]
+    f, v = salt_columns(facts, versions, key, hot, salts, salt_by)
+    f = f.withColumn("_jk", spread_null_key(facts, key, salt_by) if how == "left" else F.col(key))
     v = v.withColumnRenamed(key, "_v_key").withColumnRenamed("_salt", "_v_salt")
     cond = ((f["_jk"] == v["_v_key"]) & (f["_salt"] == v["_v_salt"])
             & valid_on(f[day], v[valid_from], v[valid_to]))

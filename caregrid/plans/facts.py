@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions import minute_boundaries, surrogate_key, to_money
-from caregrid.operators.aggregates import grouped_with_string_max
-from caregrid.operators.joins import broadcast_if_small
+from caregrid.operators.joins import broadcast_if_small, hot_keys, lookup_join
 from caregrid.operators.temporal import point_in_time_join
 from caregrid.plans import dimensions as _dimensions  # registers the dimension SQL texts
 from caregrid.plans.sqltext import register, with_models
@@ -33,17 +32,18 @@ def claim_rollup_aggregates() -> list:
     ]
 
 
-def fact_claim_rollup(stg_claims: DataFrame, group_cols: tuple[str, ...] = (),
-                      extra_statuses: tuple[str, ...] = ()) -> DataFrame:
-    """The roll-up columns the encounter fact uses (amounts, status, count),
-    aggregated on the hash path with a dictionary-coded status maximum."""
-    return grouped_with_string_max(
-        stg_claims, [*group_cols, "encounter_id"], "claim_status",
-        [to_money(F.sum("billed_amount")).alias("billed_amount"),
-         to_money(F.sum("allowed_amount")).alias("allowed_amount"),
-         to_money(F.sum("reimbursement_amount")).alias("reimbursement_amount"),
-         F.count(F.lit(1)).alias("source_claim_count")],
-        extra_values=extra_statuses)
+def fact_claim_rollup(stg_claims: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The roll-up columns the encounter fact uses: amounts, status and count.
+
+    The result ends in its aggregate, so the planner knows it has one row per
+    group and drops the claims altogether from queries that use none of them.
+    """
+    return stg_claims.groupBy(*group_cols, "encounter_id").agg(
+        to_money(F.sum("billed_amount")).alias("billed_amount"),
+        to_money(F.sum("allowed_amount")).alias("allowed_amount"),
+        to_money(F.sum("reimbursement_amount")).alias("reimbursement_amount"),
+        F.max("claim_status").alias("claim_status"),
+        F.count(F.lit(1)).alias("source_claim_count"))
 
 
 def int_claims_by_encounter(stg_claims: DataFrame) -> DataFrame:
@@ -88,22 +88,22 @@ def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provid
 
     Join strategy: the patient version lookup is a shuffled as-of join with
     hot patients salted (the shared walk-in record carries a tenth of all
-    visits); clinic and payer are fixed reference lists broadcast after a
-    size check; providers grow with the data and are left to the planner
-    (adaptive execution converts the join to a broadcast when the runtime
-    size allows).  All joins are inner: unmatched encounters drop and
+    visits), and so are providers with very many visits, such as the unknown
+    one; clinic and payer are fixed reference lists broadcast after a size
+    check.  All joins are inner: unmatched encounters drop and
     overlapping versions multiply, as the fact's grain checks then report.
     """
     enc = stg_encounters.withColumn("encounter_date_key", F.col("start_ts").cast("date"))
     pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to")
     with_patient = point_in_time_join(enc, pv, "patient_id", "encounter_date_key",
-                                      hot_key_rows=hot_key_rows, salts=salts)
-    prov = dim_provider.select(F.col("provider_id").alias("_prov_id"), "provider_key")
+                                      hot_key_rows=hot_key_rows, salts=salts, salt_by=["encounter_id"])
+    with_provider = lookup_join(with_patient, dim_provider.select("provider_id", "provider_key"), "provider_id",
+                                "inner", hot=hot_keys(stg_encounters, "provider_id", hot_key_rows) if hot_key_rows else None,
+                                salts=salts, salt_by=["encounter_id"])
     clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"),
                               checked=dim_clinic)
     pay = broadcast_if_small(dim_payer.select(F.col("payer_id").alias("_pay_id"), "payer_key"), checked=dim_payer)
-    return (with_patient
-            .join(prov, F.col("provider_id") == F.col("_prov_id"))
+    return (with_provider
             .join(clin, F.col("clinic_id") == F.col("_clin_id"))
             .join(pay, F.col("payer_id") == F.col("_pay_id"))
             .select("encounter_id", "patient_key", "provider_key", "clinic_key", "payer_key",
@@ -125,16 +125,6 @@ def attach_claims(base: DataFrame, claims_rollup: DataFrame, keys: tuple[str, ..
         "e.scheduled_duration_minutes", *encounter_measures(joined))
 
 
-def fct_encounters(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
-                   dim_clinic: DataFrame, dim_payer: DataFrame, claims_rollup: DataFrame,
-                   hot_key_rows: int | None = 250_000, salts: int | None = None) -> DataFrame:
-    """Encounter fact: ``encounter_base`` plus the claim roll-up (left join) and the
-    financial formulas; one row per encounter and matching patient version."""
-    base = encounter_base(stg_encounters, dim_patient, dim_provider, dim_clinic, dim_payer,
-                          hot_key_rows=hot_key_rows, salts=salts)
-    return attach_claims(base, claims_rollup)
-
-
 def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic: DataFrame,
                   hot_key_rows: int | None = 250_000, salts: int | None = None) -> DataFrame:
     """Referral fact: patient version on the referral date and the referral's clinic.
@@ -143,7 +133,7 @@ def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic:
     """
     pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to")
     with_patient = point_in_time_join(stg_referrals, pv, "patient_id", "referral_date",
-                                      hot_key_rows=hot_key_rows, salts=salts)
+                                      hot_key_rows=hot_key_rows, salts=salts, salt_by=["referral_id"])
     clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"), checked=dim_clinic)
     return (with_patient.join(clin, F.col("clinic_id") == F.col("_clin_id"))
             .select(surrogate_key("referral_id").alias("referral_key"), "referral_id", "patient_key",

@@ -35,7 +35,7 @@ class Additive:
         total = F.sum(self.name)
         if self.dtype == "money":
             return to_total_money(total).alias(self.name)
-        return total.cast(self.dtype).alias(self.name)
+        return F.coalesce(total, F.lit(0)).cast(self.dtype).alias(self.name)
 
 
 @dataclass(frozen=True)

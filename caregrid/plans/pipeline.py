@@ -33,15 +33,19 @@ def ingest_daily_snapshot(spark: SparkSession, lake_root: str, ingest_date: dt.d
                           **source_options: str) -> DataFrame:
     """Pull all eight entities for one date, write raw snapshots, then the manifest.
 
-    Returns the manifest as written (read back from its files).
+    A date exists once its manifest is written.  Until then a stopped ingest can
+    simply be run again; afterwards another run needs ``overwrite``.  Returns
+    the manifest as written (read back from its files).
     """
+    if not overwrite and lake.committed_run(spark, lake_root, ingest_date):
+        raise FileExistsError(f"{ingest_date} is already ingested")
     run_time = (run_time or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
-    run_id = lake.new_run_id(run_time)
+    run_id = lake.new_run_id()
     for e in ENTITIES:
         rows = read_paged_entity(spark, e.source, e.entity, page_size=page_size, **source_options)
-        lake.write_raw_snapshot(rows, lake_root, e.source, e.entity, ingest_date, overwrite=overwrite,
+        lake.write_raw_snapshot(rows, lake_root, e.source, e.entity, ingest_date, overwrite=True,
                                 run_id=run_id)
-    manifest = lake.snapshot_manifest(spark, lake_root, ingest_date, run_time=run_time)
+    manifest = lake.snapshot_manifest(spark, lake_root, ingest_date, run_time=run_time, run_id=run_id)
     target = lake.write_manifest(manifest, lake_root, ingest_date, run_id=run_id)
     from caregrid.entities import MANIFEST_SCHEMA
     return spark.read.schema(MANIFEST_SCHEMA).json(target)
@@ -78,7 +82,7 @@ def gated_refresh(spark: SparkSession, lake_root: str, ingest_date: dt.date, hot
 
     lake.load_snapshot(spark, root, ingest_date, run_id=run_id)
     status["land"] = "pass"
-    landed = lake.landed_tables(spark, root)
+    landed = lake.landed_tables(spark, root, run_id)
     manifest = lake.read_manifest_history(spark, root)
     staging = quality.staging_checks(landed, manifest, ingest_date)
     verdict, _ = _verdict(write_report(staging, f"{run_dir}/reports/staging_checks"))

@@ -23,6 +23,10 @@ from caregrid.plans import facts as _facts  # registers the model SQL texts
 from caregrid.plans.sqltext import with_models
 
 
+_NULLS = "every row has its key"
+_ORPHANS = "every row finds its parent"
+
+
 def _landing(entity: str) -> str:
     return ENTITY_BY_NAME[entity].landing_name
 
@@ -36,7 +40,7 @@ def dq_not_null(landed: Mapping[str, DataFrame]) -> DataFrame:
     """
     return union_all([
         zero_check(landed[e].agg(F.count_if(F.col(ENTITY_BY_NAME[e].key).isNull()).alias("n")),
-                   f"not_null::{_landing(e)}.{ENTITY_BY_NAME[e].key}", "n", "0 null keys")
+                   f"not_null::{_landing(e)}.{ENTITY_BY_NAME[e].key}", "n", _NULLS)
         for e in KEYED_ENTITIES])
 
 
@@ -50,7 +54,7 @@ def dq_referential_integrity(landed: Mapping[str, DataFrame]) -> DataFrame:
     counts = orphan_counts(landed, RELATIONSHIPS)
     o = F.col("orphans")
     return counts.select(*check_row(F.concat(F.lit("referential_integrity::"), F.col("name")), o, o == 0,
-                                    "0 orphan rows"))
+                                    _ORPHANS))
 
 
 def landed_counts(landed: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,8 +75,8 @@ def _latest_run_counts(manifest: DataFrame) -> DataFrame:
 def dq_manifest_row_count(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date) -> DataFrame:
     runs = _latest_run_counts(manifest.where(F.col("ingest_date") == F.lit(ingest_date)))
     joined = landed_counts(landed).join(runs.drop("ingest_date"), ["source", "entity"], "left")
-    expected = F.when(F.col("manifest_rows").isNull(), F.lit("manifest row_count (missing)")).otherwise(
-        F.concat(F.lit("equals manifest row_count ("), F.col("manifest_rows").cast("string"), F.lit(")")))
+    expected = F.when(F.col("manifest_rows").isNull(), F.lit("a run recorded for this date")).otherwise(
+        F.concat(F.col("manifest_rows").cast("string"), F.lit(" rows, as the newest run recorded")))
     name = F.concat(F.lit("manifest_row_count::"), F.col("source"), F.lit("."), F.col("entity"))
     passed = F.coalesce(F.col("landed") == F.col("manifest_rows"), F.lit(False))
     return joined.select(*check_row(name, F.col("landed"), passed, expected))
@@ -87,7 +91,8 @@ def dq_row_count_delta(landed: Mapping[str, DataFrame], manifest: DataFrame, ing
         F.col("landed").cast("double") / F.col("manifest_rows").cast("double"))
     name = F.concat(F.lit("row_count_delta::"), F.col("source"), F.lit("."), F.col("entity"))
     return joined.select(*check_row(name, rounded(ratio, 4), (ratio >= 0.5) & (ratio <= 2.0),
-                                    "current/previous between 0.50 and 2.00", "warning"))
+                                    F.concat(F.lit("half to twice the "), F.col("manifest_rows").cast("string"),
+                                             F.lit(" rows of the day before")), "warning"))
 
 
 def _key_checks(landed: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +104,7 @@ def _key_checks(landed: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
                                                   (F.col("rows") - F.col("distinct_keys")).alias("u"))
         nulls.append((prof, f"not_null::{_landing(e)}.{key}"))
         uniques.append((prof, f"unique::{_landing(e)}.{key}"))
-    return (union_all([zero_check(p, name, "n", "0 null keys") for p, name in nulls]),
+    return (union_all([zero_check(p, name, "n", _NULLS) for p, name in nulls]),
             union_all([zero_check(p, name, "u", "0 surplus rows over distinct keys") for p, name in uniques]))
 
 
@@ -298,7 +303,7 @@ def _zero_sql(name: str, observed_expr: str, source: str, expected: str) -> str:
 
 DQ_NOT_NULL_SQL = "\nUNION ALL\n".join(
     _zero_sql(f"not_null::{_landing(e)}.{ENTITY_BY_NAME[e].key}",
-              f"count(*) FILTER (WHERE {ENTITY_BY_NAME[e].key} IS NULL)", e, "0 null keys")
+              f"count(*) FILTER (WHERE {ENTITY_BY_NAME[e].key} IS NULL)", e, _NULLS)
     for e in KEYED_ENTITIES)
 
 DQ_UNIQUE_SQL = "\nUNION ALL\n".join(
@@ -309,7 +314,7 @@ DQ_UNIQUE_SQL = "\nUNION ALL\n".join(
 DQ_REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
     _zero_sql(f"referential_integrity::{name}", "count(*)",
               f"{child} c WHERE c.{ck} IS NULL OR NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = c.{ck})",
-              "0 orphan rows")
+              _ORPHANS)
     for name, child, ck, parent, pk in RELATIONSHIPS)
 
 DQ_ID_PREFIX_SQL = "\nUNION ALL\n".join(
@@ -339,8 +344,8 @@ runs AS (SELECT source, entity, sum(row_count) AS manifest_rows FROM m
 SELECT 'manifest_row_count::' || l.source || '.' || l.entity AS name,
        CASE WHEN l.landed = r.manifest_rows THEN 'pass' ELSE 'fail' END AS status,
        CAST(l.landed AS DOUBLE) AS observed,
-       CASE WHEN r.manifest_rows IS NULL THEN 'manifest row_count (missing)'
-            ELSE 'equals manifest row_count (' || CAST(r.manifest_rows AS VARCHAR) || ')' END AS expected,
+       CASE WHEN r.manifest_rows IS NULL THEN 'a run recorded for this date'
+            ELSE CAST(r.manifest_rows AS VARCHAR) || ' rows, as the newest run recorded' END AS expected,
        'error' AS severity
 FROM landed l LEFT JOIN runs r USING (source, entity)"""
 
@@ -355,12 +360,12 @@ prev AS (SELECT source, entity, sum(row_count) AS prev_rows FROM m
          WHERE ingested_at_utc = (SELECT max(ingested_at_utc) FROM m m2
                                   WHERE m2.source = m.source AND m2.entity = m.entity)
          GROUP BY source, entity),
-r AS (SELECT l.source, l.entity,
+r AS (SELECT l.source, l.entity, p.prev_rows,
              CASE WHEN p.prev_rows = 0 THEN 1.0 ELSE CAST(l.landed AS DOUBLE) / p.prev_rows END AS ratio
       FROM landed l JOIN prev p USING (source, entity))
 SELECT 'row_count_delta::' || source || '.' || entity AS name,
        CASE WHEN ratio >= 0.5 AND ratio <= 2.0 THEN 'pass' ELSE 'fail' END AS status,
-       round(ratio, 4) AS observed, 'current/previous between 0.50 and 2.00' AS expected, 'warning' AS severity
+       round(ratio, 4) AS observed, 'half to twice the ' || CAST(prev_rows AS VARCHAR) || ' rows of the day before' AS expected, 'warning' AS severity
 FROM r"""
 
 

@@ -40,7 +40,7 @@ def financials_restated(wh, as_of_dates: list[dt.date]) -> DataFrame:
     claims = wh.stg("claims").withColumn(
         "as_of_date", F.explode(_known_at(F.col("submitted_at").cast("date"), as_of_dates)))
     known = claims_as_of(claims, F.col("as_of_date"))
-    rollup = fact_claim_rollup(known, ("as_of_date",), extra_statuses=("pending",))
+    rollup = fact_claim_rollup(known, ("as_of_date",))
     base = wh.encounter_base.withColumn("as_of_date", F.explode(_known_at(F.col("encounter_date_key"),
                                                                           as_of_dates)))
     fct = attach_claims(base, rollup, keys=("as_of_date",))

@@ -55,7 +55,7 @@ def _rate_features(rows: DataFrame, history: DataFrame, base_rate: F.Column,
     for k in RATE_KEYS:
         stats = (history.where(F.col(k).isNotNull()).groupBy(k)
                  .agg(F.sum("label").alias(f"_{k}_ns"), F.count(F.lit(1)).alias(f"_{k}_n")))
-        out = lookup_join(out, stats, k, "left", hot=hot[k])
+        out = lookup_join(out, stats, k, "left", hot=hot[k], salt_by=["encounter_id"])
         ns = F.coalesce(F.col(f"_{k}_ns"), F.lit(0.0))
         n = F.coalesce(F.col(f"_{k}_n"), F.lit(0)).cast("double")
         out = (out.withColumn(f"{k}_rate", (ns + base_rate * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT))
@@ -72,13 +72,14 @@ def feature_frame(rows: DataFrame, history: DataFrame, patients: DataFrame, paye
     r = rows.withColumn("_base", history.agg(F.avg("label")).scalar())
     r = _rate_features(r, history, F.coalesce(F.col("_base"), F.lit(0.0)), hot)
     birth = patients.groupBy("patient_id").agg(F.min("birth_date").alias("_birth"))
-    r = lookup_join(r, birth, "patient_id", "left", hot=hot["patient_id"])
+    r = lookup_join(r, birth, "patient_id", "left", hot=hot["patient_id"],
+                    salt_by=["encounter_id"])
     pay = broadcast_if_small(payers.select("payer_id", "payer_type").dropDuplicates(["payer_id"]))
     r = r.join(pay, "payer_id", "left")
     age = F.months_between(F.col("start_ts").cast("date"), F.col("_birth")) / F.lit(12.0)
     return r.select(
         "*",
-        F.coalesce(F.when((age >= 0) & (age < 30), age), F.lit(-1.0)).alias("age_years"),
+        F.coalesce(F.when(age >= 0, age), F.lit(-1.0)).alias("age_years"),
         F.coalesce(F.col("scheduled_duration_minutes"), F.lit(0)).cast("double").alias("minutes"),
         (F.dayofweek("start_ts") - 1).cast("double").alias("weekday"),
         F.hour("start_ts").cast("double").alias("hour"),
@@ -146,10 +147,11 @@ def evaluate_no_show_model(model: PipelineModel, stg_encounters: DataFrame, stg_
 
 def score_scheduled(model: PipelineModel, stg_encounters: DataFrame, stg_patients: DataFrame,
                     stg_payers: DataFrame, snapshot: dt.date, hot_key_rows: int | None = 250_000) -> DataFrame:
-    """No-show probability of every encounter still scheduled (status 'scheduled' or dated after the snapshot)."""
+    """No-show probability of every encounter still ahead: scheduled, or dated after the snapshot and not called off."""
     history = labelled_encounters(stg_encounters, snapshot)
     upcoming = stg_encounters.where((_outcome() == "scheduled")
-                                    | (F.col("start_ts").cast("date") > F.lit(snapshot)))
+                                    | ((F.col("start_ts").cast("date") > F.lit(snapshot))
+                                       & ~F.coalesce(_outcome(), F.lit("")).isin("cancelled", "rescheduled")))
     scored = model.transform(feature_frame(upcoming.withColumn("label", F.lit(0.0)), history, stg_patients,
                                            stg_payers, hot_key_rows))
     return probability_of_no_show(scored)

@@ -37,7 +37,7 @@ def claim_submission_lag(stg_claims: DataFrame, stg_encounters: DataFrame) -> Da
     """
     visits = (stg_encounters.where(F.col("encounter_id").isNotNull())
               .groupBy("encounter_id").agg(F.min(F.col("start_ts").cast("date")).alias("_visit_day")))
-    c = lookup_join(stg_claims, visits, "encounter_id", "left")
+    c = lookup_join(stg_claims, visits, "encounter_id", "left", salt_by=["claim_id"])
     sub_day = F.col("submitted_at").cast("date")
     submit_days = F.datediff(sub_day, F.col("_visit_day"))
     pay_days = F.when(F.col("paid_at") >= F.col("submitted_at"),

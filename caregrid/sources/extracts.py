@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caregrid.entities import SCHEMAS
+from caregrid.session import ship_package
 
 
 def read_json_arrays(spark: SparkSession, paths: str | list[str], entity: str) -> DataFrame:
     """Rows of entity files that each hold one (indented) JSON array of records.
 
     Typed by the entity's schema: missing keys read as null, keys
-    outside the schema are dropped, and a file that is not valid JSON fails
-    the job.  Each file is one task; extracts split into several files read
-    in parallel.
+    outside the schema are dropped, and a file that is not one valid JSON array, with
+    nothing behind it, fails the job.  Spark's own JSON functions ignore what
+    follows a complete value, so each file is parsed strictly in the task that
+    reads it; extracts split into several files are read in parallel.
     """
-    return (spark.read.schema(SCHEMAS[entity]).option("multiLine", True).option("mode", "FAILFAST")
-            .json(paths))
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["value"]:
+                found = json.loads(text, parse_float=str)
+                if not isinstance(found, list):
+                    raise ValueError("an extract must hold one JSON array")
+                yield pd.DataFrame({"record": [json.dumps(r) for r in found]}, dtype=object)
+
+    ship_package(spark)
+    rows = spark.read.text(paths, wholetext=True).mapInPandas(records, "record string")
+    return rows.select(F.from_json("record", SCHEMAS[entity], {"mode": "FAILFAST"}).alias("r")).select("r.*")
 
 
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV export with every column as text (no inference)."""
-    return spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+    """A headed CSV export with every column as text; quotes inside a value are doubled and it may hold line breaks."""
+    return (spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST")
+            .option("escape", '"').option("multiLine", True).csv(path))
 
 
 def _col(df: DataFrame, name: str) -> Column | None:

@@ -13,8 +13,9 @@ offset.  Any mismatch or failed fetch fails the job instead of returning a
 partial entity.
 
 The fetcher is named by an import path ``"package.module:function"`` so it can
-be imported on executors.  The default fetcher calls
-``GET {base_url}/v1/{source}/{entity}?limit=..&offset=..`` over HTTP.
+be imported on executors.  Without one, pages come from ``url_template``, the
+address of a page with the fields ``{source}``, ``{entity}``, ``{offset}`` and
+``{limit}`` where the service expects them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 import importlib
 import json
 from typing import Callable, Iterator
+from urllib import request
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +37,19 @@ DEFAULT_PAGE_SIZE = 500
 MAX_PAGE_SIZE = 2000
 
 
-def http_fetcher(base_url: str, timeout: float = 30.0) -> Callable[[str, str, int, int], dict]:
-    def fetch(source: str, entity: str, offset: int, limit: int) -> dict:
-        from urllib.parse import urlencode
-        from urllib.request import urlopen
-        url = f"{base_url.rstrip('/')}/v1/{source}/{entity}?{urlencode({'limit': limit, 'offset': offset})}"
-        with urlopen(url, timeout=timeout) as resp:
-            return json.loads(resp.read().decode("utf-8"))
-    return fetch
+def template_fetcher(url_template: str, timeout: float) -> Callable[[str, str, int, int], dict]:
+    """Fetch pages from addresses made by filling in a template."""
+    def page(source: str, entity: str, offset: int, limit: int) -> dict:
+        address = url_template.format(source=quote(source), entity=quote(entity), offset=offset, limit=limit)
+        with request.urlopen(address, timeout=timeout) as answer:
+            return json.load(answer)
+    return page
 
 
 def resolve_fetcher(options: dict) -> Callable[[str, str, int, int], dict]:
     spec = options.get("fetcher")
     if not spec:
-        return http_fetcher(options["base_url"], float(options.get("timeout", 30)))
+        return template_fetcher(options["url_template"], float(options.get("timeout", 30)))
     module, _, attr = spec.partition(":")
     factory = getattr(importlib.import_module(module), attr)
     return factory(options)
@@ -97,7 +99,7 @@ class PagedReader(DataSourceReader):
 
 class PagedSource(DataSource):
     """``spark.read.format("caregrid_paged")`` with options source, entity, page_size,
-    pages_per_task and either base_url or fetcher."""
+    pages_per_task and either url_template or fetcher."""
 
     @classmethod
     def name(cls) -> str:

@@ -26,12 +26,6 @@ class TableFolder:
             self._open[name] = self.spark.read.parquet(self.path(name))
         return self._open[name]
 
-    def get(self, name: str, default=None):
-        try:
-            return self[name]
-        except Exception:
-            return default
-
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a model table as Parquet at a new path and return it read back.

@@ -29,10 +29,12 @@ def test_json_array_extract(spark, scratch):
     assert len(rows) == 3 and "unknown_field" not in df.columns
     assert rows[0].intake_scheduled_at == dt.datetime(2026, 1, 3, 10) and rows[0].source_channel == "Web "
     assert rows[1].patient_id is None and rows[1] == rows[2]
-    with open(f"{scratch}/crm/broken.json", "w") as fh:
-        fh.write('[{"referral_id": "REF-3", ')  # truncated file, made up for the test
-    with pytest.raises(Exception):
-        extracts.read_json_arrays(spark, f"{scratch}/crm/broken.json", "referrals").collect()
+    # Damaged files, made up for the test: one cut short, one with a second array behind the first.
+    for name, text in (("short", '[{"referral_id": "REF-3", '), ("junk", '[{"referral_id": "REF-3"}]\n[{}]')):
+        with open(f"{scratch}/crm/{name}.json", "w") as fh:
+            fh.write(text)
+        with pytest.raises(Exception):
+            extracts.read_json_arrays(spark, f"{scratch}/crm/{name}.json", "referrals").collect()
 
 
 def _csv(path, text):
@@ -45,7 +47,7 @@ def test_simulator_exports_map_onto_entities(spark, scratch):
     # Made-up simulator exports: lower-case headers, no ORGANIZATION or SPECIALITY on providers,
     # zone suffixes on times, empty payer and class cells.
     _csv(f"{scratch}/patients.csv", "Id,BIRTHDATE,GENDER\np1,2019-04-02,F\n")
-    _csv(f"{scratch}/organizations.csv", "Id,NAME,CITY,STATE\no1,Sun Clinic,Austin,TX\n")
+    _csv(f"{scratch}/organizations.csv", 'Id,NAME,CITY,STATE\no1,"The ""Sun"", Inc",Austin,TX\n')
     _csv(f"{scratch}/providers.csv", "id,name\nd1,Dr A\n")
     _csv(f"{scratch}/encounters.csv",
          "Id,START,STOP,PATIENT,ORGANIZATION,PROVIDER,PAYER,ENCOUNTERCLASS,BASE_ENCOUNTER_COST\n"
@@ -53,7 +55,8 @@ def test_simulator_exports_map_onto_entities(spark, scratch):
     out = extracts.import_simulator_exports(spark, scratch)
     p = out["patients"].collect()[0]
     assert (p.patient_id, p.birth_date, p.created_at) == ("PAT-SYN-p1", dt.date(2019, 4, 2), dt.datetime(2019, 4, 2))
-    assert out["clinics"].collect()[0].timezone == "America/New_York"
+    c = out["clinics"].collect()[0]
+    assert (c.clinic_name, c.timezone) == ('The "Sun", Inc', "America/New_York")
     pr = out["providers"].collect()[0]
     assert (pr.provider_id, pr.clinic_id, pr.specialty, pr.weekly_capacity_hours, pr.active_flag) == (
         "PRV-SYN-d1", "CLN-SYN-", "GENERAL PRACTICE", 32, True)

@@ -97,20 +97,21 @@ def test_star_query_filters_flow_from_dimensions(spark):
     assert got == {"North": (1, 1.0), "South": (1, 0.0)}
 
 
-def test_coded_string_max_matches_plain_max(spark):
-    from caregrid.operators.aggregates import grouped_with_string_max
-    # Made-up statuses: case and blank variants, nulls and a group with none.
-    df = spark.createDataFrame([("e1", "denied"), ("e1", "paid"), ("e2", "PAID"), ("e2", "denied"),
-                                ("e3", None), ("e4", "paid "), ("e4", "paid"), (None, "partial")],
-                               "encounter_id string, claim_status string")
-    plain = {r.encounter_id: (r.claim_status, r.n) for r in
-             df.groupBy("encounter_id").agg(F.max("claim_status").alias("claim_status"),
-                                            F.count(F.lit(1)).alias("n")).collect()}
-    for limit in (10_000, 1):  # dictionary path, then the plain fallback
-        coded = grouped_with_string_max(df, ["encounter_id"], "claim_status", [F.count(F.lit(1)).alias("n")],
-                                        extra_values=("pending",), max_distinct=limit)
-        assert {r.encounter_id: (r.claim_status, r.n) for r in coded.collect()} == plain
-    assert plain["e2"][0] == "denied" and plain["e4"][0] == "paid "
+def test_more_hot_keys_than_any_list_limit(spark):
+    from caregrid.operators.joins import hot_keys, lookup_join
+    facts = spark.range(6000).selectExpr("id AS fact_id", "id % 1500 AS k")
+    assert hot_keys(facts, "k", 4).count() == 1500
+    lookup = spark.range(1500).selectExpr("id AS k", "id * 2 AS double_k")
+    joined = lookup_join(facts, lookup, "k", hot_key_rows=2)
+    assert joined.where("double_k = 2 * k").count() == 6000
+
+
+def test_empty_selection_counts_zero(spark):
+    from caregrid.plans.measures import ENCOUNTER_MEASURES, star_query
+    wh = Warehouse(clean_tables(spark))
+    row = star_query(wh.fct_encounters.where("false"), ENCOUNTER_MEASURES,
+                     ["total_encounters", "completed_encounters"], []).collect()[0]
+    assert (row.total_encounters, row.completed_encounters) == (0, 0)
 
 
 def test_pivot_matrix_wide_form(spark):

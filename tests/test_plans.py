@@ -55,3 +55,11 @@ def test_register_views(spark):
     names = Warehouse(clean_tables(spark)).register_views(prefix="t_")
     assert spark.sql("select count(*) from t_stg_encounters").collect()[0][0] == 3
     assert "t_int_claims_by_encounter" in names
+
+
+def test_unused_claims_are_not_scanned(spark, sf001):
+    from caregrid import jobs
+    plan = _plan(jobs.completed_by_month(spark, sf001))
+    assert "claims.parquet" not in plan
+    scans = [line for line in plan.splitlines() if "encounters.parquet" in line and "ReadSchema" in line]
+    assert scans and all("base_encounter_cost" not in s and "session_type" not in s for s in scans)
