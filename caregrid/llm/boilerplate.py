@@ -16,7 +16,7 @@ from caregrid.sources.tables import write_table
 
 def line_key(line: Column) -> Column:
     """Hash of a line without surrounding white space."""
-    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
 def shared_lines(docs: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:

@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), max_repeats:
     rated = with_source(sized, sources).withColumn("key", F.xxhash64("doc_id", "text_key", "source"))
     is_large = F.col("size") > F.col("source_size") * large_share
     large = store(rounded(rated.where(is_large).withColumn(
-        "repeats", F.col("target") / F.col("source_size"))))
+        "repeats", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))))
     spent = large.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("spent"),
                                         F.sum("size").alias("large_size"))
     rest = store(sources.join(
