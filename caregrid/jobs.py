@@ -179,6 +179,24 @@ def referrals_by_channel(spark, tables_dir):
     return reports.referrals_by_channel(_wh(spark, tables_dir))
 
 
+def report_pages_sliced(spark, tables_dir):
+    """All visuals of the three dashboard pages under their slicers; the facts are stored once for all of them."""
+    from caregrid.plans import reports
+    wh = _wh(spark, tables_dir)
+    wh.materialize(run_folder(spark, "report_pages_sliced"), ["fct_encounters", "fct_referrals"])
+    return reports.refresh_pages(wh, reports.first_quarter_pages())
+
+
+def care_and_referrals_by_language_quarter(spark, tables_dir):
+    from caregrid.plans import comparisons
+    return comparisons.care_and_referrals_by_language_quarter(_wh(spark, tables_dir))
+
+
+def clinic_weekly_capacity(spark, tables_dir, first_week: str = "2025-08-11", weeks: int = 52):
+    from caregrid.plans import comparisons
+    return comparisons.clinic_weekly_capacity(_wh(spark, tables_dir), _date(first_week), weeks)
+
+
 def reconcile_totals(spark, tables_dir):
     """Reported totals against the fact; the fact is stored once and every side reads it."""
     from caregrid.plans import reports
@@ -280,12 +298,17 @@ def staging_checks_report(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
     return _report_back(spark, checks, "staging_checks_report")
 
 
-def mart_checks_report(spark, tables_dir):
-    """Run the mart suite on the built models, write its JSON report, return the verdict row."""
-    from caregrid.plans import quality
-    wh = _wh(spark, tables_dir)
-    checks = quality.mart_checks(wh.fct_encounters, wh.landed["encounters"], wh.dim_patient)
-    return _report_back(spark, checks, "mart_checks_report")
+def mart_checks_report(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
+    """Check the built models and write the JSON report; publish them only on a pass.  Returns the verdict row."""
+    from caregrid.plans import pipeline
+    return pipeline.check_and_publish(spark, _wh(spark, tables_dir), run_folder(spark, "mart_checks_report"),
+                                      _date(ingest_date))
+
+
+def staging_quarantine(spark, tables_dir):
+    """Split the landed tables into accepted and rejected rows; return the rejected ones by key and reason."""
+    from caregrid.plans import quarantine
+    return quarantine.quarantine(_landed(spark, tables_dir), run_folder(spark, "staging_quarantine"))
 
 
 def _models(wh):
@@ -343,6 +366,13 @@ def scd2_apply_changes(spark, tables_dir):
     return _stored(spark, "patient_profile_history_merged", merged)
 
 
+def visits_restated_by_profile_changes(spark, tables_dir):
+    from caregrid.plans import profiles
+    wh = _wh(spark, tables_dir)
+    return profiles.visits_restated_by_profile_changes(wh.stg("encounters"), wh.stg("patient_profile_history"),
+                                                       wh.landed["profile_change_feed"], hot_key_rows=wh.hot_key_rows)
+
+
 def claims_as_of(spark, tables_dir, as_of: str = "2026-06-30"):
     from caregrid.plans import profiles
     return profiles.claims_as_of(_wh(spark, tables_dir).stg("claims"), _date(as_of))

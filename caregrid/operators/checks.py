@@ -19,6 +19,7 @@ CHECK_SCHEMA = T.StructType([
     T.StructField("observed", T.DoubleType()), T.StructField("expected", T.StringType()),
     T.StructField("severity", T.StringType()),
 ])
+REPORT_SCHEMA = "status string, failed_error_checks bigint, failed_warning_checks bigint, total_checks bigint"
 
 
 def check_row(name: Column | str, observed: Column, passed: Column, expected: Column | str,
@@ -70,8 +71,7 @@ def write_report(checks: DataFrame, path: str) -> DataFrame:
     """
     listed = F.sort_array(F.collect_list(F.struct(*CHECK_SCHEMA.fieldNames()))).alias("checks")
     summarize(checks, listed).coalesce(1).write.mode("errorifexists").json(path)
-    return checks.sparkSession.read.schema("status string, failed_error_checks bigint, failed_warning_checks bigint, "
-                                           "total_checks bigint").json(path)
+    return checks.sparkSession.read.schema(REPORT_SCHEMA).json(path)
 
 
 def orphan_counts(tables, relationships) -> DataFrame:

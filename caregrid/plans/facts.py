@@ -83,7 +83,7 @@ FCT_ENCOUNTER_COLUMNS = ["encounter_key", "encounter_id", "patient_key", "provid
 
 def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provider: DataFrame,
                    dim_clinic: DataFrame, dim_payer: DataFrame, hot_key_rows: int | None = 250_000,
-                   salts: int | None = None) -> DataFrame:
+                   salts: int | None = None, context: tuple[str, ...] = ()) -> DataFrame:
     """Encounters matched to their patient version, provider, clinic and payer (no claims yet).
 
     Join strategy: the patient version lookup is a shuffled as-of join with
@@ -92,9 +92,10 @@ def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provid
     one; clinic and payer are fixed reference lists broadcast after a size
     check.  All joins are inner: unmatched encounters drop and
     overlapping versions multiply, as the fact's grain checks then report.
+    ``context`` names attributes to carry over from the patient version matched.
     """
     enc = stg_encounters.withColumn("encounter_date_key", F.col("start_ts").cast("date"))
-    pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to")
+    pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to", *context)
     with_patient = point_in_time_join(enc, pv, "patient_id", "encounter_date_key",
                                       hot_key_rows=hot_key_rows, salts=salts, salt_by=["encounter_id"])
     with_provider = lookup_join(with_patient, dim_provider.select("provider_id", "provider_key"), "provider_id",
@@ -108,7 +109,7 @@ def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provid
             .join(pay, F.col("payer_id") == F.col("_pay_id"))
             .select("encounter_id", "patient_key", "provider_key", "clinic_key", "payer_key",
                     "encounter_date_key", "start_ts", "end_ts", "session_type", "encounter_status",
-                    "scheduled_duration_minutes", "base_encounter_cost"))
+                    "scheduled_duration_minutes", "base_encounter_cost", *context))
 
 
 def attach_claims(base: DataFrame, claims_rollup: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -126,12 +127,14 @@ def attach_claims(base: DataFrame, claims_rollup: DataFrame, keys: tuple[str, ..
 
 
 def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic: DataFrame,
-                  hot_key_rows: int | None = 250_000, salts: int | None = None) -> DataFrame:
+                  hot_key_rows: int | None = 250_000, salts: int | None = None,
+                  context: tuple[str, ...] = ()) -> DataFrame:
     """Referral fact: patient version on the referral date and the referral's clinic.
 
-    Stage flags follow the timestamps, whatever the status text says.
+    Stage flags follow the timestamps, whatever the status text says.  ``context``
+    names attributes to carry over from the patient version matched.
     """
-    pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to")
+    pv = dim_patient.select("patient_id", "patient_key", "effective_from", "effective_to", *context)
     with_patient = point_in_time_join(stg_referrals, pv, "patient_id", "referral_date",
                                       hot_key_rows=hot_key_rows, salts=salts, salt_by=["referral_id"])
     clin = broadcast_if_small(dim_clinic.select(F.col("clinic_id").alias("_clin_id"), "clinic_key"), checked=dim_clinic)
@@ -140,7 +143,7 @@ def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic:
                     "clinic_key", F.col("referral_date").alias("referral_date_key"), "source_channel",
                     "referral_status", "intake_scheduled_at", "converted_at",
                     F.col("intake_scheduled_at").isNotNull().cast("int").alias("intake_scheduled_flag"),
-                    F.col("converted_at").isNotNull().cast("int").alias("converted_flag")))
+                    F.col("converted_at").isNotNull().cast("int").alias("converted_flag"), *context))
 
 
 # SQL text of the claim roll-up and the facts (second-engine restatement used by the tests).

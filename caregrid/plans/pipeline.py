@@ -4,7 +4,7 @@
 raw snapshots and writes their manifest last.  ``gated_refresh`` lands a date,
 runs the staging suite, builds all ten models into a fresh run folder, runs
 the mart suite, and only when both suites pass publishes the run (an
-append-only pointer to the run folder) and writes the ``ready_for_refresh``
+append-only pointer to the run folder, and views ``marts.<table>``) and writes the ``ready_for_refresh``
 marker last.  A failed or interrupted run leaves the published pointer and
 markers exactly as they were, and a rerun of the same date starts in a new
 run folder.  Only check verdicts (one row per suite) reach the driver.
@@ -15,17 +15,18 @@ from __future__ import annotations
 import datetime as dt
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.entities import ENTITIES
-from caregrid.operators.checks import summarize, union_all, write_report
+from caregrid.operators.checks import REPORT_SCHEMA, summarize, union_all, write_report
 from caregrid.plans import quality
 from caregrid.plans.warehouse import MODEL_TABLES, Warehouse
 from caregrid.sources import lake
 from caregrid.sources.paged import read_paged_entity
 
 PHASES = ["land", "staging_checks", "build", "mart_checks", "publish", "marker"]
+PUBLISHED_DATABASE = "marts"
 
 
 def ingest_daily_snapshot(spark: SparkSession, lake_root: str, ingest_date: dt.date, overwrite: bool = False,
@@ -51,11 +52,6 @@ def ingest_daily_snapshot(spark: SparkSession, lake_root: str, ingest_date: dt.d
     return spark.read.schema(MANIFEST_SCHEMA).json(target)
 
 
-def _verdict(summary: DataFrame) -> tuple[str, int]:
-    row = summary.collect()[0]
-    return row["status"], int(row["failed_error_checks"])
-
-
 def published_run(spark: SparkSession, lake_root: str) -> str | None:
     """Models folder of the newest published run, or None."""
     names = [n for n in lake.list_dirs(spark, f"{lake_root.rstrip('/')}/published") if n.startswith("run=")]
@@ -68,43 +64,98 @@ def ready_markers(spark: SparkSession, lake_root: str) -> list[str]:
     return [n for n in lake.list_dirs(spark, f"{lake_root.rstrip('/')}/markers") if n.startswith("ready_for_refresh=")]
 
 
-def gated_refresh(spark: SparkSession, lake_root: str, ingest_date: dt.date, hot_key_rows: int | None = 250_000,
-                  run_id: str | None = None) -> DataFrame:
-    """Run the gated daily refresh for one date; return (phase, phase_order, status)."""
+def check_marts(wh: Warehouse, run_dir: str) -> Row:
+    """Run the mart suite on the stored fact, write its report and return the verdict."""
+    suite = quality.mart_checks(wh.fct_encounters, wh.landed["encounters"], wh.dim_patient)
+    return write_report(suite, f"{run_dir}/reports/mart_checks").first()
+
+
+def publish(spark: SparkSession, lake_root: str, run_id: str, models: str) -> None:
+    """Point readers at the models of a run that passed its checks.
+
+    The pointer file is what ``read_published`` follows; the views
+    ``marts.<table>`` serve the same tables by name, each replaced in one step.
+    """
+    lake.write_text_file(spark, f"{lake_root}/published/run={run_id}/models_path", models)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {PUBLISHED_DATABASE} LOCATION '{lake_root}/{PUBLISHED_DATABASE}'")
+    for name in MODEL_TABLES:
+        spark.sql(f"CREATE OR REPLACE VIEW {PUBLISHED_DATABASE}.{name} AS SELECT * FROM parquet.`{models}/{name}`")
+
+
+def mark_ready(spark: SparkSession, lake_root: str, run_id: str, ingest_date: dt.date) -> str:
+    """Write the marker that dashboards wait for; return its name."""
+    marker = f"ready_for_refresh={ingest_date.isoformat()}"
+    lake.write_text_file(spark, f"{lake_root}/markers/{marker}/run={run_id}", run_id)
+    return marker
+
+
+def gated_refresh_items(spark: SparkSession, lake_root: str, ingest_date: dt.date,
+                        hot_key_rows: int | None = 250_000, run_id: str | None = None) -> DataFrame:
+    """Run the gated daily refresh for one date; return what each phase did.
+
+    One row per (phase, item): the landing tables and the models with their row
+    counts, the check reports with their number of checks, and the marker.
+    Items of phases behind a failed one are ``skipped`` and have no count.
+    """
     root = lake_root.rstrip("/")
     run_id = run_id or lake.new_run_id()
     run_dir = f"{root}/runs/run={run_id}"
-    status: dict[str, str] = {}
-
-    def finish() -> DataFrame:
-        rows = [(p, i + 1, status.get(p, "skipped")) for i, p in enumerate(PHASES)]
-        return spark.createDataFrame(rows, "phase string, phase_order int, status string")
-
-    lake.load_snapshot(spark, root, ingest_date, run_id=run_id)
-    status["land"] = "pass"
+    done: dict[str, dict[str, tuple[int, str]]] = {}
+
+    def result() -> DataFrame:
+        items = {"land": [e.landing_name for e in ENTITIES], "staging_checks": ["report"], "build": MODEL_TABLES,
+                 "mart_checks": ["report"], "publish": MODEL_TABLES,
+                 "marker": [f"ready_for_refresh={ingest_date.isoformat()}"]}
+        rows = [(phase, i + 1, item, *done.get(phase, {}).get(item, (None, "skipped")))
+                for i, phase in enumerate(PHASES) for item in items[phase]]
+        return spark.createDataFrame(rows, "phase string, phase_order int, item string, row_count bigint, status string")
+
+    counts = lake.load_snapshot(spark, root, ingest_date, run_id=run_id)
+    done["land"] = {r.table_name: (r.row_count, "pass") for r in counts.collect()}
     landed = lake.landed_tables(spark, root, run_id)
-    manifest = lake.read_manifest_history(spark, root)
-    staging = quality.staging_checks(landed, manifest, ingest_date)
-    verdict, _ = _verdict(write_report(staging, f"{run_dir}/reports/staging_checks"))
-    status["staging_checks"] = verdict
-    if verdict != "pass":
-        return finish()
+    staging = quality.staging_checks(landed, lake.read_manifest_history(spark, root), ingest_date)
+    verdict = write_report(staging, f"{run_dir}/reports/staging_checks").first()
+    done["staging_checks"] = {"report": (verdict.total_checks, verdict.status)}
+    if verdict.status != "pass":
+        return result()
 
     wh = Warehouse(landed, hot_key_rows=hot_key_rows)
-    wh.materialize(f"{run_dir}/models")
-    status["build"] = "pass"
-    marts_suite = quality.mart_checks(wh.fct_encounters, landed["encounters"], wh.dim_patient)
-    verdict, _ = _verdict(write_report(marts_suite, f"{run_dir}/reports/mart_checks"))
-    status["mart_checks"] = verdict
-    if verdict != "pass":
-        return finish()
-
-    lake.write_text_file(spark, f"{root}/published/run={run_id}/models_path", f"{run_dir}/models")
-    status["publish"] = "pass"
-    lake.write_text_file(spark, f"{root}/markers/ready_for_refresh={ingest_date.isoformat()}/run={run_id}",
-                         run_id)
-    status["marker"] = "pass"
-    return finish()
+    models = wh.materialize(f"{run_dir}/models")
+    done["build"] = {name: (table.count(), "pass") for name, table in models.items()}
+    verdict = check_marts(wh, run_dir)
+    done["mart_checks"] = {"report": (verdict.total_checks, verdict.status)}
+    if verdict.status != "pass":
+        return result()
+
+    publish(spark, root, run_id, f"{run_dir}/models")
+    done["publish"] = {name: (spark.table(f"{PUBLISHED_DATABASE}.{name}").count(), "pass") for name in MODEL_TABLES}
+    done["marker"] = {mark_ready(spark, root, run_id, ingest_date): (1, "pass")}
+    return result()
+
+
+def gated_refresh(spark: SparkSession, lake_root: str, ingest_date: dt.date, hot_key_rows: int | None = 250_000,
+                  run_id: str | None = None) -> DataFrame:
+    """Run the gated daily refresh for one date; return (phase, phase_order, status)."""
+    items = gated_refresh_items(spark, lake_root, ingest_date, hot_key_rows, run_id)
+    return items.select("phase", "phase_order", "status").distinct()
+
+
+def check_and_publish(spark: SparkSession, wh: Warehouse, lake_root: str, ingest_date: dt.date) -> DataFrame:
+    """Check the models of a warehouse and, only if they pass, publish them and write the ready marker.
+
+    Returns the report's verdict row.  The tables that the suite reads are stored
+    before it runs and the others only once it has passed.
+    """
+    root, run_id = lake_root.rstrip("/"), lake.new_run_id()
+    run_dir = f"{root}/runs/run={run_id}"
+    checked = ["dim_patient", "fct_encounters"]
+    wh.materialize(f"{run_dir}/models", checked)
+    verdict = check_marts(wh, run_dir)
+    if verdict.status == "pass":
+        wh.materialize(f"{run_dir}/models", [name for name in MODEL_TABLES if name not in checked])
+        publish(spark, root, run_id, f"{run_dir}/models")
+        mark_ready(spark, root, run_id, ingest_date)
+    return spark.createDataFrame([verdict], REPORT_SCHEMA)
 
 
 def read_published(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:

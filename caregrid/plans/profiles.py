@@ -7,9 +7,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from caregrid.functions import surrogate_key
 from caregrid.operators.scd2 import apply_changes
-from caregrid.operators.temporal import count_matching_versions, valid_on
+from caregrid.operators.temporal import count_matching_versions, point_in_time_join, valid_on
 from caregrid.plans import dimensions as _dimensions  # registers the dimension SQL texts
 from caregrid.plans.sqltext import with_models
 
@@ -74,6 +76,40 @@ def scd2_apply_changes(stg_history: DataFrame, change_feed: DataFrame) -> DataFr
     return out.select("patient_id", *PROFILE_ATTRS, "effective_from", "effective_to", "is_current")
 
 
+def visits_restated_by_profile_changes(stg_encounters: DataFrame, stg_history: DataFrame, change_feed: DataFrame,
+                                       hot_key_rows: int | None = 250_000) -> DataFrame:
+    """Visits whose patient profile at the time of care differs once late changes are applied.
+
+    A visit is a distinct (encounter, patient, day).  It is listed with its
+    version in the merged history, unless exactly one profile was valid before
+    and it is the same one.  ``previous_profiles`` counts the different profiles
+    valid before: 0 in a gap, more than 1 where versions contradict each other.
+    Both histories are matched in one as-of join.
+    """
+    profile = F.struct(*PROFILE_ATTRS)
+    before = stg_history.select("patient_id", "effective_from", "effective_to", profile.alias("_old"),
+                                F.lit(None).cast(profile_type(stg_history)).alias("_new")).distinct()
+    after = scd2_apply_changes(stg_history, change_feed).select(
+        "patient_id", "effective_from", "effective_to", F.lit(None).cast(profile_type(stg_history)).alias("_old"),
+        profile.alias("_new"))
+    visit = ["encounter_id", "patient_id", "encounter_date"]
+    visits = (stg_encounters.where(F.col("patient_id").isNotNull())
+              .select("encounter_id", "patient_id", F.col("start_ts").cast("date").alias("encounter_date")).distinct())
+    matched = (point_in_time_join(visits, before.unionByName(after), "patient_id", "encounter_date",
+                                  hot_key_rows=hot_key_rows, salt_by=["encounter_id"])
+               .groupBy(*visit).agg(F.count_distinct("_old").alias("previous_profiles"), F.max("_old").alias("_old"),
+                                    F.max(F.when(F.col("_new").isNotNull(), F.struct("effective_from", "_new"))).alias("v")))
+    unchanged = (F.col("previous_profiles") == 1) & (F.col("_old") == F.col("v._new"))
+    return (matched.where(F.col("v").isNotNull() & ~F.coalesce(unchanged, F.lit(False)))
+            .select(*visit, surrogate_key("patient_id", F.date_format("v.effective_from", "yyyy-MM-dd"))
+                    .alias("patient_key"), "v._new.*", "previous_profiles"))
+
+
+def profile_type(stg_history: DataFrame) -> T.StructType:
+    """Type of a profile: the attributes that a version of the history holds."""
+    return T.StructType([T.StructField(a, stg_history.schema[a].dataType) for a in PROFILE_ATTRS])
+
+
 def claims_as_of(stg_claims: DataFrame, as_of: dt.date | F.Column) -> DataFrame:
     """Claims as known on ``as_of``: later submissions removed, later payments
     rolled back to pending with no reimbursement and no payment time.

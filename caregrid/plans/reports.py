@@ -2,16 +2,23 @@
 
 Each function takes a ``Warehouse`` and returns the result table of one
 visual: headline cards (one row), by-month and by-dimension series, matrices
-and the funnel.  ``reconcile_totals`` proves the reported numbers equal the
-fact exactly.
+and the funnel.  The visuals take the filters of ``star_query``:
+``fact_filter`` on the fact's own columns and ``dim_filters`` on attributes of
+its dimensions.  ``refresh_pages`` evaluates whole pages under one selection
+each.  ``reconcile_totals`` proves the reported numbers equal the fact exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions import to_total_money
+from caregrid.operators.checks import union_all
 from caregrid.plans import marts as _marts  # registers the mart SQL texts
 from caregrid.plans.measures import (ENCOUNTER_MEASURES, REFERRAL_MEASURES, encounter_month, referral_month,
                                      encounter_dims, referral_dims, star_query)
@@ -42,38 +49,38 @@ def star_query_referral_measures(wh) -> DataFrame:
                 ["month_start", "state", "source_channel"])
 
 
-def utilization_cards(wh) -> DataFrame:
-    return _enc(wh, ["total_encounters", "completed_encounters", "completed_care_hours", "no_show_rate"])
+def utilization_cards(wh, **filters) -> DataFrame:
+    return _enc(wh, ["total_encounters", "completed_encounters", "completed_care_hours", "no_show_rate"], **filters)
 
 
-def completed_by_month(wh) -> DataFrame:
-    return _enc(wh, ["completed_encounters"], ["month_start"])
+def completed_by_month(wh, **filters) -> DataFrame:
+    return _enc(wh, ["completed_encounters"], ["month_start"], **filters)
 
 
-def care_hours_by_clinic(wh) -> DataFrame:
-    return _enc(wh, ["completed_care_hours"], ["clinic_key", "clinic_name"])
+def care_hours_by_clinic(wh, **filters) -> DataFrame:
+    return _enc(wh, ["completed_care_hours"], ["clinic_key", "clinic_name"], **filters)
 
 
-def specialty_clinic_matrix(wh) -> DataFrame:
+def specialty_clinic_matrix(wh, **filters) -> DataFrame:
     """Specialty of the provider x the encounter's clinic (not the provider's home clinic)."""
-    return _enc(wh, ["completed_encounters", "no_show_rate"], ["specialty", "clinic_key", "clinic_name"])
+    return _enc(wh, ["completed_encounters", "no_show_rate"], ["specialty", "clinic_key", "clinic_name"], **filters)
 
 
-def financial_cards(wh) -> DataFrame:
+def financial_cards(wh, **filters) -> DataFrame:
     return _enc(wh, ["billed_amount", "allowed_amount", "reimbursement_amount", "outstanding_amount",
-                     "reimbursement_rate", "denial_rate"])
+                     "reimbursement_rate", "denial_rate"], **filters)
 
 
-def billed_reimbursed_by_month(wh) -> DataFrame:
-    return _enc(wh, ["billed_amount", "reimbursement_amount"], ["month_start"])
+def billed_reimbursed_by_month(wh, **filters) -> DataFrame:
+    return _enc(wh, ["billed_amount", "reimbursement_amount"], ["month_start"], **filters)
 
 
-def outstanding_by_payer(wh) -> DataFrame:
-    return _enc(wh, ["outstanding_amount"], ["payer_key", "payer_name"])
+def outstanding_by_payer(wh, **filters) -> DataFrame:
+    return _enc(wh, ["outstanding_amount"], ["payer_key", "payer_name"], **filters)
 
 
-def payer_type_status_matrix(wh) -> DataFrame:
-    return (_enc(wh, ["total_encounters", "billed_amount"], ["payer_type", "claim_status"])
+def payer_type_status_matrix(wh, **filters) -> DataFrame:
+    return (_enc(wh, ["total_encounters", "billed_amount"], ["payer_type", "claim_status"], **filters)
             .withColumnRenamed("total_encounters", "encounters"))
 
 
@@ -88,13 +95,13 @@ def pivot_matrix(long_form: DataFrame, rows: list[str], column: str, value: str,
     return long_form.groupBy(*rows).pivot(column, column_values).agg(F.first(value))
 
 
-def funnel_cards(wh) -> DataFrame:
-    return _ref(wh, ["referrals", "intake_scheduled", "converted_referrals", "referral_conversion_rate"])
+def funnel_cards(wh, **filters) -> DataFrame:
+    return _ref(wh, ["referrals", "intake_scheduled", "converted_referrals", "referral_conversion_rate"], **filters)
 
 
-def funnel_stages(wh) -> DataFrame:
+def funnel_stages(wh, **filters) -> DataFrame:
     """The funnel as one row per stage (flags follow timestamps, so counts need not shrink)."""
-    cards = _ref(wh, ["referrals", "intake_scheduled", "converted_referrals"])
+    cards = _ref(wh, ["referrals", "intake_scheduled", "converted_referrals"], **filters)
     return cards.select(F.explode(F.array(
         F.struct(F.lit("referral").alias("stage"), F.lit(1).alias("stage_order"),
                  F.coalesce("referrals", F.lit(0)).cast("bigint").alias("count")),
@@ -105,12 +112,65 @@ def funnel_stages(wh) -> DataFrame:
     )).alias("s")).select("s.*")
 
 
-def conversion_by_month(wh) -> DataFrame:
-    return _ref(wh, ["referral_conversion_rate"], ["month_start"])
+def conversion_by_month(wh, **filters) -> DataFrame:
+    return _ref(wh, ["referral_conversion_rate"], ["month_start"], **filters)
+
+
+def referrals_by_channel(wh, **filters) -> DataFrame:
+    return _ref(wh, ["referrals", "converted_referrals"], ["source_channel"], **filters)
+
+
+@dataclass(frozen=True)
+class Page:
+    """Visuals of one dashboard page and what its slicers select."""
+    selection: str
+    visuals: tuple[Callable[..., DataFrame], ...]
+    fact_filter: Column | None = None
+    dim_filters: dict[str, Column] = field(default_factory=dict)
+
 
+#: Columns of a visual that name its rows; the others are measures or labels.
+ROW_KEYS = ("month_start", "specialty", "clinic_key", "payer_key", "payer_type", "claim_status", "stage",
+            "source_channel")
+LABELS = ("clinic_name", "payer_name", "stage_order")
+UTILIZATION = (utilization_cards, completed_by_month, care_hours_by_clinic, specialty_clinic_matrix)
+FINANCIALS = (financial_cards, billed_reimbursed_by_month, outstanding_by_payer, payer_type_status_matrix)
+FUNNEL = (funnel_cards, funnel_stages, conversion_by_month, referrals_by_channel)
 
-def referrals_by_channel(wh) -> DataFrame:
-    return _ref(wh, ["referrals", "converted_referrals"], ["source_channel"])
+
+def first_quarter_pages() -> list[Page]:
+    """The three pages for January to March 2026, sliced by state and specialty, payer type and channel."""
+    def months(day: str) -> Column:
+        return (F.col(day) >= F.lit(dt.date(2026, 1, 1))) & (F.col(day) < F.lit(dt.date(2026, 4, 1)))
+
+    visits, referred = months("encounter_date_key"), months("referral_date_key")
+    return [
+        Page("utilization", UTILIZATION, visits,
+             {"state": F.col("state").isin("MN", "OR"),
+              "specialty": F.col("specialty").isin("Physical Therapy", "Speech and Language")}),
+        Page("financials", FINANCIALS, visits, {"payer_type": F.col("payer_type") == "commercial"}),
+        Page("funnel", FUNNEL, referred & (F.col("source_channel") == "walk_in")),
+        Page("funnel_none", FUNNEL, referred & (F.col("source_channel") == "fax")),
+    ]
+
+
+def refresh_pages(wh, pages: list[Page]) -> DataFrame:
+    """Every number on the given pages: one row per selection, visual, row of the visual and measure.
+
+    ``category`` and ``subcategory`` are the first and second key of the
+    visual's row as text.  Store the facts first (``Warehouse.write_model``):
+    every visual reads them.
+    """
+    def numbers(page: Page, visual: Callable[..., DataFrame]) -> DataFrame:
+        table = visual(wh, fact_filter=page.fact_filter, dim_filters=page.dim_filters)
+        keys = [F.col(c).cast("string") for c in table.columns if c in ROW_KEYS]
+        first, second = [*keys, F.lit(None).cast("string"), F.lit(None).cast("string")][:2]
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in table.columns if c not in ROW_KEYS + LABELS]
+        return table.select(F.lit(page.selection).alias("selection"), F.lit(visual.__name__).alias("report"),
+                            first.alias("category"), second.alias("subcategory"), F.inline(F.array(*measures)))
+
+    return union_all([numbers(page, visual) for page in pages for visual in page.visuals])
 
 
 def reconcile_totals(wh) -> DataFrame:

@@ -87,6 +87,17 @@ class Warehouse:
         return facts.fct_referrals(self.stg("referrals"), self.dim_patient, self.dim_clinic_location,
                                    hot_key_rows=self.hot_key_rows, salts=self.salts)
 
+    def visits_in_context(self, *attributes: str) -> DataFrame:
+        """Rows of the encounter fact, before claims, with attributes of the patient version each was matched to."""
+        return facts.encounter_base(self.stg("encounters"), self.dim_patient, self.dim_provider,
+                                    self.dim_clinic_location, self.dim_payer,
+                                    hot_key_rows=self.hot_key_rows, salts=self.salts, context=attributes)
+
+    def referrals_in_context(self, *attributes: str) -> DataFrame:
+        """Rows of the referral fact with attributes of the patient version each was matched to."""
+        return facts.fct_referrals(self.stg("referrals"), self.dim_patient, self.dim_clinic_location,
+                                   hot_key_rows=self.hot_key_rows, salts=self.salts, context=attributes)
+
     # marts ---------------------------------------------------------------
     @cached_property
     def mart_clinic_utilization_monthly(self) -> DataFrame:

@@ -54,7 +54,7 @@ def _text(df: DataFrame, name: str, default: str | None = None) -> Column:
     c = _col(df, name)
     if c is None:
         return F.lit(default)
-    c = F.when(F.trim(c) == "", F.lit(None)).otherwise(c)
+    c = F.when(c == "", F.lit(None)).otherwise(c)
     return c if default is None else F.coalesce(c, F.lit(default))
 
 
