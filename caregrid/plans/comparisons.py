@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions import ratio
+from caregrid.plans import facts as _facts  # registers the model SQL texts
+from caregrid.plans.sqltext import with_models
 
 
 def care_and_referrals_by_language_quarter(wh) -> DataFrame:
@@ -58,3 +60,42 @@ def clinic_weekly_capacity(wh, first_week: dt.date, weeks: int) -> DataFrame:
             .agg(F.sum("capacity_hours").cast("bigint").alias("capacity_hours"),
                  hours.alias("completed_care_hours"))
             .withColumn("utilization", ratio(F.col("completed_care_hours"), F.col("capacity_hours"))))
+
+
+# SQL text of the reports (second-engine restatement used by the tests).
+CARE_AND_REFERRALS_BY_LANGUAGE_QUARTER_SQL = with_models("""
+, rows AS (
+    SELECT CAST(e.start_ts AS DATE) AS day, p.preferred_language, 1 AS visit, e.encounter_status AS status, 0 AS referral, 0 AS won
+    FROM stg_encounters e
+    JOIN dim_patient p ON e.patient_id = p.patient_id AND CAST(e.start_ts AS DATE) >= p.effective_from
+         AND CAST(e.start_ts AS DATE) < coalesce(p.effective_to, DATE '9999-12-31')
+    JOIN dim_provider USING (provider_id)
+    JOIN dim_clinic_location c ON e.clinic_id = c.clinic_id
+    JOIN dim_payer y ON e.payer_id = y.payer_id
+    UNION ALL
+    SELECT r.referral_date, p.preferred_language, 0, NULL, 1, CAST(r.converted_at IS NOT NULL AS INT)
+    FROM stg_referrals r
+    JOIN dim_patient p ON r.patient_id = p.patient_id AND r.referral_date >= p.effective_from
+         AND r.referral_date < coalesce(p.effective_to, DATE '9999-12-31')
+    JOIN dim_clinic_location c ON r.clinic_id = c.clinic_id)
+SELECT CAST(year(day) AS INT) AS year, CAST(quarter(day) AS INT) AS quarter, preferred_language,
+       CAST(sum(visit) AS BIGINT) AS total_encounters,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_encounters,
+       count(*) FILTER (WHERE status = 'no_show') / nullif(CAST(sum(visit) AS DOUBLE), 0) AS no_show_rate,
+       CAST(sum(referral) AS BIGINT) AS referrals, CAST(sum(won) AS BIGINT) AS converted_referrals,
+       sum(won) / nullif(CAST(sum(referral) AS DOUBLE), 0) AS referral_conversion_rate
+FROM rows GROUP BY ALL""", "stg_encounters", "stg_referrals", "dim_patient", "dim_provider", "dim_clinic_location", "dim_payer")
+
+CLINIC_WEEKLY_CAPACITY_SQL = with_models("""
+, staff AS (SELECT provider_id, provider_key, clinic_id, weekly_capacity_hours FROM dim_provider WHERE active_flag),
+weeks AS (SELECT CAST(unnest(range(DATE '2025-08-11', DATE '2026-08-10', INTERVAL 7 DAYS)) AS DATE) AS week_start),
+care AS (
+    SELECT s.clinic_id, CAST(date_trunc('week', f.encounter_date_key) AS DATE) AS week_start,
+           sum(f.actual_duration_minutes) AS minutes
+    FROM fct_encounters f JOIN staff s USING (provider_key) GROUP BY 1, 2)
+SELECT o.clinic_id, w.week_start, CAST(o.hours AS BIGINT) AS capacity_hours,
+       coalesce(CAST(c.minutes AS DOUBLE), 0) / 60 AS completed_care_hours,
+       coalesce(CAST(c.minutes AS DOUBLE), 0) / 60 / nullif(o.hours, 0) AS utilization
+FROM (SELECT clinic_id, coalesce(sum(weekly_capacity_hours), 0) AS hours FROM staff GROUP BY 1) o CROSS JOIN weeks w
+LEFT JOIN care c ON c.clinic_id IS NOT DISTINCT FROM o.clinic_id AND c.week_start = w.week_start""",
+                                         "dim_provider", "fct_encounters")

@@ -185,3 +185,23 @@ SELECT patient_id, city, state, preferred_language, payer_id, day AS effective_f
        lead(day) OVER (PARTITION BY patient_id ORDER BY day) AS effective_to,
        lead(day) OVER (PARTITION BY patient_id ORDER BY day) IS NULL AS is_current
 FROM kept"""
+
+VISITS_RESTATED_BY_PROFILE_CHANGES_SQL = f"""
+WITH merged AS ({SCD2_APPLY_CHANGES_SQL}),
+visits AS (SELECT DISTINCT encounter_id, patient_id, CAST(start_ts AS DATE) AS encounter_date FROM encounters
+           WHERE patient_id IS NOT NULL),
+before AS (
+    SELECT DISTINCT v.encounter_id, v.patient_id, v.encounter_date,
+           row(h.city, h.state, h.preferred_language, h.payer_id)::VARCHAR AS profile
+    FROM visits v JOIN patient_profile_history h ON v.patient_id = h.patient_id AND v.encounter_date >= h.effective_from
+         AND (v.encounter_date < h.effective_to OR h.effective_to IS NULL)),
+previous AS (SELECT encounter_id, patient_id, encounter_date, count(*) AS n, max(profile) AS profile FROM before GROUP BY 1, 2, 3)
+SELECT v.encounter_id, v.patient_id, v.encounter_date,
+       md5(v.patient_id || '|' || strftime(m.effective_from, '%Y-%m-%d')) AS patient_key,
+       m.city, m.state, m.preferred_language, m.payer_id, CAST(coalesce(p.n, 0) AS BIGINT) AS previous_profiles
+FROM visits v
+JOIN merged m ON v.patient_id = m.patient_id AND v.encounter_date >= m.effective_from
+     AND (v.encounter_date < m.effective_to OR m.effective_to IS NULL)
+LEFT JOIN previous p ON v.encounter_id IS NOT DISTINCT FROM p.encounter_id AND v.patient_id = p.patient_id
+     AND v.encounter_date = p.encounter_date
+WHERE NOT coalesce(p.n = 1 AND p.profile = row(m.city, m.state, m.preferred_language, m.payer_id)::VARCHAR, false)"""

@@ -81,3 +81,38 @@ def quarantine(landed: Mapping[str, DataFrame], folder: str, hot_key_rows: int |
                                  F.col("outcome").alias("reason"))
                         .agg(F.sum("n_rows").alias("rejected_rows")))
     return union_all(rejected)
+
+
+def _judged_sql(table: str, key: str | None, orphan: str) -> str:
+    """Distinct rows of a table with the number of equal ones and the fate of one of them."""
+    no_key = f"{key} IS NULL" if key else "false"
+    clash = f"count(*) OVER (PARTITION BY {key}) > 1" if key else "false"
+    return f"""
+{table}_seen AS (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL),
+{table}_judged AS (
+    SELECT *, CASE WHEN {no_key} THEN 'null_key' WHEN {clash} THEN 'conflicting_key' WHEN {orphan} THEN 'orphan' END AS fate
+    FROM {table}_seen),
+{table}_rejected AS (
+    SELECT '{table}' AS table_name, {key or 'patient_id'} AS row_key, fate AS reason,
+           CASE WHEN fate = 'null_key' THEN copies ELSE 1 END AS n FROM {table}_judged WHERE fate IS NOT NULL
+    UNION ALL
+    SELECT '{table}', {key or 'patient_id'}, 'repeated_row', copies - 1 FROM {table}_judged
+    WHERE copies > 1 AND fate IS DISTINCT FROM 'null_key')"""
+
+
+def _missing_sql(column: str, parent: str, condition: str = "true") -> str:
+    return f"({column} IS NULL OR {column} NOT IN (SELECT {column} FROM {parent} WHERE {condition} AND {column} IS NOT NULL))"
+
+
+# SQL text of the quarantine (second-engine restatement used by the tests).
+_PATIENT = _missing_sql("patient_id", "patients_judged", "fate IS NULL")
+STAGING_QUARANTINE_SQL = "WITH " + ",".join([
+    _judged_sql("patients", "patient_id", "false"),
+    _judged_sql("encounters", "encounter_id", " OR ".join([
+        _PATIENT, _missing_sql("provider_id", "providers"), _missing_sql("clinic_id", "clinics")])),
+    _judged_sql("claims", "claim_id", " OR ".join([
+        _missing_sql("encounter_id", "encounters_judged", "fate IS NULL"), _PATIENT, _missing_sql("payer_id", "payers")])),
+    _judged_sql("referrals", "referral_id", _PATIENT),
+    _judged_sql("patient_profile_history", None, _PATIENT),
+]) + "\nSELECT table_name, row_key, reason, CAST(sum(n) AS BIGINT) AS rejected_rows FROM (" + " UNION ALL ".join(
+    f"SELECT * FROM {table}_rejected" for table in SPLIT_TABLES) + ") GROUP BY 1, 2, 3"
