@@ -200,9 +200,8 @@ def clinic_weekly_capacity(spark, tables_dir, first_week: str = "2025-08-11", we
 def reconcile_totals(spark, tables_dir):
     """Reported totals against the fact; the fact is stored once and every side reads it."""
     from caregrid.plans import reports
-    work_root(spark)
     wh = _wh(spark, tables_dir)
-    wh.checkpoint_fact()
+    wh.write_model("fct_encounters", run_folder(spark, "reconcile_totals"))
     return reports.reconcile_totals(wh)
 
 
@@ -327,11 +326,11 @@ def violations_not_null(spark, tables_dir):
 
 
 def violations_relationships(spark, tables_dir):
-    """Relationship tests over the fact, checkpointed once so the tests read stored rows."""
+    """Relationship tests over the fact, stored once so that each test reads only its columns."""
     from caregrid.plans import quality
-    work_root(spark)
     wh = _wh(spark, tables_dir)
-    return quality.violations_relationships(wh.fct_encounters.checkpoint(eager=True), _models(wh))
+    fact = wh.write_model("fct_encounters", run_folder(spark, "violations_relationships"))
+    return quality.violations_relationships(fact, _models(wh))
 
 
 def violations_fanout(spark, tables_dir):

@@ -6,29 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions import minute_boundaries, month_start
-from caregrid.operators.joins import broadcast_if_small
 
-HLL_RSD = 0.01       # relative standard deviation of the HyperLogLog++ sketch
-EXACT_BELOW = 200    # groups whose estimate is below this are counted exactly
+SKETCH_BITS = 16  # exact for some thousands of values, then about 0.4% standard error
 
 
 def approx_distinct_patients_clinic_month(stg_encounters: DataFrame) -> DataFrame:
     """Estimated distinct patients per clinic and month.
 
-    A HyperLogLog++ sketch per group (1% standard error, mergeable partial
-    aggregates, so a huge group costs one small sketch per task).  Groups whose
-    estimate is small are then counted exactly from their own rows only:
-    small counts are exact, large ones stay within a few percent.
+    One mergeable HyperLogLog sketch per group, so a huge group costs one small
+    sketch per task.  A sketch lists the hashes of its first few thousand
+    patients as they are, so the count of a small group is exact.
     """
-    keys = ["clinic_id", "month_start"]
     e = (stg_encounters.where(F.col("clinic_id").isNotNull() & F.col("patient_id").isNotNull())
          .select("clinic_id", month_start("start_ts").alias("month_start"), "patient_id"))
-    est = e.groupBy(*keys).agg(F.approx_count_distinct("patient_id", HLL_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (e.join(broadcast_if_small(small), keys, "left_semi").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_patients")))
+    patients = F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(SKETCH_BITS)))
+    return e.groupBy("clinic_id", "month_start").agg(patients.cast("double").alias("distinct_patients"))
 
 
 def approx_duration_quantiles(stg_encounters: DataFrame, accuracy: int = 10_000) -> DataFrame:

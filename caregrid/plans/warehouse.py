@@ -124,14 +124,6 @@ class Warehouse:
         return names + [f"{prefix}int_claims_by_encounter"]
 
     # storage -------------------------------------------------------------
-    def checkpoint_fact(self) -> DataFrame:
-        """Store the encounter fact in the checkpoint folder and rebind it, so
-        marts, measures and checks built afterwards read stored rows instead of
-        repeating the joins."""
-        stored = self.fct_encounters.checkpoint(eager=True)
-        self.__dict__["fct_encounters"] = stored
-        return stored
-
     def write_model(self, name: str, folder: str) -> DataFrame:
         """Write one model to ``folder/name`` and rebind it to the stored copy."""
         stored = write_table(getattr(self, name), f"{folder}/{name}")

@@ -5,6 +5,7 @@ import datetime as dt
 from builders import T, clean_tables, frame, money
 from caregrid.entities import ENTITIES
 from caregrid.plans import pipeline
+from caregrid.plans.warehouse import Warehouse
 from caregrid.sources import lake
 
 D1, D2 = dt.date(2026, 8, 10), dt.date(2026, 8, 11)
@@ -27,6 +28,8 @@ def test_gated_refresh_publishes_then_holds_on_failure(spark, scratch):
     assert sorted(models) == sorted(pipeline.MODEL_TABLES) and models["fct_encounters"].count() == 3
     assert pipeline.ready_markers(spark, scratch) == [f"ready_for_refresh={D1.isoformat()}"]
 
+    assert spark.table("marts.fct_encounters").count() == 3
+
     # Next day: a repeated encounter key (made up for the test) fails the staging gate.
     bad = dict(t)
     bad["encounters"] = t["encounters"].unionByName(frame(spark, "encounters", [
@@ -36,9 +39,24 @@ def test_gated_refresh_publishes_then_holds_on_failure(spark, scratch):
     assert phases["staging_checks"] == "fail"
     assert all(phases[p] == "skipped" for p in ("build", "mart_checks", "publish", "marker"))
     assert pipeline.published_run(spark, scratch) == published
+    assert spark.table("marts.fct_encounters").count() == 3
     assert pipeline.ready_markers(spark, scratch) == [f"ready_for_refresh={D1.isoformat()}"]
 
 
+def test_models_are_published_only_after_their_checks_pass(spark, scratch):
+    t = clean_tables(spark)
+    # A second current version of one patient, made up for the test, fails the mart checks.
+    bad = dict(t, patient_profile_history=t["patient_profile_history"].unionByName(frame(
+        spark, "patient_profile_history", [("PAT-2", "Dallas", "TX", "en", "PAY-002", D1, None, True)])))
+    verdict = pipeline.check_and_publish(spark, Warehouse(bad), f"{scratch}/bad", D1).first()
+    assert (verdict.status, verdict.failed_error_checks, verdict.total_checks) == ("fail", 1, 5)
+    assert pipeline.read_published(spark, f"{scratch}/bad") == {} and not pipeline.ready_markers(spark, f"{scratch}/bad")
+
+    assert pipeline.check_and_publish(spark, Warehouse(t), f"{scratch}/good", D1).first().status == "pass"
+    assert pipeline.read_published(spark, f"{scratch}/good")["mart_payer_financials_monthly"].count() > 0
+    assert pipeline.ready_markers(spark, f"{scratch}/good") == [f"ready_for_refresh={D1.isoformat()}"]
+
+
 def test_run_summary_items(spark):
     t = clean_tables(spark)
     from caregrid.entities import MANIFEST_SCHEMA
