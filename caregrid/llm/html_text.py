@@ -9,6 +9,7 @@ body sets the threshold for further parts beside it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -36,6 +37,8 @@ ASIDE_NAMES = re.compile(
 #: An element that is closed when one of these starts inside the same parent.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}, "option": {"option"}, "p": BLOCK}
+#: For each tag the elements that its start closes.
+CLOSES = {tag: [t for t, closers in CLOSED_BY.items() if tag in closers] for tag in {*BLOCK, "option"}}
 SCOPE = frozenset("article aside blockquote body details div dl footer form header html main nav ol section table td th ul".split())
 
 
@@ -51,6 +54,7 @@ class Page(HTMLParser):
         self.tag, self.parent, self.last = ["html"], [0], [0]
         self.own_chars, self.own_links, self.is_link = [0], [0], [False]
         self.open, self.skipped = [0], 0
+        self.n_open: Counter[str] = Counter()
         self.pieces: list[tuple[int, str | None]] = []
         self.feed(html)
         self.close()
@@ -61,12 +65,25 @@ class Page(HTMLParser):
         """Close open elements until ``depth`` of them, at least the root, are left."""
         while len(self.open) > max(depth, 1):
             node = self.open.pop()
+            self.n_open[self.tag[node]] -= 1
             self.last[node] = len(self.tag) - 1
             if self.tag[node] in BLOCK:
                 self.pieces.append((node, None))
             if node == self.skipped:
                 self.skipped = 0
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip ``<![...>`` whatever it holds; the parser accepts known section names only."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end takes up the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def is_aside(self, tag: str, attrs: list) -> bool:
         if tag in ASIDE or tag == "header" and not any(self.tag[n] in ("article", "main") for n in self.open):
             return True
@@ -82,7 +99,8 @@ class Page(HTMLParser):
             if not self.skipped:
                 self.pieces.append((self.open[-1], None if tag == "hr" else " " if tag == "br" else ""))
             return
-        for depth in range(len(self.open) - 1, 0, -1):
+        closable = any(self.n_open[t] for t in CLOSES.get(tag, ()))
+        for depth in range(len(self.open) - 1 if closable else 0, 0, -1):
             around = self.tag[self.open[depth]]
             if tag in CLOSED_BY.get(around, ()):
                 self.close_to(depth)
@@ -99,6 +117,7 @@ class Page(HTMLParser):
         if tag in BLOCK:
             self.pieces.append((node, None))
         self.open.append(node)
+        self.n_open[tag] += 1
         if not self.skipped and self.is_aside(tag, attrs):
             self.skipped = node
 
@@ -106,7 +125,7 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1 if self.n_open[tag] else 0, 0, -1):
             around = self.tag[self.open[depth]]
             if around == tag:
                 return self.close_to(depth)
@@ -159,18 +178,21 @@ class Page(HTMLParser):
         if whole:
             return [(whole[-1], self.last[whole[-1]])]
         least = min(density[n] for n in path if n or len(path) == 1)
-        beside = [n for n in range(1, len(total)) if self.parent[n] in path[1:] and n not in path and density[n] >= least]
+        on_path, above = set(path), set(path[1:])
+        beside = [n for n in range(1, len(total)) if self.parent[n] in above and n not in on_path and density[n] >= least]
         return [(n, self.last[n]) for n in (best, *beside)]
 
     def text(self) -> str:
         """The article's blocks, one per line."""
-        ranges, blocks, run = self.article(), [], []
+        inside, blocks, run = bytearray(len(self.tag)), [], []
+        for first, last in self.article():
+            inside[first:last + 1] = b"\1" * (last + 1 - first)
         for node, piece in [*self.pieces, (0, None)]:
             if piece is None:
                 if run and (block := " ".join("".join(run).split())):
                     blocks.append(block)
                 run = []
-            elif any(a <= node <= b for a, b in ranges):
+            elif inside[node]:
                 run.append(piece)
         return "\n".join(blocks)
 

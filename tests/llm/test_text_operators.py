@@ -163,6 +163,22 @@ def test_page_text():
     assert [html_text.page_text(p) for p in (None, "", "<nav>a</nav>", "plain", "<p>a<br>b</p><")] == ["", "", "", "plain", "a b\n<"]
 
 
+def test_malformed_pages():
+    # Made-up markup that no browser would refuse.
+    pages = {"<p>a<![foo[x]]>b": "ab", "<p>a<![ >b": "ab", "<p>a<!-- b": "a", "<p>a<![CDATA[b]]>c": "ac", "</p></b>a": "a"}
+    assert {p: html_text.page_text(p) for p in pages} == pages
+    rng = random.Random(10)
+    parts = ["<", ">", "!", "[", "]", "--", "p", "div", "/", "a ", "=", '"', "&", "#x", ";", "script", "<p>", "</p>", "<![", "<!"]
+    for _ in range(3000):
+        html_text.page_text("".join(rng.choice(parts) for _ in range(rng.randrange(14))))
+
+
+def test_deeply_nested_pages():
+    # Made-up pages; work must not grow with the square of the depth.
+    assert html_text.page_text("<div>" * 50_000 + "deep") == "deep"
+    assert html_text.page_text("<b>x" * 50_000 + "</i>" * 50_000) == "x" * 50_000
+
+
 def test_shared_lines(spark):
     rows = [(i, f"own {i}\n shared \nlocal", f"s{i}", "x") for i in range(4)] + [(10 + i, "often", "s1", "x") for i in range(9)]
     got = {r.doc_id: r for r in boilerplate.remove_shared_lines(odd_docs(spark, rows), min_sites=4).collect()}
