@@ -45,7 +45,8 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate group."""
-    return near_duplicates.near_duplicate_groups(TableFolder(spark, tables_dir)["documents"], shingle_words=4, max_bits=4)
+    groups = near_duplicates.near_duplicate_groups(TableFolder(spark, tables_dir)["documents"], shingle_words=4, max_bits=4)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,13 +138,10 @@ def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), max_repeats:
 
 def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix_sources` decided."""
-    decided = mixed.where(F.col("copies") > 0).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("source").alias("_source"),
-        "copies").distinct().withColumnRenamed("copies", "_copies")
-    same = (F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
-            & F.col("source").eqNullSafe(F.col("_source")))
-    return (docs.join(decided, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    decided = mixed.where("copies > 0").select(F.struct("doc_id", "text_key", "source").alias("row"), "copies").distinct()
+    rows = docs.select(F.struct("*").alias("doc"),
+                       F.struct("doc_id", F.xxhash64("text").alias("text_key"), "source").alias("row"))
+    return rows.join(decided, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:

@@ -55,14 +55,14 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` for every row; see :func:`simhash`."""
+    """``(doc_id, text_key, fingerprint)`` for every row; see :func:`simhash`."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("bigint")
     def fingerprint(text: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in text], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint("text").alias("fingerprint"))
 
 
 def flip_masks(low: int, width: int, flips: int) -> list[np.ndarray]:
@@ -178,6 +178,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id``, the smallest id in the group, for every row of ``docs``.
+    ``text_key``, a hash of the text, tells rows with the same id apart, and
+    ``root``, a fingerprint of the group, names it even without any id.
     Null and empty texts share fingerprint 0.  Repeated rows are returned as
     often as they occur; rows without an id are grouped but never name a
     group, and a group of only such rows has a null ``component_id``.
@@ -189,18 +191,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     grouped = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(names, "root").select("fingerprint", "component_id")
+    labels = grouped.join(names.withColumnRenamed("root", "_root"), F.col("root") == F.col("_root")).drop("_root", "first_id")
     return marked.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "root")
 
 
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that name their group in :func:`near_duplicate_groups`.
+    """One row of ``docs`` for each group that :func:`near_duplicate_groups` found in it.
 
-    Of rows repeating an id one is kept, and of rows without an id one for each text.
+    That is the row with the smallest id; rows without an id come last.  An id
+    given to different texts can stand for several groups and then stays as
+    often.  Of rows repeating an id and a text one is kept.
     """
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    text_key = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("doc_id", text_key).orderBy(F.xxhash64("text")))
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_place", place).where(F.col("_place") == 1)
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"))
+    first = first.select(F.struct("first.doc_id", "first.text_key").alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row"))
+    place = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(1)))
+    return rows.join(first, "row", "left_semi").withColumn("place", place).where("place = 1").select("doc.*")

@@ -53,7 +53,7 @@ def test_near_duplicates_match_brute_force(spark):
         text = words(rng, 300)
         rows += [(i, text, "a", "x"), (i + 1, text.upper(), "a", "x"), (i + 2, text + " more", "b", "x")]
     docs = odd_docs(spark, rows)
-    found = near_duplicates.near_duplicate_groups(docs).collect()
+    found = near_duplicates.near_duplicate_groups(docs).select("doc_id", "fingerprint", "component_id").collect()
     given = [(r.doc_id, plain_simhash(r.text)) for r in docs.collect()]
     group = list(range(len(given)))
     for i, (_, a) in enumerate(given):
@@ -68,6 +68,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == docs.columns and kept.where("doc_id = 903").count() == 1
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Made-up rows: ids repeated with other texts, rows without an id, a column named like an internal one.
+    rng = random.Random(11)
+    a, b, c, d = (words(rng, 50) for _ in range(4))
+    rows = [(5, a, 1), (5, b, 2), (3, b.upper(), 3), (None, a, 4), (None, c, 5), (None, c, 6), (8, d, 7), (8, d, 7), (9, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = near_duplicates.keep_first_of_groups(docs, near_duplicates.near_duplicate_groups(docs))
+    assert kept.schema == docs.schema
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert got == sorted([(5, a), (3, b.upper()), (None, c), (8, d), (9, None)], key=str)
+
+
 def test_crowded_prefixes_are_split_without_losing_links(spark):
     rng = random.Random(3)
     base = rng.getrandbits(63)
