@@ -417,10 +417,23 @@ def no_show_risk_model(spark, tables_dir, train_from: str = "2026-01-01", test_f
     """Train on past outcomes (features from earlier periods), then score every still-scheduled encounter."""
     from caregrid.plans import risk_model
     wh = _wh(spark, tables_dir)
-    enc, pat, pay = wh.stg("encounters"), wh.stg("patients"), wh.stg("payers")
+    tables = [wh.stg(e) for e in ("encounters", "patients", "payers", "providers")]
     work_root(spark)
-    model = risk_model.fit_no_show_model(enc, pat, pay, _date(train_from), _date(test_from), _date(snapshot))
-    return risk_model.score_scheduled(model, enc, pat, pay, _date(snapshot))
+    model = risk_model.fit_no_show_model(*tables, _date(train_from), _date(test_from), _date(snapshot))
+    return risk_model.score_scheduled(model, *tables, _date(snapshot))
+
+
+def no_show_model_evaluation(spark, tables_dir, train_from: str = "2026-01-01", test_from: str = "2026-05-01",
+                             snapshot: str = "2026-08-11"):
+    """Held-out quality of the no-show model on the snapshot that was repaired at the source."""
+    from caregrid.plans import risk_model, staging
+    apply_runtime_conf(spark)
+    t = TableFolder(spark, tables_dir)
+    names = {"encounters": "clean_encounters", "patients": "clean_patients", "payers": "payers", "providers": "providers"}
+    tables = [staging.STAGING[entity](t[name]) for entity, name in names.items()]
+    work_root(spark)
+    model = risk_model.fit_no_show_model(*tables, _date(train_from), _date(test_from), _date(snapshot))
+    return risk_model.evaluate_no_show_model(model, *tables, _date(test_from), _date(snapshot))
 
 
 # timeliness -------------------------------------------------------------------

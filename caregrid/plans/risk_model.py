@@ -13,8 +13,10 @@ aggregates, never per-row Python:
 * smoothed no-show rate of the patient, of the provider and of the clinic in
   the feature period;
 * number of the patient's visits in the feature period;
-* session type, scheduled minutes, weekday and hour of the visit;
-* patient age at the visit and the payer type of the encounter's payer.
+* session type, scheduled minutes, weekday and hour of the visit, the last two
+  as categories, since late afternoons and Mondays stand out;
+* patient age at the visit, also as a band of three years, the provider's
+  specialty and the payer type of the encounter's payer.
 
 Per-key rates are joined back with a skew-proof lookup join (the shared
 walk-in record holds a tenth of all visits).  The model is Spark ML logistic
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from caregrid.operators.joins import broadcast_if_small, hot_keys, lookup_join
 
 PRIOR_WEIGHT = 5.0
+AGE_BAND_YEARS, LAST_AGE_BAND = 3, 10
 RATE_KEYS = ["patient_id", "provider_id", "clinic_id"]
 
 
@@ -64,9 +67,12 @@ def _rate_features(rows: DataFrame, history: DataFrame, base_rate: F.Column,
     return out
 
 
-def feature_frame(rows: DataFrame, history: DataFrame, patients: DataFrame, payers: DataFrame,
+def feature_frame(rows: DataFrame, history: DataFrame, patients: DataFrame, payers: DataFrame, providers: DataFrame,
                   hot_key_rows: int | None = 250_000) -> DataFrame:
-    """Features of ``rows`` computed from the labelled ``history`` (an earlier period)."""
+    """Features of ``rows`` computed from the labelled ``history`` (an earlier period).
+
+    Unknown times, ages, providers and payers are categories of their own.
+    """
     # Hot keys are found once on the incoming rows, not on the progressively joined frame.
     hot = {k: hot_keys(rows, k, hot_key_rows) if hot_key_rows else None for k in RATE_KEYS}
     r = rows.withColumn("_base", history.agg(F.avg("label")).scalar())
@@ -74,6 +80,8 @@ def feature_frame(rows: DataFrame, history: DataFrame, patients: DataFrame, paye
     birth = patients.groupBy("patient_id").agg(F.min("birth_date").alias("_birth"))
     r = lookup_join(r, birth, "patient_id", "left", hot=hot["patient_id"],
                     salt_by=["encounter_id"])
+    skills = providers.groupBy("provider_id").agg(F.min("specialty").alias("_specialty"))
+    r = lookup_join(r, skills, "provider_id", "left", hot=hot["provider_id"], salt_by=["encounter_id"])
     pay = broadcast_if_small(payers.select("payer_id", "payer_type").dropDuplicates(["payer_id"]))
     r = r.join(pay, "payer_id", "left")
     age = F.months_between(F.col("start_ts").cast("date"), F.col("_birth")) / F.lit(12.0)
@@ -81,30 +89,32 @@ def feature_frame(rows: DataFrame, history: DataFrame, patients: DataFrame, paye
         "*",
         F.coalesce(F.when(age >= 0, age), F.lit(-1.0)).alias("age_years"),
         F.coalesce(F.col("scheduled_duration_minutes"), F.lit(0)).cast("double").alias("minutes"),
-        (F.dayofweek("start_ts") - 1).cast("double").alias("weekday"),
-        F.hour("start_ts").cast("double").alias("hour"),
+        F.when(age >= 0, F.least(F.floor(age / AGE_BAND_YEARS), F.lit(LAST_AGE_BAND - 1))).otherwise(LAST_AGE_BAND)
+        .cast("double").alias("age_band"),
+        F.coalesce(F.dayofweek("start_ts") - 1, F.lit(7)).cast("double").alias("weekday"),
+        F.coalesce(F.hour("start_ts"), F.lit(24)).cast("double").alias("hour"),
+        F.coalesce(F.col("_specialty"), F.lit("unknown")).alias("specialty"),
         F.coalesce(F.col("session_type"), F.lit("unknown")).alias("session"),
         F.coalesce(F.col("payer_type"), F.lit("unknown")).alias("payer_kind"),
-    ).drop("_base", "_birth")
+    ).drop("_base", "_birth", "_specialty")
 
 
 def _pipeline() -> Pipeline:
-    cats = ["session", "payer_kind"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
-                        handleInvalid="keep")
-    nums = [f"{k}_rate" for k in RATE_KEYS] + ["patient_id_visits", "age_years", "minutes", "weekday", "hour"]
-    vec = VectorAssembler(inputCols=nums + [f"{c}_vec" for c in cats], outputCol="features",
-                          handleInvalid="keep")
+    names, codes = ["session", "payer_kind", "specialty"], ["weekday", "hour", "age_band"]
+    idx = StringIndexer(inputCols=names, outputCols=[f"{c}_idx" for c in names], handleInvalid="keep")
+    vectors = [f"{c}_vec" for c in names + codes]
+    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in names] + codes, outputCols=vectors, handleInvalid="keep")
+    nums = [f"{k}_rate" for k in RATE_KEYS] + ["patient_id_visits", "age_years", "minutes"]
+    vec = VectorAssembler(inputCols=nums + vectors, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def _day() -> F.Column:
     return F.col("start_ts").cast("date")
 
 
-def fit_no_show_model(stg_encounters: DataFrame, stg_patients: DataFrame, stg_payers: DataFrame,
+def fit_no_show_model(stg_encounters: DataFrame, stg_patients: DataFrame, stg_payers: DataFrame, stg_providers: DataFrame,
                       train_from: dt.date, test_from: dt.date, snapshot: dt.date,
                       hot_key_rows: int | None = 250_000) -> PipelineModel:
     """Fit on visits in [train_from, test_from) with features from visits before ``train_from``.
@@ -116,12 +126,12 @@ def fit_no_show_model(stg_encounters: DataFrame, stg_patients: DataFrame, stg_pa
     labelled = labelled_encounters(stg_encounters, snapshot)
     train_rows = labelled.where((_day() >= F.lit(train_from)) & (_day() < F.lit(test_from)))
     train = feature_frame(train_rows, labelled.where(_day() < F.lit(train_from)), stg_patients, stg_payers,
-                          hot_key_rows).checkpoint(eager=True)
+                          stg_providers, hot_key_rows).checkpoint(eager=True)
     return _pipeline().fit(train)
 
 
 def evaluate_no_show_model(model: PipelineModel, stg_encounters: DataFrame, stg_patients: DataFrame,
-                           stg_payers: DataFrame, test_from: dt.date, snapshot: dt.date,
+                           stg_payers: DataFrame, stg_providers: DataFrame, test_from: dt.date, snapshot: dt.date,
                            hot_key_rows: int | None = 250_000) -> DataFrame:
     """Held-out metrics on visits from ``test_from`` to the snapshot (features from before ``test_from``):
     one row with rows, observed no-show rate, mean predicted probability, log loss of the model and of
@@ -130,7 +140,7 @@ def evaluate_no_show_model(model: PipelineModel, stg_encounters: DataFrame, stg_
     labelled = labelled_encounters(stg_encounters, snapshot)
     history = labelled.where(_day() < F.lit(test_from))
     test = model.transform(feature_frame(labelled.where(_day() >= F.lit(test_from)), history, stg_patients,
-                                         stg_payers, hot_key_rows))
+                                         stg_payers, stg_providers, hot_key_rows)).checkpoint()
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
     b = F.least(F.greatest(history.agg(F.avg("label")).scalar(), F.lit(1e-9)), F.lit(1 - 1e-9))
     y = F.col("label")
@@ -146,14 +156,14 @@ def evaluate_no_show_model(model: PipelineModel, stg_encounters: DataFrame, stg_
 
 
 def score_scheduled(model: PipelineModel, stg_encounters: DataFrame, stg_patients: DataFrame,
-                    stg_payers: DataFrame, snapshot: dt.date, hot_key_rows: int | None = 250_000) -> DataFrame:
+                    stg_payers: DataFrame, stg_providers: DataFrame, snapshot: dt.date, hot_key_rows: int | None = 250_000) -> DataFrame:
     """No-show probability of every encounter still ahead: scheduled, or dated after the snapshot and not called off."""
     history = labelled_encounters(stg_encounters, snapshot)
     upcoming = stg_encounters.where((_outcome() == "scheduled")
                                     | ((F.col("start_ts").cast("date") > F.lit(snapshot))
                                        & ~F.coalesce(_outcome(), F.lit("")).isin("cancelled", "rescheduled")))
     scored = model.transform(feature_frame(upcoming.withColumn("label", F.lit(0.0)), history, stg_patients,
-                                           stg_payers, hot_key_rows))
+                                           stg_payers, stg_providers, hot_key_rows))
     return probability_of_no_show(scored)
 
 
