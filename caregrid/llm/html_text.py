@@ -3,7 +3,9 @@
 Every element of a page gets a density: its characters per tag, lowered the
 more of them are links.  The element whose children have the largest sum of
 densities holds the article; the thinnest element on the way from there to the
-body sets the threshold for further parts beside it.
+body sets the threshold for further parts beside it.  Tags only ever add text:
+all of an <article> or <main> around the densest part belongs to it, and so does
+every other <article> that is not mostly links.
 """
 
 from __future__ import annotations
@@ -143,8 +145,8 @@ class Page(HTMLParser):
         if self.is_link[node]:
             self.own_links[node] += size
 
-    def densities(self) -> tuple[list[float], list[float]]:
-        """Composite density of every element, and the sum of its children's."""
+    def densities(self) -> tuple[list[float], list[float], list[bool]]:
+        """Composite density of every element, the sum of its children's, and whether it is mostly links."""
         n = len(self.tag)
         chars, links = self.own_chars[:], self.own_links[:]
         tags, link_tags = [1] * n, [int(x) for x in self.is_link]
@@ -163,24 +165,23 @@ class Page(HTMLParser):
                 density[i] = chars[i] / tags[i] * max(log(max(ratio, 1)) / max(log(base), 1), 0)
             if i:
                 total[self.parent[i]] += density[i]
-        return density, total
+        return density, total, [2 * linked > size for linked, size in zip(links, chars)]
 
     def article(self) -> list[tuple[int, int]]:
         """Ranges of element numbers that hold the main text."""
-        density, total = self.densities()
+        density, total, mostly_links = self.densities()
         best = max(range(len(total)), key=total.__getitem__)
         if not total[best]:
             return [(0, self.last[0])]
         path = [best]
         while path[-1]:
             path.append(self.parent[path[-1]])
-        whole = [n for n in path if self.tag[n] == "article"] or [n for n in path if self.tag[n] == "main"]
-        if whole:
-            return [(whole[-1], self.last[whole[-1]])]
         least = min(density[n] for n in path if n or len(path) == 1)
-        on_path, above = set(path), set(path[1:])
-        beside = [n for n in range(1, len(total)) if self.parent[n] in above and n not in on_path and density[n] >= least]
-        return [(n, self.last[n]) for n in (best, *beside)]
+        whole = max((i for i, n in enumerate(path) if self.tag[n] in ("article", "main")), default=0)
+        on_path, above = set(path), set(path[whole + 1:])
+        beside = [n for n in range(1, len(total)) if n not in on_path and density[n]
+                  and (self.parent[n] in above and density[n] >= least or self.tag[n] == "article" and not mostly_links[n])]
+        return [(n, self.last[n]) for n in (path[whole], *beside)]
 
     def text(self) -> str:
         """The article's blocks, one per line."""

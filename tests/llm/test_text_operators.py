@@ -175,6 +175,19 @@ def test_page_text():
     assert [html_text.page_text(p) for p in (None, "", "<nav>a</nav>", "plain", "<p>a<br>b</p><")] == ["", "", "", "plain", "a b\n<"]
 
 
+def test_story_beside_the_densest_article():
+    # Made-up pages whose story goes on outside the <article> with most text.
+    long, short = "<p>A long part of the story, with much to read in it.</p>" * 3, "<p>It ends here.</p>"
+    told = ["A long part of the story, with much to read in it."] * 3 + ["It ends here."]
+    teaser = "<article><a href=/x><h2>Another story</h2></a></article>"
+    for page in (f"<article>{long}</article><article>{short}</article>{teaser}",
+                 f"<div><article>{long}</article></div><div><article>{short}</article></div>",
+                 f"<main><article>{long}</article>{short}</main>"):
+        assert html_text.page_text(f"<body>{page}</body>").split("\n") == told, page
+    beside = f"<body><ul><li><a href=/>Home</a></ul><article>{long}</article><p>{told[0]}</p></body>"
+    assert html_text.page_text(beside).split("\n") == told[:3] + told[:1]
+
+
 def test_malformed_pages():
     # Made-up markup that no browser would refuse.
     pages = {"<p>a<![foo[x]]>b": "ab", "<p>a<![ >b": "ab", "<p>a<!-- b": "a", "<p>a<![CDATA[b]]>c": "ac", "</p></b>a": "a"}
