@@ -42,22 +42,59 @@ def text_terms(text: str | None) -> np.ndarray:
     return np.unique(np.fromiter((t for w in words for t in word_terms(w)), dtype=np.int32))
 
 
-def informative_terms(sample: DataFrame, size: int) -> np.ndarray:
-    """The ``size`` buckets whose document frequency differs most between the labels.
+def candidate_terms(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` buckets whose document frequency differs most between the labels, and the ``size`` most frequent.
 
     ``sample`` has ``terms`` and ``label``.  Buckets seen in fewer than three
-    documents, or with a difference that chance explains, are left out.
+    documents are left out, and from the first list those with a difference
+    that chance explains.
     """
     n, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if ones in (0, n):
-        return np.empty(0, dtype=np.int32)
+        return np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int32)
     seen = (sample.select(F.explode("terms").alias("term"), "label").groupBy("term")
             .agg(F.count("*").alias("n"), F.sum("label").alias("ones")).where(F.col("n") >= 3))
     rate = (F.col("n") + 1) / (n + 2)
     z = (F.abs(F.col("ones") / ones - (F.col("n") - F.col("ones")) / (n - ones))
          / F.sqrt(rate * (1 - rate) * (1 / ones + 1 / (n - ones))))
-    best = seen.select("term", z.alias("z")).where(F.col("z") > 2).orderBy(F.desc("z"), "term").limit(size)
-    return np.sort(np.array([r.term for r in best.collect()], dtype=np.int32))
+    seen = seen.select("term", "n", z.alias("z")).persist()
+    best = seen.where(F.col("z") > 2).orderBy(F.desc("z"), "term").limit(size)
+    found = [np.sort(np.array([r.term for r in terms.select("term").collect()], dtype=np.int32))
+             for terms in (best, seen.orderBy(F.desc("n"), "term").limit(size))]
+    seen.unpersist()
+    return found[0], found[1]
+
+
+def paired_terms(rows: list[np.ndarray], labels: np.ndarray, size: int, block: int = 1_024) -> np.ndarray:
+    """Which of ``size`` terms tell the label together with another one.
+
+    ``rows`` lists each document's terms.  A pair tells if the label goes with
+    the product of both terms' deviations from their means, which is zero for
+    terms that tell only by themselves, further than chance would take any of
+    the pairs (Bernstein's bound).
+    """
+    n, order = len(rows), np.argsort(labels, kind="stable")
+    ones = int(labels.sum())
+    share = ones / max(n, 1)
+    has = np.zeros((n, size), dtype=bool)
+    for at, i in enumerate(order):
+        has[at, rows[i]] = True
+    seen, toxic = has.sum(0), has[n - ones:].sum(0)
+    mean, pull = seen / max(n, 1), toxic - share * seen
+    a, b = 1 - 2 * mean, mean ** 2
+    least, telling = np.log(100 * max(size, 1) ** 2), np.zeros(size, dtype=bool)
+    for i in range(0, size, block):
+        left, x = slice(i, i + block), has[:, i:i + block].astype(np.float32)
+        for j in range(i, size, block):
+            right, y = slice(j, j + block), has[:, j:j + block].astype(np.float32)
+            clean, both = x[:n - ones].T @ y[:n - ones], x[n - ones:].T @ y[n - ones:]
+            moved = np.abs((1 - share) * both - share * clean - np.outer(pull[left], mean[right]) - np.outer(mean[left], pull[right]))
+            spread = share * (1 - share) * (np.outer(a[left], a[right]) * (clean + both) + np.outer(a[left] * seen[left], b[right])
+                                            + np.outer(b[left], a[right] * seen[right]) + n * np.outer(b[left], b[right]))
+            tells = moved ** 2 > 2 * least * (spread + moved / 3) + 1e-3
+            telling[left] |= tells.any(1)
+            telling[right] |= tells.any(0)
+    return np.flatnonzero(telling)
 
 
 @dataclass
@@ -139,8 +176,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     """Learn from at most ``max_rows`` labelled documents of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``usable`` is the condition under
-    which a label may be seen.  Only the ``max_terms`` most telling terms and
-    the documents' places in their list reach the driver.
+    which a label may be seen.  The machine uses the ``max_terms`` terms that
+    tell most by themselves, and those of the ``max_terms`` most frequent ones
+    that tell in pairs.  Only these candidates and the documents' places in
+    their list reach the driver.
     """
     ship_package(docs.sparkSession)
 
@@ -150,15 +189,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
 
     @F.pandas_udf("array<int>")
     def places(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: np.searchsorted(kept, np.intersect1d(t, kept)))
+        spans = terms.map(lambda t: (np.searchsorted(candidates, t), np.searchsorted(candidates, t, "right")))
+        return spans.map(lambda at: at[0][at[1] > at[0]])
 
     sample = labelled_sample(docs, labels, "toxic", max_rows, usable)
     sample = write_table(sample.select("doc_id", "label", terms_of("text").alias("terms")),
                          run_folder(docs.sparkSession, "toxicity"))
-    kept = informative_terms(sample, max_terms)
+    single, frequent = candidate_terms(sample, max_terms)
+    candidates = np.union1d(single, frequent)
     found = sample.orderBy("doc_id").select(places("terms").alias("places"), "label").toPandas()
-    return train_machine(kept, [np.asarray(p, dtype=np.int64) for p in found["places"]],
-                         found["label"].to_numpy(dtype=np.int64), base_rate(labels, "toxic", usable))
+    rows, truth = [np.asarray(p, dtype=np.int64) for p in found["places"]], found["label"].to_numpy(dtype=np.int64)
+    is_frequent, used = np.isin(candidates, frequent), np.isin(candidates, single)
+    rank = np.cumsum(is_frequent) - 1
+    used[np.flatnonzero(is_frequent)[paired_terms([rank[p[is_frequent[p]]] for p in rows], truth, len(frequent))]] = True
+    rank = np.cumsum(used) - 1
+    return train_machine(candidates[used], [rank[p[used[p]]] for p in rows], truth, base_rate(labels, "toxic", usable))
 
 
 def toxicity_score(spark, machine: FactorizationMachine, text: Column) -> Column:

@@ -238,6 +238,9 @@ def test_machine_learns_a_pair_of_terms(spark):
     found = [np.flatnonzero(np.isin(terms, toxicity.text_terms(t))) for _, t, _ in rows]
     machine = toxicity.train_machine(terms, found, np.array([y for *_, y in rows]), 0.5, epochs=60)
     assert ((machine.scores([t for _, t, _ in rows]) >= 0.5) == [y for *_, y in rows]).mean() > 0.98
+    fitted = toxicity.fit_toxicity(docs, docs, F.col("doc_id") % 4 != 0)
+    unseen = [(t, y) for i, t, y in rows if i % 4 == 0]
+    assert ((fitted.scores([t for t, _ in unseen]) >= 0.5) == [y for _, y in unseen]).mean() > 0.95
     both = docs.withColumn("toxic", (F.col("text").contains("blorp") & F.col("text").contains("zanth")).cast("int"))
     fitted = toxicity.fit_toxicity(both, both, F.col("doc_id") % 4 != 0)
     scored = both.where("doc_id % 4 = 0").select("toxic", toxicity.toxicity_score(spark, fitted, F.col("text")).alias("s")).collect()
