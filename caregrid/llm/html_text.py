@@ -6,6 +6,9 @@ densities holds the article; the thinnest element on the way from there to the
 body sets the threshold for further parts beside it.  Tags only ever add text:
 all of an <article> or <main> around the densest part belongs to it, and so does
 every other <article> that is not mostly links.
+
+Elements whose tag or name says that they stand beside the article are left out,
+unless they hold the densest text of the page.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section
     summary table tbody td tfoot th thead tr ul""".split())
-#: Elements that never hold article text.
-ASIDE = frozenset("""applet aside audio button canvas datalist dialog embed footer form frame frameset head iframe
-    input math menu nav noscript object script select style svg template textarea title video""".split())
+#: Elements whose content is not shown as text of the page.
+UNREAD = frozenset("""applet audio button canvas datalist dialog embed frame frameset iframe input math noscript object
+    script select style svg template textarea title video""".split())
+#: Elements that stand beside the article.
+ASIDE = frozenset("aside footer form menu nav".split())
 ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in a class or id that mark an element as something beside the article.
 ASIDE_NAMES = re.compile(
@@ -56,6 +61,7 @@ class Page(HTMLParser):
         self.tag, self.parent, self.last = ["html"], [0], [0]
         self.own_chars, self.own_links, self.is_link = [0], [0], [False]
         self.open, self.skipped = [0], 0
+        self.asides: dict[int, set[str]] = {}
         self.n_open: Counter[str] = Counter()
         self.pieces: list[tuple[int, str | None]] = []
         self.feed(html)
@@ -86,15 +92,22 @@ class Page(HTMLParser):
         end = super().parse_comment(i, report)
         return len(self.rawdata) if end < 0 else end
 
-    def is_aside(self, tag: str, attrs: list) -> bool:
-        if tag in ASIDE or tag == "header" and not any(self.tag[n] in ("article", "main") for n in self.open):
-            return True
-        if not attrs or tag in ("html", "body", "main"):
-            return False
-        given = {k: v or "" for k, v in attrs}
-        return ("hidden" in given or given.get("aria-hidden") == "true" or given.get("role", "").lower() in ASIDE_ROLES
-                or "display:none" in given.get("style", "").replace(" ", "").lower()
-                or bool(ASIDE_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}")))
+    def classify(self, node: int, tag: str, attrs: list) -> None:
+        """Skip an element that is not shown; note one marked as an aside, with the names that mark it."""
+        if tag in UNREAD:
+            self.skipped = node
+            return
+        named = {} if tag in ("html", "body", "main") else {k: v or "" for k, v in attrs}
+        if ("hidden" in named or named.get("aria-hidden") == "true"
+                or "display:none" in named.get("style", "").replace(" ", "").lower()):
+            self.skipped = node
+            return
+        names = f"{named.get('class', '')} {named.get('id', '')}"
+        if ASIDE_NAMES.search(names):
+            self.asides[node] = {name for name in names.split() if ASIDE_NAMES.search(name)}
+        elif (tag in ASIDE or tag == "header" and not (self.n_open["article"] or self.n_open["main"])
+              or named.get("role", "").lower() in ASIDE_ROLES):
+            self.asides[node] = set()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -120,8 +133,8 @@ class Page(HTMLParser):
             self.pieces.append((node, None))
         self.open.append(node)
         self.n_open[tag] += 1
-        if not self.skipped and self.is_aside(tag, attrs):
-            self.skipped = node
+        if not self.skipped:
+            self.classify(node, tag, attrs)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -145,10 +158,37 @@ class Page(HTMLParser):
         if self.is_link[node]:
             self.own_links[node] += size
 
-    def densities(self) -> tuple[list[float], list[float], list[bool]]:
-        """Composite density of every element, the sum of its children's, and whether it is mostly links."""
+    def left_out(self, opened: set[int]) -> bytearray:
+        """1 for every element inside an aside that is not ``opened``."""
+        out = bytearray(len(self.tag))
+        for node in self.asides.keys() - opened:
+            out[node] = 1
+        for node in range(1, len(out)):
+            out[node] |= out[self.parent[node]]
+        return out
+
+    def wrappers(self) -> set[int]:
+        """Asides around the densest text of the page, and those that share a marking name with them."""
+        if not self.asides:
+            return set()
+        _, total, chars, _ = self.densities(bytearray(len(self.tag)))
+        node = tip = max(range(len(total)), key=total.__getitem__)
+        path = {node}
+        while node:
+            node = self.parent[node]
+            path.add(node)
+        for node in range(tip + 1, self.last[tip] + 1):  # down to where most of the text stands
+            if self.parent[node] == tip and 2 * chars[node] > chars[tip] and (self.tag[node] == "form" or self.tag[node] not in ASIDE):
+                tip = node
+                path.add(node)
+        opened = path & self.asides.keys()
+        names = set().union(*(self.asides[n] for n in opened))
+        return opened | {n for n, given in self.asides.items() if given & names}
+
+    def densities(self, left_out: bytearray) -> tuple[list[float], list[float], list[int], list[int]]:
+        """Composite density of every element, the sum of its children's, its characters and those in links."""
         n = len(self.tag)
-        chars, links = self.own_chars[:], self.own_links[:]
+        chars, links = ([0 if out else size for size, out in zip(own, left_out)] for own in (self.own_chars, self.own_links))
         tags, link_tags = [1] * n, [int(x) for x in self.is_link]
         for i in range(n - 1, 0, -1):
             up = self.parent[i]
@@ -165,11 +205,11 @@ class Page(HTMLParser):
                 density[i] = chars[i] / tags[i] * max(log(max(ratio, 1)) / max(log(base), 1), 0)
             if i:
                 total[self.parent[i]] += density[i]
-        return density, total, [2 * linked > size for linked, size in zip(links, chars)]
+        return density, total, chars, links
 
-    def article(self) -> list[tuple[int, int]]:
+    def article(self, left_out: bytearray) -> list[tuple[int, int]]:
         """Ranges of element numbers that hold the main text."""
-        density, total, mostly_links = self.densities()
+        density, total, chars, links = self.densities(left_out)
         best = max(range(len(total)), key=total.__getitem__)
         if not total[best]:
             return [(0, self.last[0])]
@@ -180,14 +220,19 @@ class Page(HTMLParser):
         whole = max((i for i, n in enumerate(path) if self.tag[n] in ("article", "main")), default=0)
         on_path, above = set(path), set(path[whole + 1:])
         beside = [n for n in range(1, len(total)) if n not in on_path and density[n]
-                  and (self.parent[n] in above and density[n] >= least or self.tag[n] == "article" and not mostly_links[n])]
+                  and (self.parent[n] in above and density[n] >= least or self.tag[n] == "article" and 2 * links[n] <= chars[n])]
         return [(n, self.last[n]) for n in (path[whole], *beside)]
 
     def text(self) -> str:
         """The article's blocks, one per line."""
         inside, blocks, run = bytearray(len(self.tag)), [], []
-        for first, last in self.article():
-            inside[first:last + 1] = b"\1" * (last + 1 - first)
+        opened = self.wrappers()
+        for left_out in [self.left_out(set()), *([self.left_out(opened)] if opened else [])]:
+            done = 0
+            for first, last in sorted(self.article(left_out)):
+                for node in range(max(first, done), last + 1):
+                    inside[node] |= not left_out[node]
+                done = max(done, last + 1)
         for node, piece in [*self.pieces, (0, None)]:
             if piece is None:
                 if run and (block := " ".join("".join(run).split())):

@@ -188,6 +188,19 @@ def test_story_beside_the_densest_article():
     assert html_text.page_text(beside).split("\n") == told[:3] + told[:1]
 
 
+def test_story_inside_an_element_named_like_an_aside():
+    # Made-up pages whose story stands in a form, or in elements with names of layout boxes.
+    told = ["A long part of the story, with much to read in it."] * 3
+    story, nav = "".join(f"<p>{t}</p>" for t in told), "<nav><a href=/>Home</a></nav>"
+    widget = "<div class='elementor-widget elementor-widget-{}'>{}</div>"
+    for page in (f"<form>{nav}<div>{story}</div><div class=share>Share</div></form>",
+                 f"<form>{nav}{'<br><hr>'.join(told)}</form>",
+                 f"{nav}<div class=layout-sidebar-right><div>{story}</div><div class=sidebar><p>More</p></div></div>",
+                 f"<main>{widget.format('text-editor', story[:len(story) // 3 * 2])}{widget.format('text', story[len(story) // 3 * 2:])}</main>",
+                 f"<head><title>T</title><body>{nav}{story}"):
+        assert html_text.page_text(page).split("\n") == told, page
+
+
 def test_malformed_pages():
     # Made-up markup that no browser would refuse.
     pages = {"<p>a<![foo[x]]>b": "ab", "<p>a<![ >b": "ab", "<p>a<!-- b": "a", "<p>a<![CDATA[b]]>c": "ac", "</p></b>a": "a"}
@@ -202,6 +215,7 @@ def test_deeply_nested_pages():
     # Made-up pages; work must not grow with the square of the depth.
     assert html_text.page_text("<div>" * 50_000 + "deep") == "deep"
     assert html_text.page_text("<b>x" * 50_000 + "</i>" * 50_000) == "x" * 50_000
+    assert html_text.page_text("<p>Long enough to be read</p>" * 9 + "<article>x" * 50_000).endswith("x\nx")
 
 
 def test_shared_lines(spark):
