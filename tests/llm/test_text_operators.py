@@ -239,6 +239,21 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 20 and vector_search.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_most_neighbours_are_found_without_visiting_all(spark):
+    rng = np.random.default_rng(12)
+    x = 0.3 * rng.normal(size=(10, 64))[rng.integers(0, 10, 2_000)] + rng.normal(size=(2_000, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=10, least_visited=10).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    true = set()
+    for q in range(0, 2_000, 20):
+        far = ((x - x[q]) ** 2).sum(1)
+        far[q] = np.inf
+        true |= {(q, int(i)) for i in np.argsort(far)[:10]}
+    recall = len(found & true) / len(true)
+    assert len(found) == len(true) and 0.9 <= recall < 1, recall  # below 1: the search did stop early
+
+
 def test_machine_learns_a_pair_of_terms(spark):
     rng = random.Random(8)
     rows = []
