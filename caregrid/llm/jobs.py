@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import boilerplate, decontamination, html_text, mixing, near_duplicates, quality, sharding, toxicity, vector_search
+from caregrid.llm import (boilerplate, decontamination, html_text, mixing, near_duplicates, quality, sharding, token_counts,
+                          toxicity, vector_search)
 from caregrid.llm.sampling import id_fold
 from caregrid.sources.tables import TableFolder
 
@@ -72,3 +75,15 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = t["documents"].select("doc_id", decontamination.contamination(spark, scanner, F.col("text")).alias("found"))
     return found.select("doc_id", *[f"found.{c}" for c in
                                     ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")])
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, context: int = 1_024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a model's context.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR`` unless another file is given.
+    """
+    docs = TableFolder(spark, tables_dir)["documents"]
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counts.token_count(docs, "text", path).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > context)
