@@ -192,6 +192,13 @@ def care_and_referrals_by_language_quarter(spark, tables_dir):
     return comparisons.care_and_referrals_by_language_quarter(_wh(spark, tables_dir))
 
 
+def measures_by_patient_and_calendar(spark, tables_dir, languages: tuple[str, ...] = ("Spanish", "Somali", "Hmong"),
+                                     weekdays: tuple[int, int] = (1, 5)):
+    """Weekday attendance and referrals of patients who speak selected languages, by the patient's state and day."""
+    from caregrid.plans import comparisons
+    return comparisons.measures_by_patient_and_calendar(_wh(spark, tables_dir), list(languages), weekdays)
+
+
 def clinic_weekly_capacity(spark, tables_dir, first_week: str = "2025-08-11", weeks: int = 52):
     from caregrid.plans import comparisons
     return comparisons.clinic_weekly_capacity(_wh(spark, tables_dir), _date(first_week), weeks)
@@ -301,7 +308,7 @@ def mart_checks_report(spark, tables_dir, ingest_date: str = SNAPSHOT_DATE):
     """Check the built models and write the JSON report; publish them only on a pass.  Returns the verdict row."""
     from caregrid.plans import pipeline
     return pipeline.check_and_publish(spark, _wh(spark, tables_dir), run_folder(spark, "mart_checks_report"),
-                                      _date(ingest_date))
+                                      _date(ingest_date), database="checked_marts")
 
 
 def staging_quarantine(spark, tables_dir):

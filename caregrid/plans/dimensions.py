@@ -40,20 +40,19 @@ def dim_patient(stg_history: DataFrame, stg_patients: DataFrame) -> DataFrame:
                     "h.effective_from", "h.effective_to", "h.is_current"))
 
 
-def calendar(days: DataFrame, day_col: str = "date_key") -> DataFrame:
-    """Calendar attributes for a column of dates."""
-    d = F.col(day_col)
-    return days.select(
-        d.alias("date_key"),
-        F.year(d).alias("year"),
-        F.quarter(d).alias("quarter"),
-        F.month(d).alias("month_number"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        month_start(d).alias("month_start"),
-        F.weekofyear(d).alias("week_number"),
-        (F.dayofweek(d) - 1).alias("day_of_week_number"),
-        F.date_format(d, "EEEE").alias("day_name"),
-    )
+def calendar_attributes(day: str) -> dict[str, F.Column]:
+    """Calendar attributes of a date column, by name; they need no range of days."""
+    d = F.col(day)
+    return {
+        "year": F.year(d),
+        "quarter": F.quarter(d),
+        "month_number": F.month(d),
+        "month_name": F.date_format(d, "MMMM"),
+        "month_start": month_start(d),
+        "week_number": F.weekofyear(d),
+        "day_of_week_number": F.dayofweek(d) - 1,
+        "day_name": F.date_format(d, "EEEE"),
+    }
 
 
 def dim_date(stg_encounters: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def dim_date(stg_encounters: DataFrame) -> DataFrame:
                                 F.max(F.col("start_ts").cast("date")).alias("hi"))
     days = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date_key"))
-    return calendar(days)
+    return days.select("date_key", *[c.alias(name) for name, c in calendar_attributes("date_key").items()])
 
 
 # SQL text of the dimensions (second-engine restatement used by the tests).

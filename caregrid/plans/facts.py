@@ -32,13 +32,13 @@ def claim_rollup_aggregates() -> list:
     ]
 
 
-def fact_claim_rollup(stg_claims: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def fact_claim_rollup(stg_claims: DataFrame) -> DataFrame:
     """The roll-up columns the encounter fact uses: amounts, status and count.
 
     The result ends in its aggregate, so the planner knows it has one row per
     group and drops the claims altogether from queries that use none of them.
     """
-    return stg_claims.groupBy(*group_cols, "encounter_id").agg(
+    return stg_claims.groupBy("encounter_id").agg(
         to_money(F.sum("billed_amount")).alias("billed_amount"),
         to_money(F.sum("allowed_amount")).alias("allowed_amount"),
         to_money(F.sum("reimbursement_amount")).alias("reimbursement_amount"),
@@ -112,18 +112,17 @@ def encounter_base(stg_encounters: DataFrame, dim_patient: DataFrame, dim_provid
                     "scheduled_duration_minutes", "base_encounter_cost", *context))
 
 
-def attach_claims(base: DataFrame, claims_rollup: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Left-join the claim roll-up (on encounter id plus ``keys``) and apply the fact formulas."""
-    cond = F.col("e.encounter_id") == F.col("c.encounter_id")
-    for k in keys:
-        cond = cond & (F.col(f"e.{k}") == F.col(f"c.{k}"))
-    joined = base.alias("e").join(claims_rollup.alias("c"), cond, "left")
+def attach_claims(base: DataFrame, claims_rollup: DataFrame, context: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join the claim roll-up on encounter id and apply the fact formulas.
+
+    ``context`` names further columns of ``base`` to keep behind those of the fact.
+    """
+    joined = base.alias("e").join(claims_rollup.alias("c"), F.col("e.encounter_id") == F.col("c.encounter_id"), "left")
     return joined.select(
-        *[F.col(f"e.{k}") for k in keys],
         surrogate_key(F.col("e.encounter_id")).alias("encounter_key"),
         F.col("e.encounter_id"), "e.patient_key", "e.provider_key", "e.clinic_key", "e.payer_key",
         "e.encounter_date_key", "e.start_ts", "e.end_ts", "e.session_type", "e.encounter_status",
-        "e.scheduled_duration_minutes", *encounter_measures(joined))
+        "e.scheduled_duration_minutes", *encounter_measures(joined), *[F.col(f"e.{c}") for c in context])
 
 
 def fct_referrals(stg_referrals: DataFrame, dim_patient: DataFrame, dim_clinic: DataFrame,

@@ -51,11 +51,10 @@ def mart_payer_financials_monthly(fct: DataFrame, dim_payer: DataFrame) -> DataF
                     "denial_rate"))
 
 
-def payer_month_totals(fct: DataFrame, extra_keys: list | None = None) -> DataFrame:
+def payer_month_totals(fct: DataFrame) -> DataFrame:
     """Encounters, exact money sums and the rounded denial rate per month and payer."""
     cs = F.col("claim_status")
-    keys = list(extra_keys or []) + [month_start("encounter_date_key").alias("month_start"), "payer_key"]
-    return (fct.groupBy(*keys)
+    return (fct.groupBy(month_start("encounter_date_key").alias("month_start"), "payer_key")
             .agg(F.count(F.lit(1)).alias("encounter_count"),
                  *[to_total_money(F.sum(m)).alias(m) for m in
                    ("billed_amount", "allowed_amount", "reimbursement_amount", "outstanding_amount")],

@@ -99,7 +99,10 @@ def star_query(fact: DataFrame, catalog: dict[str, Additive | Derived], measures
 
     ``by`` names fact columns, derived fact columns given in ``fact_columns``
     (e.g. ``month_start``) or attributes of the linked dimensions.
-    ``dim_filters`` maps a dimension attribute to a predicate on it.
+    ``dim_filters`` maps an attribute to a predicate on it: one of a linked
+    dimension, or one that the fact carries itself, such as the calendar
+    attributes of its date and those of the patient version it was matched to.
+    Null passes no filter.
     Output columns: ``by`` then ``measures`` in the order asked.
     """
     dims = dims or []
@@ -122,6 +125,9 @@ def star_query(fact: DataFrame, catalog: dict[str, Additive | Derived], measures
     used_dims = [d for d in dims if any(a in by or a in dim_filters for a in d.attributes)]
     f = fact if fact_filter is None else fact.where(fact_filter)
     f = f.select("*", *[c.alias(n) for n, c in fact_columns.items()])
+    for attribute, predicate in dim_filters.items():
+        if attribute not in dim_attrs:
+            f = f.where(predicate)
     fine_keys = [b for b in by if b not in dim_attrs] + [d.fact_key for d in used_dims]
     fine_keys = list(dict.fromkeys(fine_keys))
     reduced = f.groupBy(*fine_keys).agg(*[m.partial().alias(m.name) for m in needed])

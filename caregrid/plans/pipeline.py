@@ -2,12 +2,12 @@
 
 ``ingest_daily_snapshot`` pulls every entity from its paged source into dated
 raw snapshots and writes their manifest last.  ``gated_refresh`` lands a date,
-runs the staging suite, builds all ten models into a fresh run folder, runs
-the mart suite, and only when both suites pass publishes the run (an
-append-only pointer to the run folder, and views ``marts.<table>``) and writes the ``ready_for_refresh``
-marker last.  A failed or interrupted run leaves the published pointer and
-markers exactly as they were, and a rerun of the same date starts in a new
-run folder.  Only check verdicts (one row per suite) reach the driver.
+runs the staging suite, builds all ten models into folders of their own, runs
+the mart suite, and only when both suites pass publishes the run and writes the
+``ready_for_refresh`` marker last.  Publishing is one new file that names the
+run; the views ``<database>.<table>`` look it up, so all ten tables change at
+once.  A failed or interrupted run leaves that file and the markers exactly as
+they were, and a rerun of the same date starts in new folders.  Only check verdicts (one row per suite) reach the driver.
 """
 
 from __future__ import annotations
@@ -53,11 +53,9 @@ def ingest_daily_snapshot(spark: SparkSession, lake_root: str, ingest_date: dt.d
 
 
 def published_run(spark: SparkSession, lake_root: str) -> str | None:
-    """Models folder of the newest published run, or None."""
+    """Id of the newest published run, or None."""
     names = [n for n in lake.list_dirs(spark, f"{lake_root.rstrip('/')}/published") if n.startswith("run=")]
-    if not names:
-        return None
-    return lake.read_text_file(spark, f"{lake_root.rstrip('/')}/published/{names[-1]}/models_path")
+    return names[-1].removeprefix("run=") if names else None
 
 
 def ready_markers(spark: SparkSession, lake_root: str) -> list[str]:
@@ -70,16 +68,21 @@ def check_marts(wh: Warehouse, run_dir: str) -> Row:
     return write_report(suite, f"{run_dir}/reports/mart_checks").first()
 
 
-def publish(spark: SparkSession, lake_root: str, run_id: str, models: str) -> None:
-    """Point readers at the models of a run that passed its checks.
+def publish(spark: SparkSession, lake_root: str, run_id: str, database: str = PUBLISHED_DATABASE) -> None:
+    """Make the models of a run that passed its checks the ones that everybody reads.
 
-    The pointer file is what ``read_published`` follows; the views
-    ``marts.<table>`` serve the same tables by name, each replaced in one step.
+    One small file records the switch.  The views in ``database`` always read
+    the newest recorded run of this lake, so they need no change between runs
+    and never show tables of two runs.  They are stated again each time, which
+    completes a first publication that was stopped between two views.  Give each
+    lake a database of its own; one that served another lake turns to this one.
     """
-    lake.write_text_file(spark, f"{lake_root}/published/run={run_id}/models_path", models)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {PUBLISHED_DATABASE} LOCATION '{lake_root}/{PUBLISHED_DATABASE}'")
+    lake.write_text_file(spark, f"{lake_root}/published/run={run_id}/published", run_id)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{lake_root}/{database}'")
+    newest = f"(SELECT max(CAST(run AS STRING)) FROM text.`{lake_root}/published`)"
     for name in MODEL_TABLES:
-        spark.sql(f"CREATE OR REPLACE VIEW {PUBLISHED_DATABASE}.{name} AS SELECT * FROM parquet.`{models}/{name}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS "
+                  f"SELECT * EXCEPT (run) FROM parquet.`{lake_root}/models/{name}` WHERE run = {newest}")
 
 
 def mark_ready(spark: SparkSession, lake_root: str, run_id: str, ingest_date: dt.date) -> str:
@@ -90,7 +93,8 @@ def mark_ready(spark: SparkSession, lake_root: str, run_id: str, ingest_date: dt
 
 
 def gated_refresh_items(spark: SparkSession, lake_root: str, ingest_date: dt.date,
-                        hot_key_rows: int | None = 250_000, run_id: str | None = None) -> DataFrame:
+                        hot_key_rows: int | None = 250_000, run_id: str | None = None,
+                        database: str = PUBLISHED_DATABASE) -> DataFrame:
     """Run the gated daily refresh for one date; return what each phase did.
 
     One row per (phase, item): the landing tables and the models with their row
@@ -120,50 +124,50 @@ def gated_refresh_items(spark: SparkSession, lake_root: str, ingest_date: dt.dat
         return result()
 
     wh = Warehouse(landed, hot_key_rows=hot_key_rows)
-    models = wh.materialize(f"{run_dir}/models")
+    models = wh.materialize(f"{root}/models", part=f"run={run_id}")
     done["build"] = {name: (table.count(), "pass") for name, table in models.items()}
     verdict = check_marts(wh, run_dir)
     done["mart_checks"] = {"report": (verdict.total_checks, verdict.status)}
     if verdict.status != "pass":
         return result()
 
-    publish(spark, root, run_id, f"{run_dir}/models")
-    done["publish"] = {name: (spark.table(f"{PUBLISHED_DATABASE}.{name}").count(), "pass") for name in MODEL_TABLES}
+    publish(spark, root, run_id, database)
+    done["publish"] = {name: (spark.table(f"{database}.{name}").count(), "pass") for name in MODEL_TABLES}
     done["marker"] = {mark_ready(spark, root, run_id, ingest_date): (1, "pass")}
     return result()
 
 
 def gated_refresh(spark: SparkSession, lake_root: str, ingest_date: dt.date, hot_key_rows: int | None = 250_000,
-                  run_id: str | None = None) -> DataFrame:
+                  run_id: str | None = None, database: str = PUBLISHED_DATABASE) -> DataFrame:
     """Run the gated daily refresh for one date; return (phase, phase_order, status)."""
-    items = gated_refresh_items(spark, lake_root, ingest_date, hot_key_rows, run_id)
+    items = gated_refresh_items(spark, lake_root, ingest_date, hot_key_rows, run_id, database)
     return items.select("phase", "phase_order", "status").distinct()
 
 
-def check_and_publish(spark: SparkSession, wh: Warehouse, lake_root: str, ingest_date: dt.date) -> DataFrame:
+def check_and_publish(spark: SparkSession, wh: Warehouse, lake_root: str, ingest_date: dt.date,
+                      database: str = PUBLISHED_DATABASE) -> DataFrame:
     """Check the models of a warehouse and, only if they pass, publish them and write the ready marker.
 
     Returns the report's verdict row.  The tables that the suite reads are stored
     before it runs and the others only once it has passed.
     """
     root, run_id = lake_root.rstrip("/"), lake.new_run_id()
-    run_dir = f"{root}/runs/run={run_id}"
     checked = ["dim_patient", "fct_encounters"]
-    wh.materialize(f"{run_dir}/models", checked)
-    verdict = check_marts(wh, run_dir)
+    wh.materialize(f"{root}/models", checked, f"run={run_id}")
+    verdict = check_marts(wh, f"{root}/runs/run={run_id}")
     if verdict.status == "pass":
-        wh.materialize(f"{run_dir}/models", [name for name in MODEL_TABLES if name not in checked])
-        publish(spark, root, run_id, f"{run_dir}/models")
+        wh.materialize(f"{root}/models", [name for name in MODEL_TABLES if name not in checked], f"run={run_id}")
+        publish(spark, root, run_id, database)
         mark_ready(spark, root, run_id, ingest_date)
     return spark.createDataFrame([verdict], REPORT_SCHEMA)
 
 
 def read_published(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
     """The ten published model tables of the newest published run."""
-    models = published_run(spark, lake_root)
-    if models is None:
+    run = published_run(spark, lake_root)
+    if run is None:
         return {}
-    return {n: spark.read.parquet(f"{models}/{n}") for n in MODEL_TABLES}
+    return {n: spark.read.parquet(f"{lake_root.rstrip('/')}/models/{n}/run={run}") for n in MODEL_TABLES}
 
 
 def run_summary(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date,

@@ -93,6 +93,19 @@ class Warehouse:
                                     self.dim_clinic_location, self.dim_payer,
                                     hot_key_rows=self.hot_key_rows, salts=self.salts, context=attributes)
 
+    def encounters_with_patient(self, *attributes: str) -> DataFrame:
+        """The encounter fact with ``patient_<attribute>`` of the patient version each row was matched to.
+
+        A patient key does not single out a version, since two may start on one
+        day; the attributes come from the match itself and repeat no row.
+        """
+        rows = facts.attach_claims(self.visits_in_context(*attributes), self.fact_claim_rollup, context=attributes)
+        return rows.withColumnsRenamed({a: f"patient_{a}" for a in attributes})
+
+    def referrals_with_patient(self, *attributes: str) -> DataFrame:
+        """The referral fact with ``patient_<attribute>`` of the patient version each row was matched to."""
+        return self.referrals_in_context(*attributes).withColumnsRenamed({a: f"patient_{a}" for a in attributes})
+
     def referrals_in_context(self, *attributes: str) -> DataFrame:
         """Rows of the referral fact with attributes of the patient version each was matched to."""
         return facts.fct_referrals(self.stg("referrals"), self.dim_patient, self.dim_clinic_location,
@@ -124,12 +137,12 @@ class Warehouse:
         return names + [f"{prefix}int_claims_by_encounter"]
 
     # storage -------------------------------------------------------------
-    def write_model(self, name: str, folder: str) -> DataFrame:
-        """Write one model to ``folder/name`` and rebind it to the stored copy."""
-        stored = write_table(getattr(self, name), f"{folder}/{name}")
+    def write_model(self, name: str, folder: str, part: str = "") -> DataFrame:
+        """Write one model to ``folder/name`` (or its subfolder ``part``) and rebind it to the stored copy."""
+        stored = write_table(getattr(self, name), f"{folder}/{name}/{part}".rstrip("/"))
         self.__dict__[name] = stored
         return stored
 
-    def materialize(self, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    def materialize(self, folder: str, names: list[str] | None = None, part: str = "") -> dict[str, DataFrame]:
         """Write the models in dependency order; later models read earlier stored ones."""
-        return {n: self.write_model(n, folder) for n in (names or MODEL_TABLES)}
+        return {n: self.write_model(n, folder, part) for n in (names or MODEL_TABLES)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import clean_tables, frame, money, T
 from caregrid import jobs
 from caregrid.functions import rounded_ratio
-from caregrid.plans import comparisons, dimensions, facts, marts, profiles, quarantine, reports, staging
+from caregrid.plans import comparisons, dimensions, facts, marts, profiles, quarantine, reports, restatement, staging
 from caregrid.plans.warehouse import Warehouse
 from compare import assert_same
 
@@ -21,6 +21,8 @@ CASES = [
     ("mart_payer_financials_monthly", marts.MART_PAYER_FINANCIALS_MONTHLY_SQL),
     ("mart_referral_funnel_monthly", marts.MART_REFERRAL_FUNNEL_MONTHLY_SQL),
     ("care_and_referrals_by_language_quarter", comparisons.CARE_AND_REFERRALS_BY_LANGUAGE_QUARTER_SQL),
+    ("measures_by_patient_and_calendar", comparisons.MEASURES_BY_PATIENT_AND_CALENDAR_SQL),
+    ("financials_restated_month_end", restatement.FINANCIALS_RESTATED_MONTH_END_SQL),
     ("clinic_weekly_capacity", comparisons.CLINIC_WEEKLY_CAPACITY_SQL),
     ("staging_quarantine", quarantine.STAGING_QUARANTINE_SQL),
     ("visits_restated_by_profile_changes", profiles.VISITS_RESTATED_BY_PROFILE_CHANGES_SQL),

@@ -43,6 +43,29 @@ def test_gated_refresh_publishes_then_holds_on_failure(spark, scratch):
     assert pipeline.ready_markers(spark, scratch) == [f"ready_for_refresh={D1.isoformat()}"]
 
 
+def test_lakes_publish_side_by_side_in_one_step(spark, scratch):
+    t = clean_tables(spark)
+    fewer = dict(t, encounters=t["encounters"].where("encounter_id = 'ENC-3'"), claims=t["claims"].where("claim_id = 'CLM-3'"))
+    north, south = f"{scratch}/north", f"{scratch}/south"
+    assert pipeline.check_and_publish(spark, Warehouse(t), north, D1, "north_marts").first().status == "pass"
+    assert pipeline.check_and_publish(spark, Warehouse(fewer), south, D1, "south_marts").first().status == "pass"
+
+    def published(database):
+        return {name: spark.table(f"{database}.{name}").count() for name in ("fct_encounters", "mart_payer_financials_monthly")}
+
+    assert published("north_marts") == {"fct_encounters": 3, "mart_payer_financials_monthly": 2}
+    assert published("south_marts") == {"fct_encounters": 1, "mart_payer_financials_monthly": 1}
+
+    # A run whose models are written but which is stopped before the switch changes nothing.
+    Warehouse(fewer).materialize(f"{north}/models", part="run=99990101T000000000000Z-stopped")
+    assert published("north_marts")["fct_encounters"] == 3
+    # The switch alone, stopped before any view is stated again, changes all tables at once.
+    lake.write_text_file(spark, f"{north}/published/run=99990101T000000000000Z-stopped/published", "stopped")
+    assert published("north_marts") == published("south_marts")
+    assert pipeline.read_published(spark, north)["fct_encounters"].count() == 1
+    assert "run" not in spark.table("north_marts.fct_encounters").columns
+
+
 def test_models_are_published_only_after_their_checks_pass(spark, scratch):
     t = clean_tables(spark)
     # A second current version of one patient, made up for the test, fails the mart checks.

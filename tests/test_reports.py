@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import D, T, clean_tables, frame, money
-from caregrid.plans import comparisons, profiles, quarantine, reports
+from caregrid.plans import comparisons, dimensions, profiles, quarantine, reports
 from caregrid.plans.warehouse import Warehouse
 
 
@@ -33,6 +33,34 @@ def test_care_and_referrals_side_by_side(spark):
                                         (2026, 1, "en", 1, 1, 0.0, 1, 1, 1.0)}
 
 
+def test_patient_and_calendar_filters_repeat_no_row(spark):
+    t = clean_tables(spark)
+    # A second version of PAT-1 from the same day on, and so with the same key, that ended before the visit of September.
+    t["patient_profile_history"] = t["patient_profile_history"].unionByName(frame(spark, "patient_profile_history", [
+        ("PAT-1", "Waco", "TX", "fr", "PAY-001", D(2025, 1, 1), D(2025, 1, 1), False)]))
+    wh = Warehouse(t)
+    assert wh.dim_patient.groupBy("patient_key").count().where("count = 2").count() == 1
+
+    def report(languages, weekdays):
+        rows = comparisons.measures_by_patient_and_calendar(wh, languages, weekdays).collect()
+        return {tuple(r) for r in rows}
+
+    # Visits: Monday 2025-09-01 (en), Sunday 2026-02-01 (es), Tuesday 2026-02-03 (en).
+    # Referrals: Wednesday 2025-08-20 (en, converted), Saturday 2026-01-10 (en, converted).
+    assert report(["en"], (1, 5)) == {("TX", "Monday", 1, 1, 0.0, 61 / 60, 0, 0, None), ("TX", "Tuesday", 1, 1, 0.0, 0.75, 0, 0, None),
+                                      ("TX", "Wednesday", 0, 0, None, 0.0, 1, 1, 1.0)}
+    assert report(["es", "fr"], (0, 0)) == {("TX", "Sunday", 1, 0, 1.0, 0.0, 0, 0, None)}
+    assert report(["es"], (1, 5)) == set()
+
+
+def test_calendar_attributes(spark):
+    days = spark.createDataFrame([(D(2021, 1, 3),), (D(2020, 12, 31),), (D(2024, 2, 29),)], "day date")
+    rows = days.select(*[c.alias(n) for n, c in dimensions.calendar_attributes("day").items()]).collect()
+    assert [tuple(r) for r in rows] == [(2021, 1, 1, "January", D(2021, 1, 1), 53, 0, "Sunday"),
+                                        (2020, 4, 12, "December", D(2020, 12, 1), 53, 4, "Thursday"),
+                                        (2024, 1, 2, "February", D(2024, 2, 1), 9, 4, "Thursday")]
+
+
 def test_idle_weeks_have_capacity(spark):
     rows = comparisons.clinic_weekly_capacity(Warehouse(clean_tables(spark)), D(2025, 9, 1), 2).collect()
     assert {tuple(r) for r in rows} == {("CLN-001", D(2025, 9, 1), 40, 61 / 60, 61 / 60 / 40),
