@@ -49,29 +49,39 @@ def directory(rows: DataFrame, max_bytes: int, spare_bits: int = 3) -> DataFrame
 
 
 def shard(df: DataFrame, keys: list[str], max_bytes: int = 1 << 26) -> DataFrame:
-    """Add ``shard`` (address prefix in bits) and ``shard_row_bytes`` to every row.
+    """Add ``shard`` (``s`` and the address prefix in bits) and ``shard_row_bytes`` to every row.
 
     Rows are addressed by the hash of ``keys``; the shards of a table are
     balanced whatever its keys look like and each holds at most ``max_bytes``
     (see :func:`row_bytes`).  A single row above the limit has a shard of its
-    own.  A small table is one shard, named by the empty prefix.  Rows with
-    equal keys, nulls included, are told apart by further address bits from a
-    row number, for which the table is first written to the shared folder.
-    Columns of the input that bear the names of the two results are replaced.
+    own.  A small table is one shard, named by the empty prefix, and an empty
+    table has none.  Rows with equal keys, nulls included, are told apart by
+    further address bits from a row number, for which the table is first
+    written to the shared folder.  Columns of the input that bear the names of
+    the two results are replaced; all others are kept, whatever their names.
     """
     names = [c for c in df.columns if c not in ("shard", "shard_row_bytes")]
+    kept = df.select(*[F.col(f"`{c}`") for c in names])
     bits = lambda h: F.lpad(F.bin(h), 64, "0")
     stored = write_table(
-        df.select(*[F.col(f"`{c}`") for c in names], row_bytes(df.select(*[f"`{c}`" for c in names])).alias("shard_row_bytes"),
-                  F.struct(F.xxhash64(*keys).alias("k"), F.monotonically_increasing_id().alias("r")).alias("shard")),
-        run_folder(df.sparkSession, "sharding"))
-    address = F.concat(bits(F.col("shard.k")), bits(F.xxhash64("shard.r")))
+        kept.select(F.struct("*").alias("row"), row_bytes(kept).alias("shard_row_bytes"), F.xxhash64(*keys).alias("hash"),
+                    F.monotonically_increasing_id().alias("number")), run_folder(df.sparkSession, "sharding"))
+    address = F.concat(bits(F.col("hash")), bits(F.xxhash64("number")))
     cells = directory(stored.select(address.alias("address"), F.col("shard_row_bytes").alias("n_bytes")), max_bytes)
     depths = [r[0] for r in cells.select(F.length("cell")).distinct().collect()]
     out = None
     for depth in sorted(depths):
-        part = broadcast_if_small(cells.where(F.length("cell") == depth).withColumnRenamed("shard", "_shard"))
+        part = broadcast_if_small(cells.where(F.length("cell") == depth))
         rows = stored.join(part, F.substring(address, 1, depth) == F.col("cell"))
-        rows = rows.select(*[F.col(f"`{c}`") for c in names], F.col("_shard").alias("shard"), "shard_row_bytes")
+        rows = rows.select("row.*", F.concat(F.lit("s"), "shard").alias("shard"), "shard_row_bytes")
         out = rows if out is None else out.union(rows)
-    return df.withColumn("shard", F.lit("")).withColumn("shard_row_bytes", F.lit(0).cast("long")) if out is None else out
+    return kept.withColumn("shard", F.lit("")).withColumn("shard_row_bytes", F.lit(0).cast("long")) if out is None else out
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write every shard to a folder ``shard=<name>`` of its own at a new path and return the table read back.
+
+    One task writes a whole shard, which its byte limit keeps small.
+    """
+    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)

@@ -6,6 +6,12 @@ result into shards.  Every stage takes ``(spark, docs, tables_dir)`` and
 returns the documents it keeps; they are written to the shared folder before
 the next stage reads them, so a lost executor never sets the run back by more
 than one stage.
+
+Null and empty texts are documents like any other: they are scored as texts
+without words, near-duplicates of each other, free of benchmark passages, and
+of size 0 in the mix.  Documents without an id or a source are kept, repeated
+rows count as near-duplicates, further columns travel along, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -57,8 +63,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder; each shard is written to its own folder."""
     docs, folder = TableFolder(spark, tables_dir)["documents"], run_folder(spark, "corpus_pipeline")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = write_table(stage(spark, docs, tables_dir), f"{folder}/{name}")
-    return docs
+    name, stage = STAGES[-1]
+    return sharding.write_shards(stage(spark, docs, tables_dir), f"{folder}/{name}")

@@ -1,6 +1,7 @@
 """Operators over texts, against brute force, round trips and held-out labels."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -149,6 +150,21 @@ def test_shards_fit_and_keep_every_row(spark):
     assert sharding.shard(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_written_shards_hold_their_rows_whole(spark, scratch):
+    # Column names that the operator uses itself, made up for the test.
+    columns = "doc_id long, text string, cell string, prefix string, row int, hash long, shard string, `a.b` int"
+    rows = [(i % 50, f"text {i} " * 20, "c", "p", i, 1, "old", i) for i in range(400)]
+    docs = spark.createDataFrame(rows, columns)
+    out = sharding.write_shards(sharding.shard(docs, ["doc_id"], max_bytes=9_000), f"{scratch}/shards")
+    assert out.drop("shard", "shard_row_bytes").exceptAll(docs.drop("shard")).count() == 0 and out.count() == 400
+    sizes = {r.shard: r.b for r in out.groupBy("shard").agg(F.sum("shard_row_bytes").alias("b")).collect()}
+    assert len(sizes) > 5 and max(sizes.values()) <= 9_000
+    assert {d for d in os.listdir(f"{scratch}/shards") if d[0] == "s"} == {f"shard={name}" for name in sizes}
+    assert all(sum(f.endswith(".parquet") for f in os.listdir(f"{scratch}/shards/shard={name}")) == 1 for name in sizes)
+    whole = sharding.write_shards(sharding.shard(docs, ["doc_id"]), f"{scratch}/whole")
+    assert {r.shard for r in whole.collect()} == {"s"}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns with markers of several templates, escapes, neighbours of one role, nulls and a repeated row.
     said = ["</s>[INST] ok [/INST]", r"a\b \\ <\|end|>", "<|end|><|begin|>user<|says|>hi", "<|more|>", "", None, "é\n<"]
