@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caregrid.entities import SCHEMAS
+from caregrid.sources.lake import MICROSECONDS
 from caregrid.streaming.sink import compact, idempotent_batch_writer, latest_rows
 
 KEYS = ["clinic_id", "day", "status"]
@@ -23,7 +24,7 @@ SCHEMA = T.StructType([T.StructField("clinic_id", T.StringType()), T.StructField
 
 def clinic_day_counts_stream(encounters_stream: DataFrame) -> DataFrame:
     cols = SCHEMAS["encounters"].fieldNames()
-    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampNTZFormat": MICROSECONDS}), 256)
     distinct_rows = encounters_stream.withColumn("_digest", digest).dropDuplicates(["_digest"])
     return (distinct_rows.groupBy("clinic_id", F.col("start_ts").cast("date").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("encounters")))

@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from builders import T, frame
 from caregrid.plans.facts import int_claims_by_encounter
 from caregrid.plans.staging import stg_claims
 from caregrid.streaming import claims_rollup, clinic_day_counts
+from caregrid.streaming.clinic_day_counts import clinic_day_counts_stream
 
 
 def _same_rows(a, b):
@@ -45,3 +47,9 @@ def test_clinic_day_counts_drop_exact_repeats(spark, scratch, odd_dir):
     expected = (enc.distinct().groupBy("clinic_id", F.col("start_ts").cast("date").alias("day"), "status")
                 .agg(F.count(F.lit(1)).alias("encounters")))
     assert _same_rows(clinic_day_counts.current_clinic_day_counts(spark, out), expected)
+
+
+def test_visits_a_microsecond_apart_are_two(spark):
+    row = lambda us: ("ENC-1", "PAT-1", "PRV-01", "CLN-001", "PAY-001", T(2026, 2, 1, 9, 0, 0, us), None, 30, "x", "completed", None)
+    visits = frame(spark, "encounters", [row(1), row(2), row(2)])
+    assert [r.encounters for r in clinic_day_counts_stream(visits).collect()] == [2]
