@@ -65,28 +65,35 @@ def candidate_terms(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return found[0], found[1]
 
 
-def paired_terms(rows: list[np.ndarray], labels: np.ndarray, size: int, block: int = 1_024) -> np.ndarray:
+def paired_terms(flat: np.ndarray, doc: np.ndarray, labels: np.ndarray, size: int, block: int = 512) -> np.ndarray:
     """Which of ``size`` terms tell the label together with another one.
 
-    ``rows`` lists each document's terms.  A pair tells if the label goes with
-    the product of both terms' deviations from their means, which is zero for
-    terms that tell only by themselves, further than chance would take any of
-    the pairs (Bernstein's bound).
+    ``flat`` lists the terms of all documents, ``doc`` the document of each.  A
+    pair tells if the label goes with the product of both terms' deviations from
+    their means, which is zero for terms that tell only by themselves, further
+    than chance would take any of the pairs (Bernstein's bound).  Documents are
+    spelled out for two blocks of terms at a time.
     """
-    n, order = len(rows), np.argsort(labels, kind="stable")
-    ones = int(labels.sum())
-    share = ones / max(n, 1)
-    has = np.zeros((n, size), dtype=bool)
-    for at, i in enumerate(order):
-        has[at, rows[i]] = True
-    seen, toxic = has.sum(0), has[n - ones:].sum(0)
+    n, ones = len(labels), int(labels.sum())
+    share, place = ones / max(n, 1), np.empty(len(labels), dtype=np.int32)
+    place[np.argsort(labels, kind="stable")] = np.arange(n)
+    order = np.argsort(flat, kind="stable")
+    flat, at = flat[order], place[doc[order]]
+
+    def spelled_out(first: int) -> np.ndarray:
+        lo, hi = np.searchsorted(flat, (first, first + block))
+        has = np.zeros((n, min(block, size - first)), dtype=np.float32)
+        has[at[lo:hi], flat[lo:hi] - first] = 1
+        return has
+
+    seen, toxic = np.bincount(flat, minlength=size), np.bincount(flat[at >= n - ones], minlength=size)
     mean, pull = seen / max(n, 1), toxic - share * seen
     a, b = 1 - 2 * mean, mean ** 2
     least, telling = np.log(100 * max(size, 1) ** 2), np.zeros(size, dtype=bool)
     for i in range(0, size, block):
-        left, x = slice(i, i + block), has[:, i:i + block].astype(np.float32)
+        left, x = slice(i, i + block), spelled_out(i)
         for j in range(i, size, block):
-            right, y = slice(j, j + block), has[:, j:j + block].astype(np.float32)
+            right, y = slice(j, j + block), x if i == j else spelled_out(j)
             clean, both = x[:n - ones].T @ y[:n - ones], x[n - ones:].T @ y[n - ones:]
             moved = np.abs((1 - share) * both - share * clean - np.outer(pull[left], mean[right]) - np.outer(mean[left], pull[right]))
             spread = share * (1 - share) * (np.outer(a[left], a[right]) * (clean + both) + np.outer(a[left] * seen[left], b[right])
@@ -197,13 +204,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
                          run_folder(docs.sparkSession, "toxicity"))
     single, frequent = candidate_terms(sample, max_terms)
     candidates = np.union1d(single, frequent)
-    found = sample.orderBy("doc_id").select(places("terms").alias("places"), "label").toPandas()
-    rows, truth = [np.asarray(p, dtype=np.int64) for p in found["places"]], found["label"].to_numpy(dtype=np.int64)
+    found = sample.orderBy("doc_id").select(places("terms").alias("places"), "label").toArrow()
+    truth = found["label"].to_numpy().astype(np.int64)
+    listed = found["places"].combine_chunks()
+    # One flat array for all documents; lists of their own would take many times the memory.
+    flat, doc = listed.flatten().to_numpy(), np.repeat(np.arange(len(listed), dtype=np.int32), listed.value_lengths().to_numpy())
+    del found, listed
     is_frequent, used = np.isin(candidates, frequent), np.isin(candidates, single)
-    rank = np.cumsum(is_frequent) - 1
-    used[np.flatnonzero(is_frequent)[paired_terms([rank[p[is_frequent[p]]] for p in rows], truth, len(frequent))]] = True
-    rank = np.cumsum(used) - 1
-    return train_machine(candidates[used], [rank[p[used[p]]] for p in rows], truth, base_rate(labels, "toxic", usable))
+    rank, kept = (np.cumsum(is_frequent) - 1).astype(np.int32), is_frequent[flat]
+    used[np.flatnonzero(is_frequent)[paired_terms(rank[flat[kept]], doc[kept], truth, len(frequent))]] = True
+    rank, kept = (np.cumsum(used) - 1).astype(np.int32), used[flat]
+    flat, ends = rank[flat[kept]], np.cumsum(np.bincount(doc[kept], minlength=len(truth)))
+    return train_machine(candidates[used], np.split(flat, ends[:-1]), truth, base_rate(labels, "toxic", usable))
 
 
 def toxicity_score(spark, machine: FactorizationMachine, text: Column) -> Column:
