@@ -9,6 +9,7 @@ and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregrid.plans.warehouse import Warehouse
 from caregrid.session import apply_runtime_conf, run_folder, work_root
@@ -453,3 +454,17 @@ def claim_submission_lag(spark, tables_dir):
 def referral_stage_durations(spark, tables_dir):
     from caregrid.plans import timeliness
     return timeliness.referral_stage_durations(_wh(spark, tables_dir).stg("referrals"))
+
+
+def daily_claims_refresh(spark, tables_dir, published: str = "2026-08-09", as_of: str = "2026-08-10"):
+    """Publish the fact and the payer mart as known on one day, then bring them up to the next.
+
+    Returns the refreshed mart and which of its months were rewritten.
+    """
+    from caregrid.plans import monthly
+    apply_runtime_conf(spark)
+    landed, root = TableFolder(spark, tables_dir), run_folder(spark, "daily_claims_refresh")
+    monthly.build_months(spark, landed, root, _date(published))
+    months = monthly.refresh_months(spark, landed, root, _date(as_of))
+    _, mart = monthly.published_months(spark, landed, root)
+    return mart.withColumn("month_rewritten", F.date_format("month_start", "yyyy-MM").isin(months))

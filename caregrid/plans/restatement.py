@@ -125,7 +125,8 @@ def financials_restated(wh, as_of_dates: list[dt.date]) -> DataFrame:
 RESTATEMENT_DATES = month_ends(dt.date(2025, 8, 1), dt.date(2026, 7, 1))
 
 
-def _restated_sql(dates: list[dt.date]) -> str:
+def fact_as_of_sql(dates: list[dt.date], visits: str, final: str) -> str:
+    """SQL text of the encounter fact ``fct`` as known at several dates, for visits ``b`` under a condition, and a query on it."""
     from caregrid.plans import facts as _facts  # registers the model SQL texts
     from caregrid.plans.sqltext import with_models
     values = ", ".join(f"(DATE '{d.isoformat()}')" for d in dates)
@@ -142,7 +143,7 @@ def _restated_sql(dates: list[dt.date]) -> str:
   SELECT as_of_date, encounter_id, CAST(sum(billed_amount) AS DECIMAL(18,2)) AS billed_amount,
          CAST(sum(allowed_amount) AS DECIMAL(18,2)) AS allowed_amount,
          CAST(sum(reimbursement_amount) AS DECIMAL(18,2)) AS reimbursement_amount,
-         max(claim_status) AS claim_status
+         max(claim_status) AS claim_status, count(*) AS source_claim_count
   FROM claims_known GROUP BY 1, 2)
 , base AS (
   SELECT e.encounter_id, py.payer_key, CAST(e.start_ts AS DATE) AS encounter_date_key, e.base_encounter_cost
@@ -153,15 +154,20 @@ def _restated_sql(dates: list[dt.date]) -> str:
   JOIN dim_clinic_location cl ON e.clinic_id = cl.clinic_id
   JOIN dim_payer py ON e.payer_id = py.payer_id)
 , fct AS (
-  SELECT a.as_of_date, b.payer_key, b.encounter_date_key,
+  SELECT a.as_of_date, b.encounter_id, b.payer_key, b.encounter_date_key,
          CAST(coalesce(c.billed_amount, b.base_encounter_cost, 0) AS DECIMAL(18,2)) AS billed_amount,
          CAST(coalesce(c.allowed_amount, 0) AS DECIMAL(18,2)) AS allowed_amount,
          CAST(coalesce(c.reimbursement_amount, 0) AS DECIMAL(18,2)) AS reimbursement_amount,
          CAST(greatest(0, coalesce(c.allowed_amount, b.base_encounter_cost, 0) - coalesce(c.reimbursement_amount, 0))
               AS DECIMAL(18,2)) AS outstanding_amount,
-         coalesce(c.claim_status, 'not_submitted') AS claim_status
-  FROM base b JOIN as_of_dates a ON b.encounter_date_key <= a.as_of_date
+         coalesce(c.claim_status, 'not_submitted') AS claim_status, coalesce(c.source_claim_count, 0) AS source_claim_count
+  FROM base b JOIN as_of_dates a ON {visits}
   LEFT JOIN rollup c ON c.encounter_id = b.encounter_id AND c.as_of_date = a.as_of_date)
+{final}""", "stg_claims", "stg_encounters", "dim_patient", "dim_provider", "dim_clinic_location", "dim_payer")
+
+
+# SQL text of the month-end restatement (second-engine restatement used by the tests).
+FINANCIALS_RESTATED_MONTH_END_SQL = fact_as_of_sql(RESTATEMENT_DATES, "b.encounter_date_key <= a.as_of_date", """
 SELECT as_of_date, CAST(date_trunc('month', encounter_date_key) AS DATE) AS month_start, payer_key,
        CAST(count(*) AS BIGINT) AS encounter_count,
        CAST(sum(billed_amount) AS DECIMAL(38,2)) AS billed_amount,
@@ -170,9 +176,4 @@ SELECT as_of_date, CAST(date_trunc('month', encounter_date_key) AS DATE) AS mont
        CAST(sum(outstanding_amount) AS DECIMAL(38,2)) AS outstanding_amount,
        round(CAST(count(*) FILTER (WHERE claim_status = 'denied') AS DOUBLE)
              / nullif(count(*) FILTER (WHERE claim_status <> 'not_submitted'), 0), 4) AS denial_rate
-FROM fct GROUP BY 1, 2, 3""", "stg_claims", "stg_encounters", "dim_patient", "dim_provider",
-                       "dim_clinic_location", "dim_payer")
-
-
-# SQL text of the month-end restatement (second-engine restatement used by the tests).
-FINANCIALS_RESTATED_MONTH_END_SQL = _restated_sql(RESTATEMENT_DATES)
+FROM fct GROUP BY 1, 2, 3""")
