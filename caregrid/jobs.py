@@ -181,11 +181,11 @@ def referrals_by_channel(spark, tables_dir):
 
 
 def report_pages_sliced(spark, tables_dir):
-    """All visuals of the three dashboard pages under their slicers; the facts are stored once for all of them."""
+    """All visuals of the three dashboard pages under their slicers; each page reads its stored fact once."""
     from caregrid.plans import reports
-    wh = _wh(spark, tables_dir)
-    wh.materialize(run_folder(spark, "report_pages_sliced"), ["fct_encounters", "fct_referrals"])
-    return reports.refresh_pages(wh, reports.first_quarter_pages())
+    wh, folder = _wh(spark, tables_dir), run_folder(spark, "report_pages_sliced")
+    wh.materialize(folder, ["fct_encounters", "fct_referrals"])
+    return reports.refresh_pages(wh, reports.first_quarter_pages(), f"{folder}/pages")
 
 
 def care_and_referrals_by_language_quarter(spark, tables_dir):

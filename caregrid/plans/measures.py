@@ -94,7 +94,7 @@ def star_query(fact: DataFrame, catalog: dict[str, Additive | Derived], measures
                by: list[str], dims: list[DimensionLink] | None = None,
                fact_columns: dict[str, Column] | None = None,
                dim_filters: dict[str, Column] | None = None,
-               fact_filter: Column | None = None) -> DataFrame:
+               fact_filter: Column | None = None, partials: DataFrame | None = None) -> DataFrame:
     """Evaluate ``measures`` grouped by ``by``.
 
     ``by`` names fact columns, derived fact columns given in ``fact_columns``
@@ -103,6 +103,9 @@ def star_query(fact: DataFrame, catalog: dict[str, Additive | Derived], measures
     dimension, or one that the fact carries itself, such as the calendar
     attributes of its date and those of the patient version it was matched to.
     Null passes no filter.
+    ``partials`` is the result of another star query on the same fact, with the
+    additive measures at a finer grain; it is summed up in place of the fact,
+    and the filters are those it was made with.
     Output columns: ``by`` then ``measures`` in the order asked.
     """
     dims = dims or []
@@ -120,6 +123,8 @@ def star_query(fact: DataFrame, catalog: dict[str, Additive | Derived], measures
 
     for name in measures:
         need(name)
+    if partials is not None:
+        return _at_grain(partials, catalog, needed, measures, by)
 
     dim_attrs = {a: d for d in dims for a in d.attributes}
     used_dims = [d for d in dims if any(a in by or a in dim_filters for a in d.attributes)]
@@ -139,12 +144,20 @@ def star_query(fact: DataFrame, catalog: dict[str, Additive | Derived], measures
             if a in d.attributes:
                 dim = dim.where(pred)
         reduced = reduced.join(broadcast_if_small(dim.select(*cols), checked=d.frame), d.fact_key)
-    total = reduced.groupBy(*by).agg(*[m.merge() for m in needed])
-    out = []
-    for name in measures:
-        m = catalog[name]
-        out.append((m.compute() if isinstance(m, Derived) else F.col(name)).alias(name))
-    return total.select(*by, *out)
+    return _at_grain(reduced, catalog, needed, measures, by)
+
+
+def _at_grain(partials: DataFrame, catalog: dict[str, Additive | Derived], needed: list[Additive],
+              measures: list[str], by: list[str]) -> DataFrame:
+    """Sum up partial values at a grain and derive the ratios from the totals."""
+    total = partials.groupBy(*by).agg(*[m.merge() for m in needed])
+    derived = [catalog[name].compute() if isinstance(catalog[name], Derived) else F.col(name) for name in measures]
+    return total.select(*by, *[c.alias(name) for name, c in zip(measures, derived)])
+
+
+def additive_measures(catalog: dict[str, Additive | Derived]) -> list[str]:
+    """Names of the measures from which all others of a catalog follow."""
+    return [name for name, m in catalog.items() if isinstance(m, Additive)]
 
 
 def encounter_dims(wh) -> list[DimensionLink]:

@@ -5,7 +5,7 @@ visual: headline cards (one row), by-month and by-dimension series, matrices
 and the funnel.  The visuals take the filters of ``star_query``:
 ``fact_filter`` on the fact's own columns and ``dim_filters`` on attributes of
 its dimensions.  ``refresh_pages`` evaluates whole pages under one selection
-each.  ``reconcile_totals`` proves the reported numbers equal the fact exactly.
+each, and reads the fact once per page.  ``reconcile_totals`` proves the reported numbers equal the fact exactly.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from caregrid.functions import to_total_money
 from caregrid.operators.checks import union_all
 from caregrid.plans import marts as _marts  # registers the mart SQL texts
-from caregrid.plans.measures import (ENCOUNTER_MEASURES, REFERRAL_MEASURES, encounter_month, referral_month,
+from caregrid.plans.measures import (ENCOUNTER_MEASURES, REFERRAL_MEASURES, additive_measures, encounter_month, referral_month,
                                      encounter_dims, referral_dims, star_query)
 from caregrid.plans.sqltext import with_models
+from caregrid.sources.tables import write_table
 
 
 def _enc(wh, measures, by=(), **kw) -> DataFrame:
@@ -122,9 +123,10 @@ def referrals_by_channel(wh, **filters) -> DataFrame:
 
 @dataclass(frozen=True)
 class Page:
-    """Visuals of one dashboard page and what its slicers select."""
+    """Visuals of one dashboard page, the attributes they show, and what the page's slicers select."""
     selection: str
     visuals: tuple[Callable[..., DataFrame], ...]
+    grain: tuple[str, ...]
     fact_filter: Column | None = None
     dim_filters: dict[str, Column] = field(default_factory=dict)
 
@@ -136,6 +138,10 @@ LABELS = ("clinic_name", "payer_name", "stage_order")
 UTILIZATION = (utilization_cards, completed_by_month, care_hours_by_clinic, specialty_clinic_matrix)
 FINANCIALS = (financial_cards, billed_reimbursed_by_month, outstanding_by_payer, payer_type_status_matrix)
 FUNNEL = (funnel_cards, funnel_stages, conversion_by_month, referrals_by_channel)
+#: Attributes that the visuals of a page show.
+UTILIZATION_GRAIN = ("month_start", "specialty", "clinic_key", "clinic_name")
+FINANCIALS_GRAIN = ("month_start", "payer_key", "payer_name", "payer_type", "claim_status")
+FUNNEL_GRAIN = ("month_start", "source_channel")
 
 
 def first_quarter_pages() -> list[Page]:
@@ -145,24 +151,31 @@ def first_quarter_pages() -> list[Page]:
 
     visits, referred = months("encounter_date_key"), months("referral_date_key")
     return [
-        Page("utilization", UTILIZATION, visits,
+        Page("utilization", UTILIZATION, UTILIZATION_GRAIN, visits,
              {"state": F.col("state").isin("MN", "OR"),
               "specialty": F.col("specialty").isin("Physical Therapy", "Speech and Language")}),
-        Page("financials", FINANCIALS, visits, {"payer_type": F.col("payer_type") == "commercial"}),
-        Page("funnel", FUNNEL, referred & (F.col("source_channel") == "walk_in")),
-        Page("funnel_none", FUNNEL, referred & (F.col("source_channel") == "fax")),
+        Page("financials", FINANCIALS, FINANCIALS_GRAIN, visits, {"payer_type": F.col("payer_type") == "commercial"}),
+        Page("funnel", FUNNEL, FUNNEL_GRAIN, referred & (F.col("source_channel") == "walk_in")),
+        Page("funnel_none", FUNNEL, FUNNEL_GRAIN, referred & (F.col("source_channel") == "fax")),
     ]
 
 
-def refresh_pages(wh, pages: list[Page]) -> DataFrame:
+def refresh_pages(wh, pages: list[Page], folder: str) -> DataFrame:
     """Every number on the given pages: one row per selection, visual, row of the visual and measure.
 
     ``category`` and ``subcategory`` are the first and second key of the
-    visual's row as text.  Store the facts first (``Warehouse.write_model``):
-    every visual reads them.
+    visual's row as text.  For each page the selected rows of the fact are
+    summed up once, at the grain of everything the page shows, and stored in
+    ``folder``; the visuals add up those few rows.  Store the facts first
+    (``Warehouse.write_model``) if several pages use them.
     """
-    def numbers(page: Page, visual: Callable[..., DataFrame]) -> DataFrame:
-        table = visual(wh, fact_filter=page.fact_filter, dim_filters=page.dim_filters)
+    def page_totals(page: Page) -> DataFrame:
+        query, catalog = (_ref, REFERRAL_MEASURES) if all(v in FUNNEL for v in page.visuals) else (_enc, ENCOUNTER_MEASURES)
+        totals = query(wh, additive_measures(catalog), page.grain, fact_filter=page.fact_filter, dim_filters=page.dim_filters)
+        return write_table(totals, f"{folder}/{page.selection.replace(' ', '_')}")
+
+    def numbers(page: Page, totals: DataFrame, visual: Callable[..., DataFrame]) -> DataFrame:
+        table = visual(wh, partials=totals)
         keys = [F.col(c).cast("string") for c in table.columns if c in ROW_KEYS]
         first, second = [*keys, F.lit(None).cast("string"), F.lit(None).cast("string")][:2]
         measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
@@ -170,7 +183,8 @@ def refresh_pages(wh, pages: list[Page]) -> DataFrame:
         return table.select(F.lit(page.selection).alias("selection"), F.lit(visual.__name__).alias("report"),
                             first.alias("category"), second.alias("subcategory"), F.inline(F.array(*measures)))
 
-    return union_all([numbers(page, visual) for page in pages for visual in page.visuals])
+    return union_all([numbers(page, totals, visual) for page in pages for totals in [page_totals(page)]
+                      for visual in page.visuals])
 
 
 def reconcile_totals(wh) -> DataFrame:

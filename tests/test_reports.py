@@ -9,13 +9,13 @@ from caregrid.plans import comparisons, dimensions, profiles, quarantine, report
 from caregrid.plans.warehouse import Warehouse
 
 
-def test_pages_show_only_what_their_slicers_select(spark):
+def test_pages_show_only_what_their_slicers_select(spark, scratch):
     wh = Warehouse(clean_tables(spark))
     this_year = F.col("encounter_date_key") >= F.lit(D(2026, 1, 1))
-    pages = [reports.Page("state plan", reports.UTILIZATION, this_year, {"payer_type": F.col("payer_type") == "medicaid_managed"}),
-             reports.Page("nothing", (reports.utilization_cards, reports.completed_by_month), F.lit(False)),
-             reports.Page("no channel", reports.FUNNEL, F.col("source_channel") == "fax")]
-    rows = {(r.selection, r.report, r.category, r.measure): r.value for r in reports.refresh_pages(wh, pages).collect()}
+    pages = [reports.Page("state plan", reports.UTILIZATION, reports.UTILIZATION_GRAIN, this_year, {"payer_type": F.col("payer_type") == "medicaid_managed"}),
+             reports.Page("nothing", (reports.utilization_cards, reports.completed_by_month), ("month_start",), F.lit(False)),
+             reports.Page("no channel", reports.FUNNEL, reports.FUNNEL_GRAIN, F.col("source_channel") == "fax")]
+    rows = {(r.selection, r.report, r.category, r.measure): r.value for r in reports.refresh_pages(wh, pages, f"{scratch}/pages").collect()}
     cards = {k[3]: v for k, v in rows.items() if k[:2] == ("state plan", "utilization_cards")}
     assert cards == {"total_encounters": 2, "completed_encounters": 1, "completed_care_hours": 0.75, "no_show_rate": 0.5}
     assert rows["state plan", "completed_by_month", "2026-02-01", "completed_encounters"] == 1
