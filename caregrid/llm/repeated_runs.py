@@ -33,6 +33,7 @@ RADIX = 32
 SMALLEST_BLOCK, LARGEST_BLOCK = 4, 1 << 19
 PLACES_AT_ONCE = 1 << 15
 WORDS_AT_ONCE = 1 << 16
+TEXTS_AT_ONCE = 256
 
 
 def centred(x: np.ndarray, prime: int) -> np.ndarray:
@@ -217,11 +218,13 @@ def repeated_runs(spark: SparkSession, text: Column) -> Column:
     @F.pandas_udf("runs array<struct<start: long, length: long, period: long>>, text string")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [WORD.findall(t or "") for t in batch]
-            runs = find_runs(words)
-            yield pd.DataFrame({
-                "runs": [[dict(zip(("start", "length", "period"), r)) for r in found] for found in runs],
-                "text": [collapsed(w, found) for w, found in zip(words, runs)]})
+            spans, kept = [], []
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                words = [WORD.findall(t or "") for t in batch[first:first + TEXTS_AT_ONCE]]
+                for own, runs in zip(words, find_runs(words)):
+                    spans.append([dict(zip(("start", "length", "period"), r)) for r in runs])
+                    kept.append(collapsed(own, runs))
+            yield pd.DataFrame({"runs": spans, "text": kept})
 
     # A deterministic function would be evaluated again for every use of its fields.
     return find.asNondeterministic()(text)
