@@ -468,3 +468,10 @@ def daily_claims_refresh(spark, tables_dir, published: str = "2026-08-09", as_of
     months = monthly.refresh_months(spark, landed, root, _date(as_of))
     _, mart = monthly.published_months(spark, landed, root)
     return mart.withColumn("month_rewritten", F.date_format("month_start", "yyyy-MM").isin(months))
+
+
+def claims_billed_to_wrong_payer(spark, tables_dir):
+    """Claims sent to a payer that did not cover the patient on the day of the visit."""
+    from caregrid.plans import billing
+    t = _landed(spark, tables_dir)
+    return billing.claims_billed_to_wrong_payer(t["claims"], t["encounters"], t["patient_profile_history"])
