@@ -5,10 +5,13 @@ more of them are links.  The element whose children have the largest sum of
 densities holds the article; the thinnest element on the way from there to the
 body sets the threshold for further parts beside it.  Tags only ever add text:
 all of an <article> or <main> around the densest part belongs to it, and so does
-every other <article> that is not mostly links.
+every other <article> that is not mostly links.  On a page without them,
+headings, paragraphs, list items and table rows on the way to the body belong to
+the article however short they are, as does a block of text below its headline.
 
-Elements whose tag or name says that they stand beside the article are left out,
-unless they hold the densest text of the page.
+Comments, notices, adverts, menus and footers are always left out, even if they
+are all that the page says.  A form, or an element with the name of a layout box
+such as "sidebar" or "widget", is left out unless it holds the densest text.
 """
 
 from __future__ import annotations
@@ -33,14 +36,21 @@ UNREAD = frozenset("""applet audio button canvas datalist dialog embed frame fra
     script select style svg template textarea title video""".split())
 #: Elements that stand beside the article.
 ASIDE = frozenset("aside footer form menu nav".split())
+#: Elements whose text belongs to an article of which they are a direct part.
+PARTS = frozenset("""blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section table tbody td
+    tfoot th thead tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3".split())
 ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in a class or id that mark an element as something beside the article.
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|gdpr|"
-    r"notices?|notification|alert|disclaimer|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|"
-    r"(?:site|page|top|main|global)[-_]?header|comments?|comment[-_]?\w*|disqus|replies|respond|share|sharing|social|"
-    r"related|recommend\w*|newsletter|subscribe\w*|sign-?up|login|popup|pop-?up|modal|overlay|widget|toolbar|"
-    r"paginat\w*|pager|skip-?link)(?![a-z])", re.I)
+NEVER_READ = r"""ads?|advert\w*|sponsor(?:ed|s|ship)?|promo\w*|cookies?\w*|consent|gdpr|notices?|notification|alert|disclaimer|
+    breadcrumbs?|comment(?!ar[iy]|ator)\w*|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|
+    sign-?up|paginat\w*|pager|skip-?link"""
+#: Words for layout boxes, which may also be wrapped around the article.
+BOXES = r"""banner|side-?bar|menu|nav|navbar|navigation|footer|masthead|(?:site|page|top|main|global)[-_]?header|
+    subscribe\w*|login|popup|pop-?up|modal|overlay|widget|toolbar"""
+NEVER_READ_NAMES, ASIDE_NAMES = (
+    re.compile(rf"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:{words})(?![a-z])", re.I | re.X)
+    for words in (NEVER_READ, f"{NEVER_READ}|{BOXES}"))
 #: An element that is closed when one of these starts inside the same parent.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}, "option": {"option"}, "p": BLOCK}
@@ -62,6 +72,7 @@ class Page(HTMLParser):
         self.own_chars, self.own_links, self.is_link = [0], [0], [False]
         self.open, self.skipped = [0], 0
         self.asides: dict[int, set[str]] = {}
+        self.never_read: set[int] = set()
         self.n_open: Counter[str] = Counter()
         self.pieces: list[tuple[int, str | None]] = []
         self.feed(html)
@@ -105,9 +116,13 @@ class Page(HTMLParser):
         names = f"{named.get('class', '')} {named.get('id', '')}"
         if ASIDE_NAMES.search(names):
             self.asides[node] = {name for name in names.split() if ASIDE_NAMES.search(name)}
+            if tag in ASIDE - {"form"} or NEVER_READ_NAMES.search(names):
+                self.never_read.add(node)
         elif (tag in ASIDE or tag == "header" and not (self.n_open["article"] or self.n_open["main"])
               or named.get("role", "").lower() in ASIDE_ROLES):
             self.asides[node] = set()
+            if tag != "form" and named.get("role", "").lower() != "form":
+                self.never_read.add(node)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -122,6 +137,8 @@ class Page(HTMLParser):
                 break
             if around in SCOPE:
                 break
+        if tag == "main":  # what is around it cannot be a comment or a notice
+            self.never_read.difference_update(self.open)
         node = len(self.tag)
         self.tag.append(tag)
         self.parent.append(self.open[-1])
@@ -168,22 +185,23 @@ class Page(HTMLParser):
         return out
 
     def wrappers(self) -> set[int]:
-        """Asides around the densest text of the page, and those that share a marking name with them."""
-        if not self.asides:
+        """Forms and boxes around the densest text of the page, and those that share a marking name with them."""
+        boxes = self.asides.keys() - self.never_read
+        if not boxes:
             return set()
-        _, total, chars, _ = self.densities(bytearray(len(self.tag)))
+        _, total, chars, _ = self.densities(self.left_out(boxes))
         node = tip = max(range(len(total)), key=total.__getitem__)
         path = {node}
         while node:
             node = self.parent[node]
             path.add(node)
         for node in range(tip + 1, self.last[tip] + 1):  # down to where most of the text stands
-            if self.parent[node] == tip and 2 * chars[node] > chars[tip] and (self.tag[node] == "form" or self.tag[node] not in ASIDE):
+            if self.parent[node] == tip and 2 * chars[node] > chars[tip]:
                 tip = node
                 path.add(node)
-        opened = path & self.asides.keys()
+        opened = path & boxes
         names = set().union(*(self.asides[n] for n in opened))
-        return opened | {n for n, given in self.asides.items() if given & names}
+        return opened | {n for n in boxes if self.asides[n] & names}
 
     def densities(self, left_out: bytearray) -> tuple[list[float], list[float], list[int], list[int]]:
         """Composite density of every element, the sum of its children's, its characters and those in links."""
@@ -221,7 +239,33 @@ class Page(HTMLParser):
         on_path, above = set(path), set(path[whole + 1:])
         beside = [n for n in range(1, len(total)) if n not in on_path and density[n]
                   and (self.parent[n] in above and density[n] >= least or self.tag[n] == "article" and 2 * links[n] <= chars[n])]
-        return [(n, self.last[n]) for n in (path[whole], *beside)]
+        if self.tag[path[whole]] not in ("article", "main"):
+            beside += self.parts_beside(path, least, chars, links)
+        return [(n, self.last[n]) if n not in above else (n, n) for n in (path[whole], *beside)]
+
+    def parts_beside(self, path: list[int], least: float, chars: list[int], links: list[int]) -> list[int]:
+        """Parts of the article that stand beside the way from its densest element, ``path[0]``, to the body.
+
+        An element of ``path`` itself stands for the text directly inside it.
+        """
+        step = {up: node for node, up in zip(path, path[1:])}
+        holds_part = bytearray(len(chars))
+        for n in range(len(chars) - 1, 0, -1):
+            holds_part[n] |= self.tag[n] in PARTS and chars[n] > 0
+            holds_part[self.parent[n]] |= holds_part[n]
+        own = {n: self.own_chars[n] - self.own_links[n] for n in step if chars[n]}
+        loose = {n for n, size in own.items() if size and size * log(size) >= least}  # as if it stood in an element
+        found, headed = list(loose), set()
+        for n in range(1, len(chars)):
+            up = self.parent[n]
+            if up not in step or n in step or n == path[0] or not chars[n]:
+                continue
+            below_headline = up in headed and (n < step[up] or self.tag[up] not in ("html", "body"))
+            if self.tag[n] not in BLOCK and up in loose or 2 * links[n] <= chars[n] and (holds_part[n] or below_headline):
+                found.append(n)
+            if self.tag[n] in HEADINGS:
+                headed.add(up)
+        return found
 
     def text(self) -> str:
         """The article's blocks, one per line."""

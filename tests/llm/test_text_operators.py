@@ -217,6 +217,33 @@ def test_story_inside_an_element_named_like_an_aside():
         assert html_text.page_text(page).split("\n") == told, page
 
 
+def test_story_in_containers_of_its_own():
+    # Made-up pages without <article> or <main>, whose story is spread over several elements.
+    told = ["A long part of the story, with much to read in it."] * 4
+    story, nav = "".join(f"<p>{t}</p>" for t in told), "<nav><a href=/>Home</a></nav>"
+    rows = "".join(f"<tr><td>{t}</td><td>{t}</td></tr>" for t in told)
+    for page, text in (
+            (f"<div><h1>Headline</h1><div class=lead>The lead</div><div class=body>{story}</div></div>", ["Headline", "The lead", *told]),
+            (f"<h1>Headline</h1><div class=lead>The lead</div><div class=body>{story}</div>", ["Headline", "The lead", *told]),
+            (f"<div><div>{story}</div><div><p>It ends.</p></div></div><div>Top</div>", [*told, "It ends."]),
+            (f"<table>{rows}<tr><td>End</td></tr></table>", [t for t in told for _ in "ab"] + ["End"]),
+            (f"<section>{story}</section><section><h2>After</h2><p>Short.</p></section>", [*told, "After", "Short."]),
+            (f"<div>{told[0] * 3} <b>Bold</b> end.<div>{story}</div></div>", [told[0] * 3 + " Bold end.", *told]),
+            (f"<div class=commentary>{story}</div>", told)):
+        assert html_text.page_text(f"<body>{nav}{page}<footer>Imprint</footer></body>").split("\n") == text, page
+
+
+def test_comments_and_notices_are_never_the_story():
+    # Made-up pages with more reader comments than story, or with nothing but what stands beside one.
+    story, comment = "<p>A short story, told in one line.</p>", "<p>A long reader comment, with much to read in it.</p>"
+    for comments in (f"<section id=comments>{comment * 12}</section>", f"<div class=comment-list>{comment * 12}</div>",
+                     "<ol class=thread>" + f"<li class='comment even'><article class=comment-body>{comment}</article>" * 12 + "</ol>"):
+        for page in (f"<article>{story}</article>{comments}", f"<div>{story}{comments}</div>", f"<main>{story}{comments}</main>"):
+            assert html_text.page_text(f"<body>{page}</body>") == "A short story, told in one line.", page
+    for page in (f"<div class=cookie-notice>{comment}</div>", f"<aside>{comment}</aside>", f"<nav>{comment}</nav>"):
+        assert html_text.page_text(f"<body>{page}</body>") == "", page
+
+
 def test_malformed_pages():
     # Made-up markup that no browser would refuse.
     pages = {"<p>a<![foo[x]]>b": "ab", "<p>a<![ >b": "ab", "<p>a<!-- b": "a", "<p>a<![CDATA[b]]>c": "ac", "</p></b>a": "a"}
