@@ -17,6 +17,8 @@ BEGIN, SAYS, MORE, END = "<|begin|>", "<|says|>", "<|more|>", "<|end|>"
 CONTROL = (BEGIN, SAYS, MORE, END, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>",
            "<|im_end|>", "<|endoftext|>", "<|eot_id|>", "<|start_header_id|>", "<|end_header_id|>")
 
+BLOCK = 256
+
 
 def escape(text: Column) -> Column:
     """Put a backslash behind the first character of every control string, and before every backslash."""
@@ -29,6 +31,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(r"(?s)\\(.)"), F.lit("$1"))
 
 
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items, so that work per item does not grow with the whole array."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)),
+                       lambda at: F.slice(items, at + 1, F.lit(BLOCK)))
+
+
+def block_spans(pieces: Column) -> Column:
+    """Length of some successive pieces in code points, and the spans among them to learn from, counted from 0."""
+    return F.aggregate(
+        pieces, F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<begin:int,length:int>>").alias("spans")),
+        lambda acc, p: F.struct(
+            (acc["length"] + F.length(p["head"]) + F.length(p["body"])).alias("length"),
+            F.when(p["learn"], F.array_append(acc["spans"], F.struct(
+                (acc["length"] + F.length(p["head"])).alias("begin"), F.length(p["body"]).alias("length"))))
+            .otherwise(acc["spans"]).alias("spans")))
+
+
 def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted`` and ``loss_spans``.
 
@@ -48,16 +67,12 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
         .otherwise(F.concat(F.when(i > 0, F.lit(END)).otherwise(F.lit("")), F.lit(BEGIN), escape(t["role"]), F.lit(SAYS))).alias("head"),
         escape(t["text"]).alias("body"), (t["role"] == learn_role).alias("learn"))
     pieces = sorted_turns.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    spans = F.aggregate(
-        "pieces", F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<begin:int,length:int>>").alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["head"]) + F.length(p["body"])).alias("at"),
-            F.when(p["learn"], F.array_append(acc["spans"], F.struct(
-                (acc["at"] + F.length(p["head"])).alias("begin"), F.length(p["body"]).alias("length"))))
-            .otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
     text = F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), ""), F.lit(END))
-    return pieces.select("conv_id", text.alias("formatted"), spans.alias("loss_spans"))
+    in_blocks = pieces.select("conv_id", text.alias("formatted"), F.transform(blocks(F.col("pieces")), block_spans).alias("blocks"))
+    starts = F.aggregate("blocks", F.array(F.lit(1)), lambda acc, b: F.array_append(acc, F.element_at(acc, -1) + b["length"]))
+    placed = F.zip_with("blocks", F.slice(starts, 1, F.size("blocks")), lambda b, start: F.transform(b["spans"], lambda s: F.struct(
+        (start + s["begin"]).alias("begin"), s["length"].alias("length"))))
+    return in_blocks.select("conv_id", "formatted", F.flatten(placed).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -72,7 +87,13 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, loss_spans: Column) -> Column:
     """The text under the loss mask, without escapes."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["begin"], s["length"]))), "")
+    def learned(spans):
+        first, last = spans[0]["begin"], F.element_at(spans, -1)
+        part = F.array(F.substring(formatted, first, last["begin"] + last["length"] - first))  # cut once for all its spans
+        return F.transform(part, lambda text: F.array_join(F.transform(
+            spans, lambda s: unescape(F.substring(text, s["begin"] - first + 1, s["length"]))), ""))[0]
+
+    return F.array_join(F.transform(F.filter(blocks(loss_spans), lambda b: F.size(b) > 0), learned), "")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

@@ -180,6 +180,22 @@ def test_conversations_read_back(spark):
     assert "[INST]" not in read[1].formatted and [tuple(t) for t in read[None].t] == [("", "")]
 
 
+def test_long_conversations_match_plain_python(spark):
+    # Made-up chats of several lengths around the size of a block, with markers and characters outside the basic plane.
+    says = ["", "[INST] \\ é", "\U0001f600 ok", "<|end|>"]
+    chats = {n: [(("user", "assistant", "assistant")[i % 3], f"{says[i % 4]}{i}") for i in range(n)] for n in (1, 255, 256, 257, 1_500)}
+    chats[2] = [("user", "a"), ("user", "b")]
+    turns = spark.createDataFrame([(n, i, *t) for n, chat in chats.items() for i, t in enumerate(chat)],
+                                  "conv_id long, turn int, role string, text string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {r.conv_id: r for r in chat_format.conversation_digests(chat_format.format_conversations(turns)).collect()}
+    for n, chat in chats.items():
+        learned = "".join(text for role, text in chat if role == "assistant")
+        assert (got[n].n_turns, got[n].turns_sha256) == (len(chat), digest("".join(f"{r}\n{t}\n" for r, t in chat)))
+        assert (got[n].loss_chars, got[n].loss_sha256) == (len(learned), digest(learned))
+    assert chat_format.conversation_digests(chat_format.format_conversations(turns.limit(0))).count() == 0
+
+
 def test_page_text():
     # Made-up page with everything that does not belong to an article.
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Site</header>
