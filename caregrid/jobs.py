@@ -475,3 +475,14 @@ def claims_billed_to_wrong_payer(spark, tables_dir):
     from caregrid.plans import billing
     t = _landed(spark, tables_dir)
     return billing.claims_billed_to_wrong_payer(t["claims"], t["encounters"], t["patient_profile_history"])
+
+
+def patient_history_by_feeds(spark, tables_dir, second_feed: str = "2026-08-16", buckets: int = 64):
+    """Store the profile history in buckets of patients and merge the changes as two feeds, split by day of receipt."""
+    from caregrid.plans import patient_buckets
+    root, feed = run_folder(spark, "patient_history"), _landed(spark, tables_dir)["profile_change_feed"]
+    patient_buckets.build_history(_wh(spark, tables_dir).stg("patient_profile_history"), root, buckets)
+    late = F.coalesce(F.col("received_at") >= F.lit(_date(second_feed)), F.lit(False))
+    for part in (feed.where(~late), feed.where(late)):
+        patient_buckets.merge_feed(part, root)
+    return patient_buckets.stored_versions(spark, root)
