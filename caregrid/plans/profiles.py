@@ -96,7 +96,7 @@ def visits_restated_by_profile_changes(stg_encounters: DataFrame, stg_history: D
     visits = (stg_encounters.where(F.col("patient_id").isNotNull())
               .select("encounter_id", "patient_id", F.col("start_ts").cast("date").alias("encounter_date")).distinct())
     matched = (point_in_time_join(visits, before.unionByName(after), "patient_id", "encounter_date",
-                                  hot_key_rows=hot_key_rows, salt_by=["encounter_id"])
+                                  hot_key_rows=hot_key_rows, salt_by=["encounter_id"], long_history=1_000)
                .groupBy(*visit).agg(F.count_distinct("_old").alias("previous_profiles"), F.max("_old").alias("_old"),
                                     F.max(F.when(F.col("_new").isNotNull(), F.struct("effective_from", "_new"))).alias("v")))
     unchanged = (F.col("previous_profiles") == 1) & (F.col("_old") == F.col("v._new"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from builders import D, T, clean_tables, frame, money
+from caregrid.operators.temporal import add_periods, long_histories, point_in_time_join
 from caregrid.plans import profiles
 from caregrid.plans.warehouse import Warehouse
 
@@ -95,3 +96,32 @@ def test_scd2_laws_hold_and_rerun_is_idempotent(spark, changes):
     _check_laws(rows)
     twice = profiles.scd2_apply_changes(once, feed)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_long_histories_match_brute_force_at_low_cost(spark):
+    # Made-up versions: "a" changes daily, "b" overlaps all the time, "c" is short; some are open, empty or undated.
+    rng, start = random.Random(5), D(2020, 1, 1)
+    day = lambda n: None if n is None else start + dt.timedelta(days=n)
+    spans = [("a", n, n + 1) for n in range(1_500)] + [("a", 1_500, None), ("a", 40, 900), ("a", 70, 70), ("a", 80, 60), ("a", None, 5)]
+    spans += [("b", n, None if n % 2 else n + 700) for n in range(0, 400)] + [("c", 0, 100), ("c", 100, None), (None, 0, None)]
+    seen = [(i, rng.choice("aaabcd"), rng.randrange(-50, 1_700)) for i in range(3_000)] + [(3_000, "a", None), (3_001, None, 5)]
+    versions = spark.createDataFrame([(k, day(a), day(b), i) for i, (k, a, b) in enumerate(spans)],
+                                     "who string, effective_from date, effective_to date, version int")
+    facts = spark.createDataFrame([(i, k, day(n)) for i, k, n in seen], "id int, who string, day date")
+    expected = sorted((i, v) for i, k, n in seen for v, (key, a, b) in enumerate(spans)
+                      if None not in (k, n, a) and k == key and a <= n and (b is None or n < b))
+    for hot in (None, 500):
+        inner = point_in_time_join(facts, versions, "who", "day", hot_key_rows=hot, long_history=100)
+        assert sorted(inner.columns) == ["day", "effective_from", "effective_to", "id", "version", "who"]
+        assert sorted((r.id, r.version) for r in inner.collect()) == expected
+    left = point_in_time_join(facts, versions, "who", "day", how="left", long_history=100)
+    matched = {i for i, _ in expected}
+    assert {r.id for r in left.where("version IS NULL").collect()} == {i for i, *_ in seen} - matched
+
+    long = long_histories(versions, "who", "effective_from", "effective_to", 100)
+    assert {r.who for r in long.collect()} == {"a", "b"}
+    f, v = add_periods(facts, versions, "who", "day", "effective_from", "effective_to", long)
+    assert v.count() < 6 * len(spans)
+    compared = f.join(v, ["who", "_period"]).groupBy("who").count().collect()
+    daily = {r.who: r["count"] for r in compared}["a"]
+    assert daily < 4 * sum(k == "a" for _, k, _ in seen)  # against 1,505 versions for every fact
