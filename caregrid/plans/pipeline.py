@@ -64,7 +64,7 @@ def ready_markers(spark: SparkSession, lake_root: str) -> list[str]:
 
 def check_marts(wh: Warehouse, run_dir: str) -> Row:
     """Run the mart suite on the stored fact, write its report and return the verdict."""
-    suite = quality.mart_checks(wh.fct_encounters, wh.landed["encounters"], wh.dim_patient)
+    suite = quality.mart_checks(wh.fct_encounters, wh.landed["encounters"], wh.dim_patient, wh.measured.get("fct_encounters"))
     return write_report(suite, f"{run_dir}/reports/mart_checks").first()
 
 
@@ -114,10 +114,10 @@ def gated_refresh_items(spark: SparkSession, lake_root: str, ingest_date: dt.dat
                 for i, phase in enumerate(PHASES) for item in items[phase]]
         return spark.createDataFrame(rows, "phase string, phase_order int, item string, row_count bigint, status string")
 
-    counts = lake.load_snapshot(spark, root, ingest_date, run_id=run_id)
-    done["land"] = {r.table_name: (r.row_count, "pass") for r in counts.collect()}
+    measured = lake.land_snapshot(spark, root, ingest_date, run_id=run_id)
+    done["land"] = {e.landing_name: (measured[e.entity]["rows"], "pass") for e in ENTITIES}
     landed = lake.landed_tables(spark, root, run_id)
-    staging = quality.staging_checks(landed, lake.read_manifest_history(spark, root), ingest_date)
+    staging = quality.staging_checks(landed, lake.read_manifest_history(spark, root), ingest_date, measured)
     verdict = write_report(staging, f"{run_dir}/reports/staging_checks").first()
     done["staging_checks"] = {"report": (verdict.total_checks, verdict.status)}
     if verdict.status != "pass":
@@ -125,7 +125,7 @@ def gated_refresh_items(spark: SparkSession, lake_root: str, ingest_date: dt.dat
 
     wh = Warehouse(landed, hot_key_rows=hot_key_rows)
     models = wh.materialize(f"{root}/models", part=f"run={run_id}")
-    done["build"] = {name: (table.count(), "pass") for name, table in models.items()}
+    done["build"] = {name: (wh.measured[name]["rows"], "pass") for name in models}
     verdict = check_marts(wh, run_dir)
     done["mart_checks"] = {"report": (verdict.total_checks, verdict.status)}
     if verdict.status != "pass":

@@ -25,6 +25,7 @@ from caregrid.plans.sqltext import with_models
 
 _NULLS = "every row has its key"
 _ORPHANS = "every row finds its parent"
+_SURPLUS = "0 surplus rows over distinct keys"
 
 
 def _landing(entity: str) -> str:
@@ -57,8 +58,15 @@ def dq_referential_integrity(landed: Mapping[str, DataFrame]) -> DataFrame:
                                     _ORPHANS))
 
 
-def landed_counts(landed: Mapping[str, DataFrame]) -> DataFrame:
-    """Row count of each landed entity: (source, entity, landed)."""
+#: What was counted of each table while it was written, by table name.
+Measured = Mapping[str, Mapping[str, int]]
+
+
+def landed_counts(landed: Mapping[str, DataFrame], measured: Measured | None = None) -> DataFrame:
+    """Row count of each landed entity: (source, entity, landed); not counted again where ``measured`` has it."""
+    if measured:
+        return landed["encounters"].sparkSession.createDataFrame(
+            [(e.source, e.entity, measured[e.entity]["rows"]) for e in ENTITIES], "source string, entity string, landed bigint")
     return union_all([landed[e.entity].agg(F.count(F.lit(1)).alias("landed"))
                       .select(F.lit(e.source).alias("source"), F.lit(e.entity).alias("entity"), "landed")
                       for e in ENTITIES])
@@ -72,9 +80,10 @@ def _latest_run_counts(manifest: DataFrame) -> DataFrame:
             .groupBy("source", "entity", "ingest_date").agg(F.sum("row_count").alias("manifest_rows")))
 
 
-def dq_manifest_row_count(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date) -> DataFrame:
+def dq_manifest_row_count(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date,
+                          measured: Measured | None = None) -> DataFrame:
     runs = _latest_run_counts(manifest.where(F.col("ingest_date") == F.lit(ingest_date)))
-    joined = landed_counts(landed).join(runs.drop("ingest_date"), ["source", "entity"], "left")
+    joined = landed_counts(landed, measured).join(runs.drop("ingest_date"), ["source", "entity"], "left")
     expected = F.when(F.col("manifest_rows").isNull(), F.lit("a run recorded for this date")).otherwise(
         F.concat(F.col("manifest_rows").cast("string"), F.lit(" rows, as the newest run recorded")))
     name = F.concat(F.lit("manifest_row_count::"), F.col("source"), F.lit("."), F.col("entity"))
@@ -82,11 +91,12 @@ def dq_manifest_row_count(landed: Mapping[str, DataFrame], manifest: DataFrame,
     return joined.select(*check_row(name, F.col("landed"), passed, expected))
 
 
-def dq_row_count_delta(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date) -> DataFrame:
+def dq_row_count_delta(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date,
+                       measured: Measured | None = None) -> DataFrame:
     earlier = manifest.where(F.col("ingest_date") < F.lit(ingest_date))
     last_date = earlier.groupBy("source", "entity").agg(F.max("ingest_date").alias("ingest_date"))
     prev = _latest_run_counts(earlier.join(last_date, ["source", "entity", "ingest_date"], "left_semi"))
-    joined = landed_counts(landed).join(prev.drop("ingest_date"), ["source", "entity"])
+    joined = landed_counts(landed, measured).join(prev.drop("ingest_date"), ["source", "entity"])
     ratio = F.when(F.col("manifest_rows") == 0, F.lit(1.0)).otherwise(
         F.col("landed").cast("double") / F.col("manifest_rows").cast("double"))
     name = F.concat(F.lit("row_count_delta::"), F.col("source"), F.lit("."), F.col("entity"))
@@ -95,6 +105,17 @@ def dq_row_count_delta(landed: Mapping[str, DataFrame], manifest: DataFrame, ing
                                              F.lit(" rows of the day before")), "warning"))
 
 
+def _measured_key_checks(landed: Mapping[str, DataFrame], measured: Measured) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`_key_checks`, but only distinct keys are still to be counted."""
+    keys = [(e, f"{_landing(e)}.{ENTITY_BY_NAME[e].key}") for e in KEYED_ENTITIES]
+    nulls = landed["encounters"].sparkSession.createDataFrame(
+        [(f"not_null::{key}", measured[e]["null_keys"]) for e, key in keys], "name string, n bigint")
+    surplus = [(landed[e].agg((F.lit(measured[e]["rows"]) - F.count_distinct(ENTITY_BY_NAME[e].key)).alias("n")), f"unique::{key}")
+               for e, key in keys]
+    return (nulls.select(*check_row(F.col("name"), F.col("n"), F.col("n") == 0, _NULLS)),
+            union_all([zero_check(n, name, "n", _SURPLUS) for n, name in surplus]))
+
+
 def _key_checks(landed: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Not-null and unique checks of the keyed tables from one aggregate per table."""
     nulls, uniques = [], []
@@ -105,14 +126,18 @@ def _key_checks(landed: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
         nulls.append((prof, f"not_null::{_landing(e)}.{key}"))
         uniques.append((prof, f"unique::{_landing(e)}.{key}"))
     return (union_all([zero_check(p, name, "n", _NULLS) for p, name in nulls]),
-            union_all([zero_check(p, name, "u", "0 surplus rows over distinct keys") for p, name in uniques]))
+            union_all([zero_check(p, name, "u", _SURPLUS) for p, name in uniques]))
+
 
+def staging_checks(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date,
+                   measured: Measured | None = None) -> DataFrame:
+    """All staging checks; each keyed table is profiled once for both key checks.
 
-def staging_checks(landed: Mapping[str, DataFrame], manifest: DataFrame, ingest_date: dt.date) -> DataFrame:
-    """All staging checks; each keyed table is profiled once for both key checks."""
-    not_null, unique = _key_checks(landed)
-    return union_all([dq_manifest_row_count(landed, manifest, ingest_date),
-                      dq_row_count_delta(landed, manifest, ingest_date),
+    Rows and null keys come from ``measured`` if the landing counted them.
+    """
+    not_null, unique = _measured_key_checks(landed, measured) if measured else _key_checks(landed)
+    return union_all([dq_manifest_row_count(landed, manifest, ingest_date, measured),
+                      dq_row_count_delta(landed, manifest, ingest_date, measured),
                       not_null, unique, dq_referential_integrity(landed)])
 
 
@@ -178,14 +203,21 @@ def _any(cols: list[str], pred) -> F.Column:
     return out
 
 
-def mart_checks(fct: DataFrame, landed_encounters: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """The five mart checks; the four fact checks share one aggregate over the fact."""
-    profile = fct.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_distinct("encounter_key").alias("distinct_keys"),
-        F.count_if(_any(FACT_DIMENSION_KEYS, lambda c: c.isNull())).alias("null_keys"),
-        F.count_if(_any(FACT_AMOUNTS, lambda c: c < 0)).alias("negative"),
-    ).select("*", landed_encounters.agg(F.count(F.lit(1))).scalar().alias("landed"))
+def fact_metrics() -> dict[str, F.Column]:
+    """Counts over the encounter fact that decide three of its checks."""
+    return {"rows": F.count(F.lit(1)), "null_keys": F.count_if(_any(FACT_DIMENSION_KEYS, lambda c: c.isNull())),
+            "negative": F.count_if(_any(FACT_AMOUNTS, lambda c: c < 0))}
+
+
+def mart_checks(fct: DataFrame, landed_encounters: DataFrame, dim_patient: DataFrame,
+                measured: Mapping[str, int] | None = None) -> DataFrame:
+    """The five mart checks; the four fact checks share one aggregate over the fact.
+
+    With the ``fact_metrics`` counted while the fact was written, it reads only the fact's key.
+    """
+    counts = {name: F.lit(measured[name]) for name in fact_metrics()} if measured else fact_metrics()
+    profile = fct.agg(F.count_distinct("encounter_key").alias("distinct_keys"),
+                      *[count.alias(name) for name, count in counts.items()]).withColumnRenamed("rows", "fact_rows").select("*", landed_encounters.agg(F.count(F.lit(1))).scalar().alias("landed"))
     expected = F.concat(F.lit("equals landed encounter rows ("), F.col("landed").cast("string"), F.lit(")"))
     rows = F.explode(F.array(
         F.struct(*check_row("fact_grain::encounter_row_count", F.col("fact_rows"),

@@ -14,10 +14,12 @@ from functools import cached_property
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregrid.plans import dimensions as dims
 from caregrid.plans import facts, marts, staging
-from caregrid.sources.tables import TableFolder, write_table
+from caregrid.plans.quality import fact_metrics
+from caregrid.sources.tables import TableFolder, write_measured
 
 MODEL_TABLES = ["dim_clinic_location", "dim_provider", "dim_payer", "dim_patient", "dim_date",
                 "fct_encounters", "fct_referrals", "mart_clinic_utilization_monthly",
@@ -31,6 +33,7 @@ class Warehouse:
         self.hot_key_rows = hot_key_rows
         self.salts = salts
         self._claims_override = claims_override
+        self.measured: dict[str, dict[str, int]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Warehouse":
@@ -138,8 +141,13 @@ class Warehouse:
 
     # storage -------------------------------------------------------------
     def write_model(self, name: str, folder: str, part: str = "") -> DataFrame:
-        """Write one model to ``folder/name`` (or its subfolder ``part``) and rebind it to the stored copy."""
-        stored = write_table(getattr(self, name), f"{folder}/{name}/{part}".rstrip("/"))
+        """Write one model to ``folder/name`` (or its subfolder ``part``) and rebind it to the stored copy.
+
+        ``measured`` keeps what was counted on the way: the ``rows`` and, of the
+        encounter fact, all that its checks need.
+        """
+        metrics = {"rows": F.count(F.lit(1))} | (fact_metrics() if name == "fct_encounters" else {})
+        stored, self.measured[name] = write_measured(getattr(self, name), f"{folder}/{name}/{part}".rstrip("/"), metrics)
         self.__dict__[name] = stored
         return stored
 

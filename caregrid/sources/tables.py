@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class TableFolder:
@@ -38,3 +38,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_measured(df: DataFrame, path: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Write a table like :func:`write_table` and count things about its rows on the way.
+
+    ``metrics`` are aggregates that count, such as ``count_if``; they are 0 for
+    an empty table.  They are taken in the tasks that write, of which each counts
+    once even if it had to be repeated, so no second scan is needed.
+    """
+    seen = Observation()
+    stored = write_table(df.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]), path)
+    found = seen.get
+    return stored, {name: found.get(name) or 0 for name in metrics}
