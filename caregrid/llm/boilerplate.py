@@ -14,6 +14,10 @@ from caregrid.session import run_folder
 from caregrid.sources.tables import write_table
 
 
+#: Parts, by document, into which the copies of each line are split, so that no task gets all copies of a common one.
+PARTS = 16
+
+
 def line_key(line: Column) -> Column:
     """Hash of a line without surrounding white space."""
     return F.xxhash64(F.btrim(line, F.lit(" \t\r\f\v")))
@@ -23,21 +27,26 @@ def shared_lines(docs: DataFrame, min_sites: int, sketch_bits: int = 10) -> Data
     """Keys of lines that stand on at least ``min_sites`` distinct sites.
 
     Each line's sites are gathered in a HyperLogLog sketch, merged by
-    aggregation, so a line found everywhere costs one sketch per task.  Only
+    aggregation, so a line found everywhere costs one sketch per part.  Only
     lines whose estimate is too near the threshold to be sure, four standard
     errors of the sketch, are counted exactly.  Blank lines and rows without a
-    site take no part.
+    site take no part; repeated rows change nothing, and an empty table has no
+    shared lines.
     """
     line = F.explode(F.transform(F.split("text", "\n"), line_key)).alias("line")
-    lines = docs.where(F.col("source").isNotNull()).select("source", line).where(F.col("line") != line_key(F.lit("")))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part")
+    lines = (docs.where(F.col("source").isNotNull()).select("source", part, line)
+             .where(F.col("line") != line_key(F.lit(""))))
+    in_parts = lambda keys: keys.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     often = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
     often = write_table(often.select("line"), run_folder(docs.sparkSession, "boilerplate"))
-    sites = F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(sketch_bits)))
-    recurring = lines.join(often, "line", "left_semi")
-    counted = write_table(recurring.groupBy("line").agg(sites.alias("sites")), run_folder(docs.sparkSession, "boilerplate"))
+    sketches = (lines.join(in_parts(often), ["line", "part"], "left_semi").groupBy("line", "part")
+                .agg(F.hll_sketch_agg("source", F.lit(sketch_bits)).alias("sketch")))
+    sites = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites")
+    counted = write_table(sketches.groupBy("line").agg(sites), run_folder(docs.sparkSession, "boilerplate"))
     margin = max(1.0, 4 * 1.04 / 2 ** (sketch_bits / 2) * min_sites)
     unsure = counted.where(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    exact = (lines.join(unsure, "line", "left_semi").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    exact = (lines.join(in_parts(unsure), ["line", "part"], "left_semi").select("line", "source").distinct().groupBy("line").agg(F.count("*").alias("sites"))
              .where(F.col("sites") >= min_sites))
     return counted.where(F.col("sites") > min_sites + margin).select("line").union(exact.select("line"))
 

@@ -284,6 +284,23 @@ def test_shared_lines(spark):
     assert got[10].text == "often" and got[900].text is None and got[901].text == "" and len(got) == 4 + 9 + 6
 
 
+def test_shared_lines_match_brute_force_without_broadcasts(spark):
+    # Made-up lines on 1 to 300 sites each, so that some are settled by their sketch and some by an exact count.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    n_sites = {f"line {n}": n for n in (1, 30, 38, 39, 40, 41, 42, 60, 150, 300)}
+    texts = ["\n".join(line for line, n in n_sites.items() if site < n) for site in range(300)]
+    rows = [(2 * i + copy, text, f"site {i}", "x") for i, text in enumerate(texts) for copy in (0, 1)]
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        got = boilerplate.remove_shared_lines(spark.createDataFrame(rows, DOCS), min_sites=40).collect()
+        empty = boilerplate.remove_shared_lines(spark.createDataFrame([], DOCS), min_sites=40).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.doc_id: r.text for r in got} == {
+        doc: "\n".join(line for line in text.split("\n") if n_sites[line] < 40) for doc, text, *_ in rows}
+    assert len(got) == len(rows) and empty == 0
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(400, 8))
