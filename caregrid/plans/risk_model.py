@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from caregrid.session import run_folder
 
 PRIOR_WEIGHT = 5.0
 AGE_BAND_YEARS, LAST_AGE_BAND = 3, 10
@@ -121,13 +122,18 @@ def fit_no_show_model(stg_encounters: DataFrame, stg_patients: DataFrame, stg_pa
 
     The training features are checkpointed (written to the session's
     checkpoint folder) before fitting, so the optimizer's passes read a
-    stored table instead of recomputing the joins.
+    stored table instead of recomputing the joins.  The model is stored and
+    read back: a freshly fitted one keeps a training summary that refers to the
+    session, which cannot be sent to tasks once the session has counted rows
+    while writing.
     """
     labelled = labelled_encounters(stg_encounters, snapshot)
     train_rows = labelled.where((_day() >= F.lit(train_from)) & (_day() < F.lit(test_from)))
     train = feature_frame(train_rows, labelled.where(_day() < F.lit(train_from)), stg_patients, stg_payers,
                           stg_providers, hot_key_rows).checkpoint(eager=True)
-    return _pipeline().fit(train)
+    path = f"{run_folder(train.sparkSession, 'no_show_model')}/model"
+    _pipeline().fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def evaluate_no_show_model(model: PipelineModel, stg_encounters: DataFrame, stg_patients: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caregrid import jobs
 from caregrid.entities import SCHEMAS
 from caregrid.plans import risk_model
+from caregrid.sources.tables import write_measured
 
 
 def test_model_learns_patient_history(spark):
@@ -53,3 +54,10 @@ def test_visits_with_unknown_attributes_are_scored(spark):
     model = risk_model.fit_no_show_model(visits, *others, dt.date(2026, 1, 15), dt.date(2026, 5, 1), dt.date(2026, 8, 10))
     scored = risk_model.score_scheduled(model, visits, *others, dt.date(2026, 8, 10)).collect()
     assert {r.encounter_id for r in scored} == {"E1", "E2"} and all(0 <= r.no_show_probability <= 1 for r in scored)
+
+
+def test_visits_are_scored_after_rows_were_counted_while_writing(spark, scratch, sf0001):
+    _, counted = write_measured(spark.range(3), f"{scratch}/counted", {"rows": F.count(F.lit(1))})
+    assert counted == {"rows": 3}
+    scored = jobs.no_show_risk_model(spark, sf0001)
+    assert all(0 <= r.no_show_probability <= 1 for r in scored.collect())
