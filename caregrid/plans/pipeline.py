@@ -45,7 +45,7 @@ def ingest_daily_snapshot(spark: SparkSession, lake_root: str, ingest_date: dt.d
     for e in ENTITIES:
         rows = read_paged_entity(spark, e.source, e.entity, page_size=page_size, **source_options)
         lake.write_raw_snapshot(rows, lake_root, e.source, e.entity, ingest_date, overwrite=True,
-                                run_id=run_id)
+                                run_id=run_id, compression="gzip")
     manifest = lake.snapshot_manifest(spark, lake_root, ingest_date, run_time=run_time, run_id=run_id)
     target = lake.write_manifest(manifest, lake_root, ingest_date, run_id=run_id)
     from caregrid.entities import MANIFEST_SCHEMA
