@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,34 @@ from caregrid.entities import SCHEMAS
 from caregrid.session import ship_package
 
 
+RECORDS_PER_BATCH = 5_000
+
+
+def array_elements(text: str) -> Iterator[object]:
+    """Elements of the one JSON array that a text holds, decoded one at a time; anything else in it is an error."""
+    decode, blank = json.JSONDecoder(parse_float=str).raw_decode, re.compile(r"[ \t\n\r]*")
+
+    def next_sign(at: int) -> tuple[str, int]:
+        at = blank.match(text, at).end()
+        return text[at:at + 1], at
+
+    sign, at = next_sign(0)
+    if sign != "[":
+        raise ValueError("an extract must hold one JSON array")
+    sign, start = next_sign(at + 1)
+    if sign == "]":
+        at = start
+    while sign != "]":
+        element, at = decode(text, start)
+        yield element
+        sign, at = next_sign(at)
+        if sign not in (",", "]") or not sign:
+            raise ValueError(f"the JSON array of an extract is damaged at character {at}")
+        start = next_sign(at + 1)[1]
+    if next_sign(at + 1)[0]:
+        raise ValueError("an extract must hold nothing behind its JSON array")
+
+
 def read_json_arrays(spark: SparkSession, paths: str | list[str], entity: str) -> DataFrame:
     """Rows of entity files that each hold one (indented) JSON array of records.
 
@@ -21,18 +51,18 @@ def read_json_arrays(spark: SparkSession, paths: str | list[str], entity: str) -
     outside the schema are dropped, and a file that is not one valid JSON array, with
     nothing behind it, fails the job.  Spark's own JSON functions ignore what
     follows a complete value, so each file is parsed strictly in the task that
-    reads it; extracts split into several files are read in parallel.
+    reads it; extracts split into several files are read in parallel.  A task
+    holds the text of one file and a few thousand of its records.
     """
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["value"]:
-                found = json.loads(text, parse_float=str)
-                if not isinstance(found, list):
-                    raise ValueError("an extract must hold one JSON array")
-                yield pd.DataFrame({"record": [json.dumps(r) for r in found]}, dtype=object)
+            for text in batch.column(0):
+                found = map(json.dumps, array_elements(text.as_py()))
+                while some := list(islice(found, RECORDS_PER_BATCH)):
+                    yield pa.RecordBatch.from_arrays([pa.array(some, pa.string())], ["record"])
 
     ship_package(spark)
-    rows = spark.read.text(paths, wholetext=True).mapInPandas(records, "record string")
+    rows = spark.read.text(paths, wholetext=True).mapInArrow(records, "record string")
     return rows.select(F.from_json("record", SCHEMAS[entity], {"mode": "FAILFAST"}).alias("r")).select("r.*")
 
 

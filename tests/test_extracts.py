@@ -37,6 +37,19 @@ def test_json_array_extract(spark, scratch):
             extracts.read_json_arrays(spark, f"{scratch}/crm/{name}.json", "referrals").collect()
 
 
+def test_array_elements_are_decoded_one_at_a_time():
+    # Made-up arrays; the damage behind the first element shows only once the reader gets there.
+    elements = extracts.array_elements('[{"a": 1.50}, oops')
+    assert next(elements) == {"a": "1.50"}
+    with pytest.raises(ValueError):
+        next(elements)
+    assert list(extracts.array_elements(' [ ]\n')) == []
+    assert list(extracts.array_elements('[1,\n"],[" , [null] ]')) == [1, "],[", [None]]
+    for damaged in ("", "{}", "[", "[1", "[1,", "[1,]", "[,1]", "[1 2]", "[1]]", "[1] [2]", "\ufeff[1]"):
+        with pytest.raises(ValueError):
+            list(extracts.array_elements(damaged))
+
+
 def _csv(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as fh:
