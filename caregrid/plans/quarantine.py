@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from caregrid.entities import ENTITY_BY_NAME, RELATIONSHIPS
 from caregrid.operators.checks import union_all
-from caregrid.operators.joins import hot_keys, lookup_join
+from caregrid.operators.joins import hot_keys, is_small, lookup_join
+from caregrid.session import run_folder
 from caregrid.sources.tables import write_table
 
 #: Tables that are split, parents first; the others are accepted whole.
 SPLIT_TABLES = ["patients", "encounters", "claims", "referrals", "patient_profile_history"]
 ACCEPTED = "accepted"
+BROADCAST_KEYS = 500_000  # lists of up to so many keys go to every executor, so that the rows stay where they are
 
 
 def judge_rows(copies: DataFrame, key: str | None, parents: list[tuple[str, DataFrame]],
@@ -31,24 +33,28 @@ def judge_rows(copies: DataFrame, key: str | None, parents: list[tuple[str, Data
     ``copies`` holds the distinct rows and their number ``_copies``; it is read
     once per reference, so store it first.  ``parents`` lists a reference column with the accepted keys it may name.  A
     repeated row appears twice: once for itself, once for its surplus copies.
-    Keys with very many rows are split over several tasks.
+    Short lists of keys are broadcast; for longer ones the rows are shuffled, and
+    keys with very many rows are split over several tasks.
     """
     columns = [c for c in copies.columns if c != "_copies"]
 
-    def attach(facts: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
+    def attach(facts: DataFrame, lookup: DataFrame, column: str, checked: DataFrame) -> DataFrame:
+        if is_small(checked, BROADCAST_KEYS):
+            return facts.join(F.broadcast(lookup), column, "left")
         hot = hot_keys(copies, column, hot_key_rows) if hot_key_rows else None
         return lookup_join(facts, lookup, column, hot=hot, salt_by=columns)
 
     judged, fate = copies, F.lit(ACCEPTED)
     for i, (column, accepted) in reversed(list(enumerate(parents))):
         known = accepted.select(F.col(accepted.columns[0]).alias(column), F.lit(True).alias(f"_known{i}")).distinct()
-        judged = attach(judged, known, column)
+        judged = attach(judged, known, column, accepted)
         fate = F.when(F.col(f"_known{i}").isNull(), F.lit("orphan")).otherwise(fate)
     no_key = F.lit(False)
     if key:
         clashes = (copies.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                    .where("_versions > 1"))
-        judged = attach(judged, clashes, key)
+        clashes = write_table(clashes, run_folder(copies.sparkSession, "clashing_keys"))
+        judged = attach(judged, clashes, key, clashes)
         fate = F.when(F.col("_versions").isNotNull(), F.lit("conflicting_key")).otherwise(fate)
         no_key = F.col(key).isNull()
     outcomes = F.when(no_key, F.array(F.struct(F.lit("null_key").alias("outcome"), F.col("_copies").alias("n_rows")))) \

@@ -63,3 +63,19 @@ def test_unused_claims_are_not_scanned(spark, sf001):
     assert "claims.parquet" not in plan
     scans = [line for line in plan.splitlines() if "encounters.parquet" in line and "ReadSchema" in line]
     assert scans and all("base_encounter_cost" not in s and "session_type" not in s for s in scans)
+
+
+def test_quarantine_leaves_rows_in_place_for_short_key_lists(spark, scratch):
+    from caregrid.plans import quarantine
+    visits = spark.createDataFrame([("E1", "P1", 1), ("E2", "P9", 1), (None, "P1", 2)], "encounter_id string, patient_id string, _copies long")
+    patients = spark.createDataFrame([("P1",)], "patient_id string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = quarantine.judge_rows(visits, "encounter_id", [("patient_id", patients)])
+        plan = _plan(judged)
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+        assert {(r.encounter_id, r.outcome, r.n_rows) for r in judged.collect()} == {
+            ("E1", "accepted", 1), ("E2", "orphan", 1), (None, "null_key", 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
