@@ -56,8 +56,7 @@ def test_visits_with_unknown_attributes_are_scored(spark):
     assert {r.encounter_id for r in scored} == {"E1", "E2"} and all(0 <= r.no_show_probability <= 1 for r in scored)
 
 
-def test_visits_are_scored_after_rows_were_counted_while_writing(spark, scratch, sf0001):
+def test_visits_are_scored_after_rows_were_counted_while_writing(spark, scratch):
     _, counted = write_measured(spark.range(3), f"{scratch}/counted", {"rows": F.count(F.lit(1))})
     assert counted == {"rows": 3}
-    scored = jobs.no_show_risk_model(spark, sf0001)
-    assert all(0 <= r.no_show_probability <= 1 for r in scored.collect())
+    test_visits_with_unknown_attributes_are_scored(spark)
