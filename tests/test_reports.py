@@ -93,3 +93,8 @@ def test_late_profile_changes_restate_visits(spark):
     rows = profiles.visits_restated_by_profile_changes(t["encounters"], t["patient_profile_history"], feed).collect()
     assert [(r.encounter_id, r.encounter_date, r.preferred_language, r.payer_id, r.previous_profiles) for r in rows] == [
         ("ENC-2", dt.date(2026, 2, 1), None, "PAY-002", 1)]
+
+
+def test_quarantine_with_long_key_lists(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quarantine, "BROADCAST_KEYS", -1)  # every list counts as long
+    test_rejections_spread_to_dependent_rows(spark, scratch)
