@@ -14,6 +14,8 @@ from caregrid.operators.scd2 import apply_changes
 from caregrid.operators.temporal import count_matching_versions, point_in_time_join, valid_on
 from caregrid.plans import dimensions as _dimensions  # registers the dimension SQL texts
 from caregrid.plans.sqltext import with_models
+from caregrid.session import run_folder
+from caregrid.sources.tables import write_table
 
 PROFILE_ATTRS = ["city", "state", "preferred_language", "payer_id"]
 
@@ -84,25 +86,43 @@ def visits_restated_by_profile_changes(stg_encounters: DataFrame, stg_history: D
     version in the merged history, unless exactly one profile was valid before
     and it is the same one.  ``previous_profiles`` counts the different profiles
     valid before: 0 in a gap, more than 1 where versions contradict each other.
-    Both histories are matched in one as-of join.
+    The histories are compared first (see :func:`restated_periods`), so a visit
+    travels once, to the one period that its day falls into.
     """
-    profile = F.struct(*PROFILE_ATTRS)
-    before = stg_history.select("patient_id", "effective_from", "effective_to", profile.alias("_old"),
-                                F.lit(None).cast(profile_type(stg_history)).alias("_new")).distinct()
-    after = scd2_apply_changes(stg_history, change_feed).select(
-        "patient_id", "effective_from", "effective_to", F.lit(None).cast(profile_type(stg_history)).alias("_old"),
-        profile.alias("_new"))
-    visit = ["encounter_id", "patient_id", "encounter_date"]
+    periods = restated_periods(stg_history, change_feed)
     visits = (stg_encounters.where(F.col("patient_id").isNotNull())
-              .select("encounter_id", "patient_id", F.col("start_ts").cast("date").alias("encounter_date")).distinct())
-    matched = (point_in_time_join(visits, before.unionByName(after), "patient_id", "encounter_date",
-                                  hot_key_rows=hot_key_rows, salt_by=["encounter_id"], long_history=1_000)
-               .groupBy(*visit).agg(F.count_distinct("_old").alias("previous_profiles"), F.max("_old").alias("_old"),
-                                    F.max(F.when(F.col("_new").isNotNull(), F.struct("effective_from", "_new"))).alias("v")))
+              .select("encounter_id", "patient_id", F.col("start_ts").cast("date").alias("encounter_date")))
+    return (point_in_time_join(visits, periods, "patient_id", "encounter_date", "since", "until", hot_key_rows=hot_key_rows,
+                               salt_by=["encounter_id"], long_history=100)
+            .select("encounter_id", "patient_id", "encounter_date",
+                    surrogate_key("patient_id", F.date_format("effective_from", "yyyy-MM-dd")).alias("patient_key"),
+                    *PROFILE_ATTRS, "previous_profiles").distinct())
+
+
+def restated_periods(stg_history: DataFrame, change_feed: DataFrame) -> DataFrame:
+    """Periods of each patient, ``since`` up to ``until``, in which late changes alter the profile.
+
+    Profiles change only on days when a version of either history starts or
+    ends, so both are looked up on those days alone.  Periods do not overlap;
+    each has the merged history's version and ``previous_profiles``.
+    """
+    spark, profile = stg_history.sparkSession, F.struct(*PROFILE_ATTRS)
+    nothing = F.lit(None).cast(profile_type(stg_history))
+    before = stg_history.select("patient_id", "effective_from", "effective_to", profile.alias("_old"), nothing.alias("_new"))
+    after = scd2_apply_changes(stg_history, change_feed).select(
+        "patient_id", "effective_from", "effective_to", nothing.alias("_old"), profile.alias("_new"))
+    versions = write_table(before.distinct().unionByName(after), f"{run_folder(spark, 'restated_periods')}/versions")
+    days = (versions.select("patient_id", F.explode(F.array("effective_from", "effective_to")).alias("since"))
+            .where(F.col("patient_id").isNotNull() & F.col("since").isNotNull()).distinct())
+    found = (point_in_time_join(days, versions, "patient_id", "since", long_history=1_000)
+             .groupBy("patient_id", "since")
+             .agg(F.count_distinct("_old").alias("previous_profiles"), F.max("_old").alias("_old"),
+                  F.max(F.when(F.col("_new").isNotNull(), F.struct("effective_from", "_new"))).alias("v")))
+    ends = days.withColumn("until", F.lead("since").over(Window.partitionBy("patient_id").orderBy("since")))
     unchanged = (F.col("previous_profiles") == 1) & (F.col("_old") == F.col("v._new"))
-    return (matched.where(F.col("v").isNotNull() & ~F.coalesce(unchanged, F.lit(False)))
-            .select(*visit, surrogate_key("patient_id", F.date_format("v.effective_from", "yyyy-MM-dd"))
-                    .alias("patient_key"), "v._new.*", "previous_profiles"))
+    periods = (found.where(F.col("v").isNotNull() & ~F.coalesce(unchanged, F.lit(False))).join(ends, ["patient_id", "since"])
+               .select("patient_id", "since", "until", "v.effective_from", "v._new.*", "previous_profiles"))
+    return write_table(periods, f"{run_folder(spark, 'restated_periods')}/periods")
 
 
 def profile_type(stg_history: DataFrame) -> T.StructType:

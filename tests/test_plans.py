@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from builders import clean_tables
+from builders import D, T, clean_tables
 from caregrid.plans import profiles
 from caregrid.plans.warehouse import Warehouse
 
@@ -79,3 +79,19 @@ def test_quarantine_leaves_rows_in_place_for_short_key_lists(spark, scratch):
             ("E1", "accepted", 1), ("E2", "orphan", 1), (None, "null_key", 2)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_visits_travel_once_to_their_restated_period(spark):
+    t = clean_tables(spark)
+    feed = spark.createDataFrame(  # a late change made up for the test
+        [("CHG-1", "PAT-1", D(2026, 1, 15), 1, "Austin", "TX", None, "PAY-002", T(2026, 8, 11))],
+        "change_id string, patient_id string, change_date date, sequence_no int, city string, state string, "
+        "preferred_language string, payer_id string, received_at timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = profiles.visits_restated_by_profile_changes(t["encounters"], t["patient_profile_history"], feed, hot_key_rows=2)
+        plan = _plan(found)
+        assert plan.count("Exchange hashpartitioning") <= 3 and "Window" not in plan
+        assert [(r.encounter_id, r.payer_id, r.previous_profiles) for r in found.collect()] == [("ENC-2", "PAY-002", 1)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
