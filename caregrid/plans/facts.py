@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions import minute_boundaries, surrogate_key, to_money
+from caregrid.functions.keys import pack_keys, unpacked_key
 from caregrid.operators.joins import broadcast_if_small, hot_keys, lookup_join
 from caregrid.operators.temporal import point_in_time_join
 from caregrid.plans import dimensions as _dimensions  # registers the dimension SQL texts
@@ -117,10 +118,10 @@ def attach_claims(base: DataFrame, claims_rollup: DataFrame, context: tuple[str,
 
     ``context`` names further columns of ``base`` to keep behind those of the fact.
     """
-    joined = base.alias("e").join(claims_rollup.alias("c"), F.col("e.encounter_id") == F.col("c.encounter_id"), "left")
+    joined = pack_keys(base).alias("e").join(claims_rollup.alias("c"), F.col("e.encounter_id") == F.col("c.encounter_id"), "left")
     return joined.select(
         surrogate_key(F.col("e.encounter_id")).alias("encounter_key"),
-        F.col("e.encounter_id"), "e.patient_key", "e.provider_key", "e.clinic_key", "e.payer_key",
+        F.col("e.encounter_id"), *[unpacked_key(f"e.{k}").alias(k) for k in ("patient_key", "provider_key", "clinic_key", "payer_key")],
         "e.encounter_date_key", "e.start_ts", "e.end_ts", "e.session_type", "e.encounter_status",
         "e.scheduled_duration_minutes", *encounter_measures(joined), *[F.col(f"e.{c}") for c in context])
 

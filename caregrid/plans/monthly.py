@@ -21,16 +21,20 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.functions.keys import pack_keys, unpack_keys
+from caregrid.operators.joins import broadcast_if_small
 from caregrid.plans.facts import fact_claim_rollup
 from caregrid.plans.marts import mart_payer_financials_monthly
 from caregrid.plans.profiles import claims_as_of
 from caregrid.plans.restatement import fact_as_of_sql
 from caregrid.plans.staging import stg_claims
 from caregrid.plans.warehouse import Warehouse
+from caregrid.session import run_folder
 from caregrid.sources import lake
 from caregrid.sources.tables import write_table
 
 FACT, MART = "fct_encounters", "mart_payer_financials_monthly"
+DAILY_ENCOUNTERS = 1_000_000  # up to so many encounter ids are sent to every task, and the claims and visits stay in place
 INPUTS = ["clinics", "payers", "providers", "patients", "patient_profile_history", "encounters", "claims"]
 
 
@@ -53,9 +57,9 @@ def read_state(spark: SparkSession, root: str) -> MonthlyState | None:
 
 def _write_months(df: DataFrame, day: str, root: str, table: str, run_id: str) -> None:
     """Write a table split by month; a large month is spread over tasks by day."""
-    months = df.withColumn("month", F.date_format(day, "yyyy-MM"))
-    months.repartitionByRange(*[c for c in (day, "encounter_id") if c in df.columns]).write.partitionBy("month").parquet(
-        f"{root}/{table}/run={run_id}")
+    spread = pack_keys(df).repartitionByRange(*[c for c in (day, "encounter_id") if c in df.columns])
+    (unpack_keys(spread, df).withColumn("month", F.date_format(day, "yyyy-MM"))
+     .write.partitionBy("month").option("compression", "zstd").parquet(f"{root}/{table}/run={run_id}"))
 
 
 def read_months(spark: SparkSession, root: str, table: str, like: DataFrame, runs: dict[str, str]) -> DataFrame:
@@ -99,7 +103,8 @@ def changed_encounters(claims: DataFrame, before: dt.date, after: dt.date) -> Da
             F.coalesce("claim_status", F.lit("not_submitted")).alias("status"), "source_claim_count").alias("claims"))
 
     moved = claims.where(arrived("submitted_at") | arrived("paid_at")).select("encounter_id").distinct()
-    touched = claims.join(moved, "encounter_id", "left_semi")
+    touched = write_table(claims.join(broadcast_if_small(moved, DAILY_ENCOUNTERS), "encounter_id", "left_semi"),
+                          run_folder(claims.sparkSession, "touched_claims"))
     old = known(before).withColumnRenamed("claims", "old")
     return (known(after).join(old, "encounter_id", "left").where(~F.col("claims").eqNullSafe(F.col("old")))
             .select("encounter_id"))
@@ -115,7 +120,8 @@ def refresh_months(spark: SparkSession, landed: Mapping[str, DataFrame], root: s
     if state is None or as_of < state.as_of:
         raise ValueError(f"no published state up to {as_of} in {root}")
     run_id, claims = lake.new_run_id(), stg_claims(landed["claims"])
-    changed = write_table(changed_encounters(claims, state.as_of, as_of), f"{root}/work/run={run_id}/changed")
+    changed = broadcast_if_small(write_table(changed_encounters(claims, state.as_of, as_of), f"{root}/work/run={run_id}/changed"),
+                                 DAILY_ENCOUNTERS)
     wh = Warehouse({**{name: landed[name] for name in INPUTS},
                     "encounters": landed["encounters"].join(changed, "encounter_id", "left_semi")},
                    claims_override=claims_as_of(claims.join(changed, "encounter_id", "left_semi"), as_of))

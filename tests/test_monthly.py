@@ -60,3 +60,13 @@ def test_claims_that_change_nothing_rewrite_nothing(spark, scratch):
 
 def test_refreshed_mart_matches_sql_on_odd_rows(spark, odd_dir):
     assert_same(jobs.daily_claims_refresh(spark, odd_dir), odd_dir, monthly.DAILY_CLAIMS_REFRESH_SQL)
+
+
+def test_hashed_keys_travel_packed(spark):
+    from caregrid.functions.keys import pack_keys, unpack_keys
+    from caregrid.plans.warehouse import Warehouse
+    fact = Warehouse(clean_tables(spark)).fct_encounters
+    packed = pack_keys(fact)
+    assert dict(packed.dtypes)["patient_key"] == "binary" and dict(packed.dtypes)["encounter_date_key"] == "date"
+    assert rows(unpack_keys(packed, fact)) == rows(fact)
+    assert "unhex(patient_key" in fact._jdf.queryExecution().optimizedPlan().toString()
