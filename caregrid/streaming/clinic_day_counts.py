@@ -24,7 +24,8 @@ SCHEMA = T.StructType([T.StructField("clinic_id", T.StringType()), T.StructField
 
 def clinic_day_counts_stream(encounters_stream: DataFrame) -> DataFrame:
     cols = SCHEMAS["encounters"].fieldNames()
-    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampNTZFormat": MICROSECONDS}), 256)
+    row = F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampNTZFormat": MICROSECONDS})
+    digest = F.unhex(F.sha2(row, 256))
     distinct_rows = encounters_stream.withColumn("_digest", digest).dropDuplicates(["_digest"])
     return (distinct_rows.groupBy("clinic_id", F.col("start_ts").cast("date").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("encounters")))

@@ -53,3 +53,10 @@ def test_visits_a_microsecond_apart_are_two(spark):
     row = lambda us: ("ENC-1", "PAT-1", "PRV-01", "CLN-001", "PAY-001", T(2026, 2, 1, 9, 0, 0, us), None, 30, "x", "completed", None)
     visits = frame(spark, "encounters", [row(1), row(2), row(2)])
     assert [r.encounters for r in clinic_day_counts_stream(visits).collect()] == [2]
+
+
+def test_repeats_are_recognised_by_32_bytes(spark):
+    from builders import clean_tables
+    from caregrid.streaming.clinic_day_counts import clinic_day_counts_stream
+    counts = clinic_day_counts_stream(clean_tables(spark)["encounters"])
+    assert "unhex(sha2(" in counts._jdf.queryExecution().optimizedPlan().toString()
