@@ -37,6 +37,11 @@ DEFAULT_PAGE_SIZE = 500
 MAX_PAGE_SIZE = 2000
 
 
+def pages_for_a_task(pages: int) -> int:
+    """Pages that one task fetches: more for a large entity, as each task has a start and a raw file of its own."""
+    return min(200, max(20, pages // 100))
+
+
 def template_fetcher(url_template: str, timeout: float) -> Callable[[str, str, int, int], dict]:
     """Fetch pages from addresses made by filling in a template."""
     def page(source: str, entity: str, offset: int, limit: int) -> dict:
@@ -68,12 +73,12 @@ class PagedReader(DataSourceReader):
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
         if not 1 <= self.page_size <= MAX_PAGE_SIZE:
             raise ValueError(f"page_size must be between 1 and {MAX_PAGE_SIZE}")
-        self.pages_per_task = int(options.get("pages_per_task", 20))
+        self.pages_per_task = int(options["pages_per_task"]) if "pages_per_task" in options else None
 
     def partitions(self):
         first = resolve_fetcher(self.options)(self.source, self.entity, 0, self.page_size)
         total = int(first["total"])
-        step = self.page_size * self.pages_per_task
+        step = self.page_size * (self.pages_per_task or pages_for_a_task(-(-total // self.page_size)))
         return [PageRange(s, min(s + step, total), total) for s in range(0, total, step)] or [PageRange(0, 0, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:

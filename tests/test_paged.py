@@ -38,3 +38,8 @@ def test_total_mismatch_fails(shipped):
                            records_json=json.dumps(RECORDS), total_lie=3)
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_large_entities_take_more_pages_a_task():
+    from caregrid.sources.paged import pages_for_a_task
+    assert [pages_for_a_task(pages) for pages in (0, 300, 5_000, 200_000)] == [20, 20, 50, 200]
