@@ -95,3 +95,10 @@ def test_visits_travel_once_to_their_restated_period(spark):
         assert [(r.encounter_id, r.payer_id, r.previous_profiles) for r in found.collect()] == [("ENC-2", "PAY-002", 1)]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_tasks_take_a_bounded_share_of_the_data(spark):
+    from caregrid.session import apply_runtime_conf
+    apply_runtime_conf(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
